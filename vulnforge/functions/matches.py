@@ -47,10 +47,14 @@ def range_fields(entry: Column, cpe: Column) -> list[Column]:
     ``entry`` is a match entry struct and ``cpe`` its parsed name
     (``cpe_struct``).  Flags are never NULL.
     """
-    version = cpe["version"]
+    return range_from(entry, cpe["version"], cpe["update"])
+
+
+def range_from(entry: Column, version: Column, update: Column) -> list[Column]:
+    """``range_fields`` from the version and update attributes directly."""
     wildcard = version == F.lit("*")
     not_applicable = version == F.lit("-")
-    pinned = pinned_version(version, cpe["update"])
+    pinned = pinned_version(version, update)
     start = F.when(
         wildcard, F.coalesce(entry["versionStartIncluding"], entry["versionStartExcluding"])
     ).when(~not_applicable, pinned)

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnforge.functions.cpe import cpe_struct, fields_valid
-from vulnforge.functions.matches import BOUNDS, OS_ALLOWLIST, is_relevant, key_range_struct, normalized_entry, with_fields
+from vulnforge.functions.matches import BOUNDS, OS_ALLOWLIST, key_range_struct, normalized_entry, range_from, with_fields
 from vulnforge.functions.times import parse_feed_time
 from vulnforge.schemas import CPE_FIELDS, KEY
 from vulnforge.sources.tables import spread
@@ -178,18 +178,18 @@ def item_matches(entries: Column) -> tuple[Column, Column]:
     Relevant entries are deduplicated on the whole match (all eleven name
     attributes and the range) and only then projected to KEY + RANGE, so
     the list can repeat an entry.  Both results are sorted and NULL when
-    empty.
+    empty.  The entries are read straight from the split names, which keeps
+    the lambda expressions small.
     """
-    candidates = F.filter(entries, _maybe_relevant)
-    relevant = F.filter(F.transform(candidates, lambda x: normalized_entry(x["e"], x["f"])), lambda m: is_relevant(m))
-    whole = F.array_distinct(
-        F.transform(
-            relevant,
-            lambda m: F.struct(*[m[f] for f in CPE_FIELDS],
-                               *[m[f] for f in ("start_version", "end_version",
-                                                "start_version_excluded", "end_version_excluded")]),
-        )
-    )
+    relevant = F.filter(entries, _maybe_relevant)
+
+    def whole_match(x: Column) -> Column:
+        f = x["f"]
+        start, end, start_excluded, end_excluded, _ = range_from(x["e"], F.get(f, 5), F.get(f, 6))
+        return F.struct(*[F.get(f, i + 2).alias(name) for i, name in enumerate(CPE_FIELDS)],
+                        start, end, start_excluded, end_excluded)
+
+    whole = F.array_distinct(F.transform(relevant, whole_match))
     matches = F.array_sort(F.transform(whole, key_range_struct))
     pairs = F.array_sort(F.array_distinct(F.transform(whole, lambda m: F.concat(m["vendor"], F.lit(":"), m["product"]))))
     return (

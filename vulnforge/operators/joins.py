@@ -22,12 +22,23 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(value) if value else DEFAULT_BROADCAST_ROWS
 
 
+def ensure_checkpoint_dir(spark) -> None:
+    """Use the shared folder the session names in ``spark.checkpoint.dir`` for checkpoints."""
+    sc = spark.sparkContext
+    if sc.getCheckpointDir() is None:
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        sc.setCheckpointDir(configured)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the session's checkpoint directory, cutting its lineage.
 
     The checkpoint directory is the shared folder the cluster names in
     ``spark.checkpoint.dir``; executors lost later do not lose the result.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
