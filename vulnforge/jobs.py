@@ -21,7 +21,10 @@ from vulnforge.operators import ranges as rg
 from vulnforge.operators import reports as rp
 from vulnforge.operators import revisions as rv
 from vulnforge.operators.ranking import dense_rank_by
+from vulnforge.plans import publish as pb
+from vulnforge.plans import refresh as rf
 from vulnforge.schemas import KEY, RANGE_ROW
+from vulnforge.session import scratch_folder
 from vulnforge.sources.tables import load_table
 
 
@@ -414,3 +417,41 @@ def validate_pass(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return counts.select("rejected_feed_items", "rejected_dictionary_items",
                          ((F.col("rejected_feed_items") == 0) & (F.col("rejected_dictionary_items") == 0)).alias("commits"))
+
+
+# ---- whole passes --------------------------------------------------------
+
+def pass_inputs(spark: SparkSession, tables_dir: str) -> rf.PassInputs:
+    """The landed tables a pass reads."""
+    return rf.PassInputs(
+        items=_items(spark, tables_dir),
+        dictionary=_dict(spark, tables_dir),
+        fetch_log=_log(spark, tables_dir),
+        stored_cves=load_table(spark, tables_dir, "stored_cves"),
+        source_state=_state(spark, tables_dir),
+    )
+
+
+def refresh_pass(spark: SparkSession, tables_dir: str, output_root: str | None = None,
+                 strict: bool = False) -> DataFrame:
+    """Run one whole update pass and report what it wrote.
+
+    Tables are published under ``output_root`` (by default a new folder in
+    the session's shared checkpoint folder).
+    """
+    root = output_root or scratch_folder(spark, "passes")
+    next_id = (pb.latest_pass(spark, root) or 0) + 1
+    return rf.refresh_pass(spark, pass_inputs(spark, tables_dir), root, next_id, strict)
+
+
+def publish_pass(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:
+    """Run and publish a pass; returns its manifest with the rows of each table."""
+    root = output_root or scratch_folder(spark, "passes")
+    refresh_pass(spark, tables_dir, root)
+    latest = pb.latest_pass(spark, root)
+    m = pb.manifest(spark, root).filter(F.col("pass_id") == latest).select("table", "source_pass", "append").collect()
+    rows = []
+    for r in m:
+        table = pb.read_table(spark, root, r["table"])
+        rows.append((latest, r["table"], r["source_pass"], r["append"], table.count()))
+    return spark.createDataFrame(rows, "pass_id bigint, table string, source_pass bigint, append boolean, rows bigint")
