@@ -20,10 +20,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnforge.functions.cpe import cpe_struct, fields_valid, split_cpe
+from vulnforge.functions.cpe import fields_valid, split_cpe
 from vulnforge.functions.matches import pinned_version
 from vulnforge.functions.versions import version_key
 from vulnforge.operators.joins import checked_side, materialize
+from vulnforge.operators.rows import keep_where
 from vulnforge.schemas import KEY
 
 ITEM_ID = ("snapshot_id", "item_pos")
@@ -63,33 +64,38 @@ def _resolution(live: DataFrame) -> DataFrame:
     resolved = F.when(redirected, target["name"]).otherwise(F.col("name23"))
     r = live.select("*", redirected.alias("redirected"), resolved.alias("resolved_name"),
                     targets.alias("targets"), target.alias("target"))
+    r = r.select("*", split_cpe(F.col("resolved_name")).alias("f"))
     reason = (
         F.when(F.col("deprecations") > 1, F.lit("several_deprecations"))
         .when(F.col("redirected") & (F.col("targets").isNull() | (F.size("targets") != 1)), F.lit("target_count"))
         .when(F.col("redirected") & (F.coalesce(F.size(F.col("target")["children"]), F.lit(0)) > 0),
               F.lit("target_children"))
-        .when(~fields_valid(split_cpe(F.col("resolved_name"))), F.lit("field_count"))
+        .when(~fields_valid(F.col("f")), F.lit("field_count"))
     )
-    return r.select(*ITEM_ID, "name", "name23", "deprecations", "redirected", "resolved_name", reason.alias("reason"))
+    return r.select(*ITEM_ID, "name", "name23", "deprecations", "redirected", "resolved_name", "f", reason.alias("reason"))
 
 
 def dictionary_rejects(items: DataFrame) -> DataFrame:
     """Live items that would abort a dictionary load: snapshot_id, item_pos, name23, reason."""
-    return _resolution(live_items(items)).filter(F.col("reason").isNotNull()).select(*ITEM_ID, "name23", "reason")
+    r = _resolution(live_items(items))
+    return keep_where(r, F.col("reason").isNotNull(), [*ITEM_ID, "name23", "reason"])
 
 
 def redirects(items: DataFrame) -> DataFrame:
     """Accepted live items with the name they stand for: snapshot_id, item_pos, name23, resolved_name, redirected."""
     r = _resolution(live_items(items))
-    return r.filter(F.col("reason").isNull()).select(*ITEM_ID, "name23", "resolved_name", "redirected")
+    return keep_where(r, F.col("reason").isNull(), [*ITEM_ID, "name23", "resolved_name", "redirected"])
 
 
 def resolved_products(items: DataFrame) -> DataFrame:
     """Application names items stand for, parsed: snapshot_id, item_pos, KEY, version, update."""
-    r = redirects(items)
-    p = r.select(*ITEM_ID, cpe_struct(F.col("resolved_name")).alias("c")).filter(F.col("c")["part"] == F.lit("a"))
-    return p.select(*ITEM_ID, *[F.col("c")[src].alias(dst) for dst, src in _KEY_SOURCES.items()],
-                    F.col("c")["version"].alias("version"), F.col("c")["update"].alias("update"))
+    r = _resolution(live_items(items))
+    f = F.col("f")
+    parsed = r.select(*ITEM_ID, "reason", F.get(f, 2).alias("part"),
+                      *[F.get(f, i).alias(k) for k, i in zip(KEY, (3, 4, 7, 8, 9, 10, 11, 12))],
+                      F.get(f, 5).alias("version"), F.get(f, 6).alias("update"))
+    keep = F.col("reason").isNull() & (F.col("part") == F.lit("a"))
+    return keep_where(parsed, keep, [*ITEM_ID, *KEY, "version", "update"])
 
 
 def keys_by_snapshot(items: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vulnforge.functions.cpe import cpe_struct, fields_valid
+from vulnforge.functions.cpe import cpe_struct_from_fields, fields_valid, split_cpe
 from vulnforge.functions.matches import BOUNDS, OS_ALLOWLIST, key_range_struct, normalized_entry, range_from, with_fields
 from vulnforge.functions.times import parse_feed_time
 from vulnforge.schemas import CPE_FIELDS, KEY
@@ -89,8 +89,18 @@ def item_headers(items: DataFrame) -> DataFrame:
 
 
 def _split_entries(nodes: Column) -> Column:
-    """Checked entries paired with their split names: ``array<struct<e, f>>``."""
-    return F.transform(_checked_entries(nodes), with_fields)
+    """Checked entries with their positions and split names.
+
+    ``array<struct<node_pos, match_pos, e, f>>``: each name is split once
+    here; everything downstream reads the split fields.
+    """
+    indexed = F.transform(nodes, lambda n, i: F.struct(i.alias("node_pos"), n.alias("node")))
+    or_nodes = F.filter(indexed, lambda x: (x["node"]["operator"] == F.lit("OR")) & x["node"]["cpe_match"].isNotNull())
+    return F.flatten(F.transform(or_nodes, lambda x: F.transform(
+        x["node"]["cpe_match"],
+        lambda e, j: F.struct(x["node_pos"].alias("node_pos"), j.alias("match_pos"), e.alias("e"),
+                              split_cpe(e["cpe23Uri"]).alias("f")),
+    )))
 
 
 def _lacks_field(x: Column) -> Column:
@@ -127,8 +137,12 @@ def annotate_items(items: DataFrame, distinct: bool = False, keep_nodes: bool =
     Narrow unless ``distinct``: without deduplication, callers that
     aggregate anyway absorb repeated rows without an extra shuffle.
     Columns: snapshot_id, item_pos, cve_id, published, last_modified,
-    entries (``array<struct<e, f>>``: entry and split name), reason, and
-    nodes with ``keep_nodes``.
+    entries (see ``_split_entries``), reason, and nodes with ``keep_nodes``.
+
+    Callers never filter on ``reason`` directly above this projection:
+    Spark would push such a filter below it and evaluate the entries once
+    for the filter and again for the output.  They decide validity inside
+    an aggregate or an array expression instead.
     """
     base = item_fields(items, distinct).select(
         "*",
@@ -254,44 +268,38 @@ def or_node_matches(items: DataFrame) -> DataFrame:
 _KEY_SOURCES = dict(zip(KEY, ("vendor", "product", "edition", "lang", "sw_edition", "target_sw", "target_hw", "other")))
 
 
+def _range_row(x: Column) -> Column:
+    f = x["f"]
+    start, end, start_excluded, end_excluded, valid = range_from(x["e"], F.get(f, 5), F.get(f, 6))
+    return F.struct(
+        x["node_pos"].alias("node_pos"), x["match_pos"].alias("match_pos"),
+        x["e"]["vulnerable"].alias("vulnerable"),
+        F.get(f, 2).alias("part"),
+        *[F.get(f, i).alias(k) for k, i in zip(KEY, (3, 4, 7, 8, 9, 10, 11, 12))],
+        F.get(f, 5).alias("version"), F.get(f, 6).alias("update"),
+        start, end, start_excluded, end_excluded, valid,
+    )
+
+
 def match_ranges(items: DataFrame) -> DataFrame:
     """OR-node entries of valid distinct items turned into version ranges with a validity flag.
 
-    Rejected items are left out entirely.  Validation and the explosion run
-    in one narrow stage after the deduplication.
+    Rejected items are left out entirely.  The rows of an item are built
+    inside its row and then inlined, so each name is split exactly once.
     """
-    valid = annotate_items(items, distinct=True, keep_nodes=True).filter(F.col("reason").isNull())
-    entries = _or_entries(valid, "cve_id").select("*", with_fields(F.col("e")).alias("x"))
-    m = entries.select(*ITEM_ID, "node_pos", "match_pos", "cve_id",
-                       normalized_entry(F.col("x")["e"], F.col("x")["f"]).alias("m"))
-    return m.select(
-        *ITEM_ID,
-        "node_pos",
-        "match_pos",
-        "cve_id",
-        F.col("m")["vulnerable"].alias("vulnerable"),
-        F.col("m")["part"].alias("part"),
-        *[F.col("m")[src].alias(dst) for dst, src in _KEY_SOURCES.items()],
-        F.col("m")["version"].alias("version"),
-        F.col("m")["update"].alias("update"),
-        *[F.col("m")[c].alias(c) for c in ("start_version", "end_version", "start_version_excluded",
-                                           "end_version_excluded", "valid")],
-    )
+    ann = annotate_items(items, distinct=True)
+    rows = F.when(F.col("reason").isNull(), F.transform("entries", _range_row))
+    return ann.select(*ITEM_ID, "cve_id", F.inline(rows))
 
 
 def relevant_matches(items: DataFrame) -> DataFrame:
     """Vulnerable, valid entries for applications or allow-listed operating systems."""
-    valid = annotate_items(items, distinct=True, keep_nodes=True).filter(F.col("reason").isNull())
-    entries = _or_entries(valid, "cve_id").select("*", with_fields(F.col("e")).alias("x"))
-    candidates = entries.filter(_maybe_relevant(F.col("x")))
-    m = candidates.select(*ITEM_ID, "node_pos", "match_pos", "cve_id",
-                          normalized_entry(F.col("x")["e"], F.col("x")["f"]).alias("m"))
-    return m.select(
-        *ITEM_ID, "node_pos", "match_pos", "cve_id",
-        F.col("m")["part"].alias("part"),
-        *[F.col("m")[src].alias(dst) for dst, src in _KEY_SOURCES.items()],
-        *[F.col("m")[c].alias(c) for c in ("start_version", "end_version", "start_version_excluded",
-                                           "end_version_excluded")],
+    ann = annotate_items(items, distinct=True)
+    rows = F.when(F.col("reason").isNull(), F.transform(F.filter("entries", _maybe_relevant), _range_row))
+    out = ann.select(*ITEM_ID, "cve_id", F.inline(rows))
+    return out.select(
+        *ITEM_ID, "node_pos", "match_pos", "cve_id", "part", *KEY,
+        "start_version", "end_version", "start_version_excluded", "end_version_excluded",
     )
 
 
@@ -321,6 +329,7 @@ def feed_names(items: DataFrame) -> DataFrame:
 def parse_names(names: DataFrame) -> DataFrame:
     """Distinct names split into the eleven attributes, the canonical form and validity."""
     d = names.select("uri").distinct()
-    p = d.select("uri", cpe_struct(F.col("uri")).alias("c"))
-    return p.select("uri", *[F.col("c")[f].alias(f) for f in CPE_FIELDS], F.col("c")["canonical"].alias("canonical"),
-                    F.col("c")["valid"].alias("valid"))
+    split = d.select("uri", split_cpe(F.col("uri")).alias("f"))
+    c = cpe_struct_from_fields(F.col("f"))
+    return split.select("uri", *[c[f].alias(f) for f in CPE_FIELDS], c["canonical"].alias("canonical"),
+                        c["valid"].alias("valid"))

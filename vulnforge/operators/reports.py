@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnforge.operators.feed_items import ITEM_ID, _or_entries, annotate_items, item_revisions, _KEY_SOURCES
+from vulnforge.operators.feed_items import ITEM_ID, annotate_items, item_revisions
 from vulnforge.operators.joins import checked_side
+from vulnforge.operators.rows import keep_where
 from vulnforge.operators.ledger import utc_day, utc_hour_start
-from vulnforge.functions.cpe import fields_valid
+from vulnforge.functions.cpe import fields_valid, split_cpe
 from vulnforge.schemas import KEY
 
 
@@ -160,16 +161,15 @@ def unsupported_config_entries(items: DataFrame, relevant: DataFrame) -> DataFra
     ``relevant`` is the relevant_matches table.  Columns: part, vendor,
     product, entries, items, also_supported.
     """
-    valid = annotate_items(items, distinct=True, keep_nodes=True).filter(F.col("reason").isNull())
-    nodes = valid.select(*ITEM_ID, F.explode("nodes").alias("n"))
+    ann = annotate_items(items, distinct=True, keep_nodes=True)
+    nodes = ann.select(*ITEM_ID, F.explode(F.when(F.col("reason").isNull(), F.col("nodes"))).alias("n"))
     top = F.when(~F.col("n")["operator"].eqNullSafe("OR"), F.coalesce(F.col("n")["cpe_match"], F.array()))
     children = F.flatten(F.coalesce(F.transform(F.col("n")["children"], lambda c: F.coalesce(c["cpe_match"], F.array())), F.array()))
     entries = nodes.select(*ITEM_ID, F.explode(F.concat(F.coalesce(top, F.array()), children)).alias("e"))
-    from vulnforge.functions.cpe import split_cpe
-
     f = entries.select(*ITEM_ID, F.col("e")["vulnerable"].alias("vulnerable"), split_cpe(F.col("e")["cpe23Uri"]).alias("f"))
-    ok = f.filter(F.coalesce(F.col("vulnerable"), F.lit(False)) & fields_valid(F.col("f")))
-    u = ok.select(*ITEM_ID, F.get("f", 2).alias("part"), F.get("f", 3).alias("vendor"), F.get("f", 4).alias("product"))
+    parsed = f.select(*ITEM_ID, "vulnerable", fields_valid(F.col("f")).alias("ok"), F.get("f", 2).alias("part"),
+                      F.get("f", 3).alias("vendor"), F.get("f", 4).alias("product"))
+    u = keep_where(parsed, F.col("vulnerable") & F.col("ok"), [*ITEM_ID, "part", "vendor", "product"])
     per_item = u.groupBy("part", "vendor", "product", *ITEM_ID).agg(F.count(F.lit(1)).alias("n"))
     sup = relevant.select(*ITEM_ID, F.col("cpe_vendor").alias("vendor"), F.col("cpe_product").alias("product"),
                           F.lit(True).alias("sup")).distinct()
