@@ -20,6 +20,7 @@ from vulnforge.operators import ledger as lg
 from vulnforge.operators import ranges as rg
 from vulnforge.operators import reports as rp
 from vulnforge.operators import revisions as rv
+from vulnforge.operators.joins import materialize
 from vulnforge.operators.ranking import dense_rank_by
 from vulnforge.plans import publish as pb
 from vulnforge.plans import refresh as rf
@@ -125,7 +126,7 @@ def accepted_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cve_winning_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which revision each CVE keeps after the merge."""
     items = _items(spark, tables_dir)
-    return rv.winning_revisions(items, rv.revision_table(items, _stored(spark, tables_dir)))
+    return rv.winning_revisions(items, materialize(rv.revision_table(items, _stored(spark, tables_dir))))
 
 
 def cpe_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -134,8 +135,12 @@ def cpe_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def vulnerable_cpes_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The reduced vulnerable ranges rebuilt from the merged ``cves`` table."""
-    return rg.vulnerable_ranges(rg.expand_matches(merged_cves(spark, tables_dir)))
+    """The reduced vulnerable ranges rebuilt from the merged ``cves`` table.
+
+    The merged table comes out of two shuffles and is read twice (bounds,
+    then ranges), so it is written once to the checkpoint folder first.
+    """
+    return rg.vulnerable_ranges(rg.expand_matches(materialize(merged_cves(spark, tables_dir))))
 
 
 def cpe_name_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -161,7 +166,8 @@ def version_order_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
             t = src.select(F.col(c).alias("version"))
             texts = t if texts is None else texts.unionByName(t)
     versions = texts.filter(F.col("version").isNotNull()).distinct()
-    keyed = versions.select("version", version_key(F.col("version")).alias("k"))
+    # Ranking samples, numbers and joins these rows: compute them once.
+    keyed = materialize(versions.select("version", version_key(F.col("version")).alias("k")))
     ranked = dense_rank_by(keyed, "k", "version_rank")
     return ranked.select("version", F.col("version_rank").cast("bigint"))
 
@@ -264,8 +270,8 @@ def co_affected_product_components(spark: SparkSession, tables_dir: str) -> Data
 
 def vulnerable_cpes_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the pass added to or removed from the reduced vulnerable ranges."""
-    before = vulnerable_cpes_from_stored(spark, tables_dir)
-    after = vulnerable_cpes_refresh(spark, tables_dir)
+    before = materialize(vulnerable_cpes_from_stored(spark, tables_dir))
+    after = materialize(vulnerable_cpes_refresh(spark, tables_dir))
     added = after.subtract(before).select("*", F.lit("added").alias("change"))
     removed = before.subtract(after).select("*", F.lit("removed").alias("change"))
     return added.unionByName(removed)
@@ -273,7 +279,7 @@ def vulnerable_cpes_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vulnerable_cpes_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reduced ranges updated by recomputing only the product keys accepted revisions touched."""
-    revs = _revisions(spark, tables_dir)
+    revs = materialize(_revisions(spark, tables_dir))
     before = vulnerable_cpes_from_stored(spark, tables_dir)
     return rg.incremental_refresh(before, revs)
 
