@@ -55,3 +55,16 @@ def version_key(version: Column) -> Column:
     joined = F.regexp_replace(joined, F.lit(_ZERO_BEFORE_WORD_OR_END), F.lit(""))
     pieces = F.transform(F.split(joined, r"\."), _piece)
     return F.when(version.isNotNull(), F.array_join(pieces, "."))
+
+
+def version_key_sql(column: str) -> str:
+    """The same version key as a DuckDB SQL expression over ``column``, for checking the jobs."""
+    toks = f"regexp_extract_all(lower({column}), '[0-9]+|[a-z]+')"
+    norm = (f"list_transform({toks}, lambda t: CASE WHEN regexp_full_match(t, '[0-9]+') "
+            f"THEN coalesce(nullif(ltrim(t, '0'), ''), '0') ELSE t END)")
+    kept = (f"list_filter({norm}, lambda t, i: t <> '0' OR coalesce(regexp_full_match("
+            f"list_filter(list_slice({norm}, i + 1, len({norm})), lambda y: y <> '0')[1], '[0-9]+'), false))")
+    words = " ".join(f"WHEN t = '{w}' THEN '{p}'" for w, p in PRE_RELEASE_WORDS)
+    piece = (f"CASE WHEN t = '~' THEN '2' {words} WHEN regexp_full_match(t, '[0-9]+') "
+             f"THEN '4' || length(CAST(length(t) AS VARCHAR)) || length(t) || t ELSE '3' || t END")
+    return f"CASE WHEN {column} IS NOT NULL THEN array_to_string(list_transform(list_append({kept}, '~'), lambda t: {piece}), '.') END"

@@ -267,3 +267,12 @@ def version_cves(versions: DataFrame, ranges: DataFrame) -> DataFrame:
     matched = hits.join(ranked_versions, [*KEY, "rank"])
     out = matched.groupBy(*KEY, "version").agg(F.array_sort(F.collect_set("cve_id")).alias("cve_ids"))
     return out.select(*KEY, "version", "cve_ids", F.size("cve_ids").cast("bigint").alias("n_cves"))
+
+
+# DuckDB: live dictionary items with their 2.3 name and number of deprecations.
+LIVE_ITEMS_SQL = """
+SELECT DISTINCT snapshot_id, item_pos, name, cpe23_item.name AS name23,
+  CAST(coalesce(len(cpe23_item.deprecation), 0) AS INTEGER) AS deprecations
+FROM cpe_dict_items
+WHERE deprecated IS DISTINCT FROM 'true' AND cpe23_item IS NOT NULL
+"""

@@ -333,3 +333,10 @@ def parse_names(names: DataFrame) -> DataFrame:
     c = cpe_struct_from_fields(F.col("f"))
     return split.select("uri", *[c[f].alias(f) for f in CPE_FIELDS], c["canonical"].alias("canonical"),
                         c["valid"].alias("valid"))
+
+
+# DuckDB: item positions that landed more than once.
+DUPLICATE_ITEMS_SQL = """
+SELECT snapshot_id, item_pos, any_value(cve.CVE_data_meta.ID) AS cve_id, count(*) AS copies
+FROM cve_feed_items GROUP BY snapshot_id, item_pos HAVING count(*) > 1
+"""

@@ -171,3 +171,88 @@ def snapshot_fetch_reconciliation(snapshots: DataFrame, log: DataFrame) -> DataF
     j = snapshots.select("snapshot_id", "url", "etag").join(ok, cond, "left")
     agg = j.groupBy("snapshot_id", "url").agg(F.count_distinct("seq").alias("matching_fetches"))
     return agg.select("snapshot_id", "url", "matching_fetches", (F.col("matching_fetches") > 0).alias("matched"))
+
+
+# DuckDB: the ledger after folding the distinct fetch attempts into the stored one.
+SOURCE_LEDGER_SQL = """
+WITH log AS (SELECT DISTINCT * FROM fetch_log),
+fold AS (
+  SELECT url,
+    arg_max(etag, seq) FILTER (WHERE status = 200 AND etag IS NOT NULL) AS etag,
+    max(fetched_at) AS last_update,
+    sum(CASE WHEN status = 200 THEN coalesce(num_updates, 0) END) AS updates,
+    arg_max(type, seq) FILTER (WHERE type IS NOT NULL) AS type
+  FROM log GROUP BY url)
+SELECT coalesce(f.url, s.url) AS url, coalesce(f.etag, s.etag) AS etag,
+  coalesce(f.last_update, s.last_update) AS last_update,
+  CAST(coalesce(s.total_updates, 0) + coalesce(f.updates, 0) AS BIGINT) AS total_updates,
+  coalesce(f.type, s.type) AS type
+FROM fold f FULL OUTER JOIN source_state s ON f.url = s.url
+"""
+
+# DuckDB: per URL age, due flag and seconds left at 2027-01-01T00:00:00Z.
+FEED_DUE_SQL = f"""
+WITH ledger AS ({SOURCE_LEDGER_SQL}),
+aged AS (
+  SELECT url, CASE WHEN suffix(url, '{MODIFIED_FEED_SUFFIX}') THEN {FAST_PERIOD} ELSE {SLOW_PERIOD} END AS p,
+    (epoch_us(TIMESTAMPTZ '2027-01-01 00:00:00+00') - epoch_us(last_update)) / 1000000.0 AS age_seconds
+  FROM ledger)
+SELECT url, CAST(p AS BIGINT) AS period_seconds, age_seconds,
+  (age_seconds IS NULL OR age_seconds >= p) AS due,
+  CASE WHEN age_seconds IS NULL OR age_seconds >= p THEN 0.0 ELSE p - age_seconds END AS seconds_left
+FROM aged
+"""
+
+# DuckDB: how long the updater may sleep.
+NEXT_POLL_WAIT_SQL = f"""
+WITH due AS ({FEED_DUE_SQL})
+SELECT CAST(count(*) FILTER (WHERE due) AS BIGINT) AS due_urls,
+  CASE WHEN count(*) FILTER (WHERE due) > 0 THEN 0.0 ELSE least({MAX_WAIT}, coalesce(min(seconds_left), {MAX_WAIT})) END AS wait_seconds
+FROM due
+"""
+
+# DuckDB: landed files whose ETag the ledger does not know.
+PENDING_SNAPSHOTS_SQL = """
+SELECT snapshot_id, url, kind, etag, landed_at FROM feed_snapshots f
+WHERE kind IN ('yearly', 'modified', 'dictionary')
+  AND NOT EXISTS (SELECT 1 FROM source_state s WHERE s.url = f.url AND s.etag = f.etag)
+"""
+
+# DuckDB: fetch attempts per URL by outcome.
+FETCH_STATUS_SQL = """
+WITH log AS (SELECT DISTINCT * FROM fetch_log)
+SELECT url, count(*) AS attempts,
+  count(*) FILTER (WHERE status = 200) AS ok,
+  count(*) FILTER (WHERE status = 304) AS not_modified,
+  count(*) FILTER (WHERE status IS NULL OR status NOT IN (200, 304)) AS errors,
+  max(fetched_at) FILTER (WHERE status = 200) AS last_success_at,
+  CAST(coalesce(sum(coalesce(num_updates, 0)) FILTER (WHERE status = 200), 0) AS BIGINT) AS updates
+FROM log GROUP BY url
+"""
+
+# DuckDB: fetch activity per URL and UTC day.
+DAILY_FETCH_SQL = """
+WITH log AS (SELECT DISTINCT * FROM fetch_log)
+SELECT url, CAST(timezone('UTC', fetched_at) AS DATE) AS day, count(*) AS attempts,
+  count(*) FILTER (WHERE status = 200) AS ok,
+  CAST(coalesce(sum(coalesce(num_updates, 0)) FILTER (WHERE status = 200), 0) AS BIGINT) AS updates
+FROM log GROUP BY ALL
+"""
+
+# DuckDB: ETag changes of successful fetches per URL.
+ETAG_HISTORY_SQL = """
+WITH ok AS (SELECT DISTINCT * FROM fetch_log WHERE status = 200 AND etag IS NOT NULL),
+flagged AS (SELECT *, lag(etag) OVER (PARTITION BY url ORDER BY seq) AS prev FROM ok)
+SELECT url, count(DISTINCT etag) AS distinct_etags,
+  count(*) FILTER (WHERE prev IS NOT NULL AND prev <> etag) AS changes,
+  min(fetched_at) AS first_seen_at, max(fetched_at) AS last_seen_at
+FROM flagged GROUP BY url
+"""
+
+# DuckDB: successful fetches serving each landed file's ETag.
+SNAPSHOT_RECONCILIATION_SQL = """
+WITH ok AS (SELECT DISTINCT * FROM fetch_log WHERE status = 200)
+SELECT f.snapshot_id, f.url, count(DISTINCT o.seq) AS matching_fetches, count(DISTINCT o.seq) > 0 AS matched
+FROM feed_snapshots f LEFT JOIN ok o ON o.url = f.url AND o.etag = f.etag
+GROUP BY f.snapshot_id, f.url
+"""

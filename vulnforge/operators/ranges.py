@@ -48,7 +48,8 @@ def covering_bounds(ranges: DataFrame) -> DataFrame:
         .select(*KEY, "end_version", version_key(F.col("end_version")).alias("k"))
         .groupBy(*KEY)
         .agg(
-            F.max_by("end_version", "k").alias("covering_end_version"),
+            # Texts equal in version order: the greatest text, so the choice is deterministic.
+            F.max_by("end_version", F.struct("k", "end_version")).alias("covering_end_version"),
             F.max("k").alias("bound_key"),
             F.count(F.lit(1)).alias("open_start_ranges"),
         )
@@ -189,3 +190,65 @@ def _key_match(left: DataFrame, right: DataFrame):
         c = left[k].eqNullSafe(right[k])
         cond = c if cond is None else cond & c
     return cond
+
+
+def _positional_columns() -> str:
+    keys = ", ".join(f"x[{i + 1}] AS {k}" for i, k in enumerate(KEY))
+    flags = ", ".join(f"CASE x[{i}] WHEN 'true' THEN true WHEN 'false' THEN false END AS {n}"
+                      for i, n in ((11, "start_version_excluded"), (12, "end_version_excluded")))
+    return f"{keys}, x[9] AS start_version, x[10] AS end_version, {flags}"
+
+
+# DuckDB: one KEY + RANGE row per element of the stored positional JSON match lists.
+EXPANDED_MATCHES_SQL = f"""
+SELECT cve_id, CAST(pos - 1 AS INTEGER) AS entry_pos, {_positional_columns()}
+FROM (
+  SELECT cve_id, unnest(m) AS x, unnest(generate_series(1, len(m))) AS pos
+  FROM (SELECT cve_id, from_json(matches, '[["VARCHAR"]]') AS m FROM stored_cves WHERE matches IS NOT NULL)
+)
+"""
+
+
+def _bounds_sql() -> str:
+    from vulnforge.functions.versions import version_key_sql
+
+    keys = ", ".join(KEY)
+    return f"""
+  SELECT {keys}, arg_max(end_version, [{version_key_sql('end_version')}, end_version]) AS covering_end_version,
+         max({version_key_sql('end_version')}) AS bound_key, count(*) AS open_start_ranges
+  FROM expanded WHERE start_version IS NULL AND end_version IS NOT NULL GROUP BY {keys}"""
+
+
+def _reduced_sql() -> str:
+    from vulnforge.functions.versions import version_key_sql
+
+    on = " AND ".join(f"e.{k} IS NOT DISTINCT FROM b.{k}" for k in KEY)
+    cols = ", ".join(f"e.{c}" for c in RANGE_ROW)
+    return f"""
+WITH expanded AS ({EXPANDED_MATCHES_SQL}), bounds AS ({_bounds_sql()})
+SELECT DISTINCT {cols}
+FROM expanded e LEFT JOIN bounds b ON {on}
+WHERE e.end_version IS NOT NULL AND (b.bound_key IS NULL OR {version_key_sql('e.end_version')} >= b.bound_key)
+"""
+
+
+# DuckDB: the covering bound per product key of the stored ranges (version order by the shared key).
+COVERING_BOUNDS_SQL = f"""
+WITH expanded AS ({EXPANDED_MATCHES_SQL}), bounds AS ({_bounds_sql()})
+SELECT {", ".join(KEY)}, covering_end_version, open_start_ranges FROM bounds
+"""
+
+# DuckDB: the reduced vulnerable ranges of the stored cves table.
+REDUCED_RANGES_SQL = _reduced_sql()
+
+# DuckDB: stored ranges per vendor and shape.
+RANGE_SHAPES_SQL = f"""
+WITH expanded AS ({EXPANDED_MATCHES_SQL})
+SELECT cpe_vendor,
+  CASE WHEN start_version IS NULL AND end_version IS NULL THEN 'unbounded'
+       WHEN start_version IS NULL THEN 'open_start'
+       WHEN end_version IS NULL THEN 'open_end'
+       WHEN start_version = end_version THEN 'pinned' ELSE 'bounded' END AS shape,
+  count(*) AS ranges
+FROM expanded GROUP BY ALL
+"""
