@@ -9,10 +9,10 @@ Set-based form: an item is *accepted* when no earlier arrival of the same
 CVE (the stored row counts as the earliest) has a ``last_modified`` at or
 above its own.  Repeated copies of one revision are collapsed first by a
 map-side ``groupBy(cve_id, last_modified)`` that keeps the first arrival,
-so a hot CVE re-listed in every file reaches the per-CVE window with only
-its distinct revisions.  One window per CVE, ordered by ``last_modified``
-descending, then tells each revision whether an earlier arrival with a
-greater time blocks it, and which revision wins.
+so a hot CVE re-listed in every file costs one row per task before the
+shuffle.  Windows per (CVE, day) and over per-day minima then tell each
+revision whether an earlier arrival with a greater time blocks it, and
+which revision is current (see ``_decide``).
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from vulnforge.functions.matches import matches_from_json
 from vulnforge.operators.feed_items import item_revisions, valid_item_ids
+from vulnforge.operators.joins import materialize
 
 _CONTENT = ("published", "matches", "cpe_pairs")
 
@@ -66,15 +67,44 @@ def revision_table(items: DataFrame, cves: DataFrame) -> DataFrame:
                  F.lit(None).cast("bigint").alias("item_pos")).alias("arrival"),
         *_CONTENT,
     )
-    revisions = first_arrivals.unionByName(current)
-    order = Window.partitionBy("cve_id").orderBy(F.col("last_modified").desc(), F.col("arrival").asc())
-    blocked_by = F.min("arrival").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    is_current = F.row_number().over(order) == 1
+    # The decision reads the candidates twice (per day and per CVE): write them once.
+    revisions = materialize(first_arrivals.unionByName(current))
+    return _decide(revisions)
+
+
+def _decide(revisions: DataFrame) -> DataFrame:
+    """Acceptance and the current row per CVE, with no per-CVE window over all revisions.
+
+    A revision is blocked when a revision with a greater ``last_modified``
+    (or an equal one that arrived earlier: the stored row) arrived before
+    it.  The revisions of a CVE are split into UTC days of
+    ``last_modified``: a window per (CVE, day) finds blockers within the
+    day, and a window over the per-day earliest arrivals of the CVE finds
+    blockers on later days.  A day holds at most one revision per minute or
+    second of that day, so no task ever sorts all revisions of a hot CVE.
+    """
+    day = F.floor(F.unix_micros("last_modified") / F.lit(86_400_000_000)).alias("day")
+    r = revisions.select("*", day)
+    in_day = Window.partitionBy("cve_id", "day").orderBy(F.col("last_modified").desc(), F.col("arrival").asc())
+    r = r.select(
+        "*",
+        F.min("arrival").over(in_day.rowsBetween(Window.unboundedPreceding, -1)).alias("day_block"),
+        (F.row_number().over(in_day) == 1).alias("day_top"),
+    )
+    days = revisions.select("cve_id", day, "arrival").groupBy("cve_id", "day").agg(F.min("arrival").alias("first"))
+    later = Window.partitionBy("cve_id").orderBy(F.col("day").desc())
+    days = days.select(
+        "cve_id", "day",
+        F.min("first").over(later.rowsBetween(Window.unboundedPreceding, -1)).alias("later_block"),
+        (F.row_number().over(later) == 1).alias("last_day"),
+    )
+    j = r.join(days, ["cve_id", "day"])
+    blocked_by = F.least("day_block", "later_block")
     from_feed = F.col("arrival")["rank"] == 1
-    out = revisions.select(
+    out = j.select(
         "*",
         (from_feed & (blocked_by.isNull() | (F.col("arrival") < blocked_by))).alias("accepted"),
-        is_current.alias("is_current"),
+        (F.col("day_top") & F.col("last_day")).alias("is_current"),
     )
     return out.select(
         "cve_id",
