@@ -45,11 +45,11 @@ def test_due_boundaries(spark):
     ledger_rows = [(f"https://feeds.example/{age}/feed-modified.json.gz", None,
                     None if age is None else as_of - timedelta(seconds=age), 0, "cve_feed") for age in (599, 600, 601, None)]
     df = spark.createDataFrame(ledger_rows, "url string, etag string, last_update timestamp, total_updates bigint, type string")
-    got = {r.url.split("/")[3]: (r.due, r.seconds_left) for r in lg.feed_due(df, as_of).collect()}
+    got = {r.url.split("/")[3]: (r.due, r.seconds_left) for r in lg.feed_freshness(df, as_of).collect()}
     assert got == {"599": (False, 1.0), "600": (True, 0.0), "601": (True, 0.0), "None": (True, 0.0)}
-    w = lg.next_poll_wait(lg.feed_due(df.filter("url LIKE '%/599/%'"), as_of)).first()
+    w = lg.next_poll_wait(lg.feed_freshness(df.filter("url LIKE '%/599/%'"), as_of)).first()
     assert (w.due_urls, w.wait_seconds) == (0, 1.0)
-    empty = lg.next_poll_wait(lg.feed_due(df.limit(0), as_of)).first()
+    empty = lg.next_poll_wait(lg.feed_freshness(df.limit(0), as_of)).first()
     assert (empty.due_urls, empty.wait_seconds) == (0, 600.0)
 
 

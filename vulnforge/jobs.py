@@ -83,7 +83,7 @@ def merged_vulnerable_intervals(spark: SparkSession, tables_dir: str) -> DataFra
 
 def cve_item_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Id and parsed times of every landed CVE item."""
-    return fi.item_headers(_items(spark, tables_dir))
+    return fi.cve_headers(_items(spark, tables_dir))
 
 
 def cve_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,12 +93,12 @@ def cve_feed_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def or_node_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Match entries of top-level OR configuration nodes."""
-    return fi.or_node_matches(_items(spark, tables_dir))
+    return fi.flatten_or_nodes(_items(spark, tables_dir))
 
 
 def match_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """OR-node match entries of valid items as version ranges."""
-    return fi.match_ranges(_items(spark, tables_dir)).drop("cve_id")
+    return fi.normalize_ranges(_items(spark, tables_dir)).drop("cve_id")
 
 
 def relevant_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def cve_winning_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cpe_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor/product pairs of every accepted revision."""
-    return rv.change_log(_revisions(spark, tables_dir))
+    return rv.product_changes(_revisions(spark, tables_dir))
 
 
 def vulnerable_cpes_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -153,7 +153,7 @@ def cpe_name_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
         lambda x: F.coalesce(F.transform(x["deprecated_by"], lambda t: t["name"]), F.array()),
     ))).alias("uri"))
     names = feed.unionByName(own).unionByName(deps).filter(F.col("uri").isNotNull())
-    return fi.parse_names(names)
+    return fi.identifier_table(names)
 
 
 def version_order_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -207,7 +207,7 @@ def cves_published_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def product_first_affected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each product first appeared in an accepted revision, and in which CVE."""
     revs = _revisions(spark, tables_dir)
-    log = rv.change_log(revs).join(
+    log = rv.product_changes(revs).join(
         revs.filter("accepted").select("snapshot_id", "item_pos", "last_modified"), ["snapshot_id", "item_pos"])
     return rp.product_first_affected(log)
 
@@ -300,12 +300,12 @@ def _dict(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def live_dictionary_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dictionary items not flagged deprecated that carry a CPE 2.3 item."""
-    return dc.live_items(_dict(spark, tables_dir)).select("snapshot_id", "item_pos", "name", "name23", "deprecations")
+    return dc.live_dictionary_items(_dict(spark, tables_dir)).select("snapshot_id", "item_pos", "name", "name23", "deprecations")
 
 
 def dictionary_redirects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each accepted live item with the name it stands for."""
-    return dc.redirects(_dict(spark, tables_dir))
+    return dc.resolve_deprecations(_dict(spark, tables_dir))
 
 
 def dictionary_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -341,7 +341,7 @@ def dictionary_version_cves(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cpe_dictionary_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``cpe_dictionary`` table from the newest dictionary file."""
-    return dc.dictionary_keys(_dict(spark, tables_dir))
+    return dc.build_dictionary(_dict(spark, tables_dir))
 
 
 def vulnerable_keys_missing_from_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -371,7 +371,7 @@ def source_ledger_update(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_due_report(spark: SparkSession, tables_dir: str, as_of=lg.DEFAULT_AS_OF) -> DataFrame:
     """Age, due flag and seconds left per feed URL."""
-    return lg.feed_due(source_ledger_update(spark, tables_dir), as_of)
+    return lg.feed_freshness(source_ledger_update(spark, tables_dir), as_of)
 
 
 def next_poll_wait(spark: SparkSession, tables_dir: str, as_of=lg.DEFAULT_AS_OF) -> DataFrame:

@@ -25,6 +25,7 @@ from vulnforge.functions.matches import pinned_version
 from vulnforge.functions.versions import version_key
 from vulnforge.operators.joins import checked_side, materialize
 from vulnforge.operators.rows import keep_where
+from vulnforge.operators.scans import prefix_scan
 from vulnforge.schemas import KEY
 
 ITEM_ID = ("snapshot_id", "item_pos")
@@ -44,7 +45,7 @@ def newest_snapshot(items: DataFrame) -> DataFrame:
     return items.filter(F.col("snapshot_id") == F.lit(newest))
 
 
-def live_items(items: DataFrame) -> DataFrame:
+def live_dictionary_items(items: DataFrame) -> DataFrame:
     """Distinct live items: snapshot_id, item_pos, name, name23, deprecations, deprecation."""
     live = items.filter(~F.col("deprecated").eqNullSafe("true") & F.col("cpe23_item").isNotNull())
     d = live.select(
@@ -77,19 +78,19 @@ def _resolution(live: DataFrame) -> DataFrame:
 
 def dictionary_rejects(items: DataFrame) -> DataFrame:
     """Live items that would abort a dictionary load: snapshot_id, item_pos, name23, reason."""
-    r = _resolution(live_items(items))
+    r = _resolution(live_dictionary_items(items))
     return keep_where(r, F.col("reason").isNotNull(), [*ITEM_ID, "name23", "reason"])
 
 
-def redirects(items: DataFrame) -> DataFrame:
+def resolve_deprecations(items: DataFrame) -> DataFrame:
     """Accepted live items with the name they stand for: snapshot_id, item_pos, name23, resolved_name, redirected."""
-    r = _resolution(live_items(items))
+    r = _resolution(live_dictionary_items(items))
     return keep_where(r, F.col("reason").isNull(), [*ITEM_ID, "name23", "resolved_name", "redirected"])
 
 
 def resolved_products(items: DataFrame) -> DataFrame:
     """Application names items stand for, parsed: snapshot_id, item_pos, KEY, version, update."""
-    r = _resolution(live_items(items))
+    r = _resolution(live_dictionary_items(items))
     f = F.col("f")
     parsed = r.select(*ITEM_ID, "reason", F.get(f, 2).alias("part"),
                       *[F.get(f, i).alias(k) for k, i in zip(KEY, (3, 4, 7, 8, 9, 10, 11, 12))],
@@ -103,7 +104,7 @@ def keys_by_snapshot(items: DataFrame) -> DataFrame:
     return resolved_products(items).select("snapshot_id", *KEY).distinct()
 
 
-def dictionary_keys(items: DataFrame) -> DataFrame:
+def build_dictionary(items: DataFrame) -> DataFrame:
     """The ``cpe_dictionary`` table: distinct KEYs of the newest dictionary file."""
     return resolved_products(newest_snapshot(items)).select(*KEY).distinct()
 
@@ -247,9 +248,9 @@ def version_cves(versions: DataFrame, ranges: DataFrame) -> DataFrame:
         *KEY, version_key(F.col("end_version")).alias("k"), hi_t.alias("t"), F.lit(None).cast("string").alias("version"),
         "rid", F.lit("hi").alias("side"))
     ev = ver_ev.unionByName(start_ev).unionByName(end_ev)
-    w = Window.partitionBy(*KEY).orderBy("k", "t")
-    counted = ev.select("*", F.sum(F.when(F.col("t") == 1, 1).otherwise(0)).over(
-        w.rowsBetween(Window.unboundedPreceding, 0)).alias("below"))
+    # Versions at or before each event of its KEY, without sorting a whole KEY in one task.
+    counted = materialize(prefix_scan(ev, list(KEY), [F.col("k"), F.col("t")],
+                                      F.when(F.col("t") == 1, 1).otherwise(0), "sum", "below"))
     ranked_versions = counted.filter(F.col("t") == 1).select(*KEY, "version", F.col("below").alias("rank"))
     bounds = counted.filter(F.col("rid").isNotNull()).groupBy("rid").agg(
         F.max(F.when(F.col("side") == "lo", F.col("below") + 1)).alias("lo"),

@@ -75,7 +75,7 @@ def item_fields(items: DataFrame, distinct: bool = False) -> DataFrame:
     return projected.dropDuplicates(list(ITEM_ID)) if distinct else projected
 
 
-def item_headers(items: DataFrame) -> DataFrame:
+def cve_headers(items: DataFrame) -> DataFrame:
     """Id, published and last-modified time of every distinct item, times parsed as UTC."""
     d = item_fields(items, distinct=True)
     return d.select(
@@ -252,7 +252,7 @@ def _or_entries(d: DataFrame, *extra: str) -> DataFrame:
     return nodes.select(*ITEM_ID, *extra, "node_pos", F.posexplode(F.col("node")["cpe_match"]).alias("match_pos", "e"))
 
 
-def or_node_matches(items: DataFrame) -> DataFrame:
+def flatten_or_nodes(items: DataFrame) -> DataFrame:
     """One row per entry of a top-level OR node of each distinct item, fields unchanged."""
     entries = _or_entries(item_fields(items, distinct=True))
     return entries.select(
@@ -281,7 +281,7 @@ def _range_row(x: Column) -> Column:
     )
 
 
-def match_ranges(items: DataFrame) -> DataFrame:
+def normalize_ranges(items: DataFrame) -> DataFrame:
     """OR-node entries of valid distinct items turned into version ranges with a validity flag.
 
     Rejected items are left out entirely.  The rows of an item are built
@@ -326,9 +326,9 @@ def feed_names(items: DataFrame) -> DataFrame:
     return uris.filter(F.col("uri").isNotNull())
 
 
-def parse_names(names: DataFrame) -> DataFrame:
-    """Distinct names split into the eleven attributes, the canonical form and validity."""
-    d = names.select("uri").distinct()
+def identifier_table(names: DataFrame, col: str = "uri") -> DataFrame:
+    """Distinct names of column ``col`` split into the eleven attributes, the canonical form and validity."""
+    d = names.select(F.col(col).alias("uri")).distinct()
     split = d.select("uri", split_cpe(F.col("uri")).alias("f"))
     c = cpe_struct_from_fields(F.col("f"))
     return split.select("uri", *[c[f].alias(f) for f in CPE_FIELDS], c["canonical"].alias("canonical"),

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnforge.operators.joins import checked_side
+from vulnforge.operators.scans import prefix_scan
 
 FAST_PERIOD = 600.0  # seconds, the modified feed
 SLOW_PERIOD = 86_400.0  # seconds, yearly feeds and the dictionary
@@ -80,7 +81,7 @@ def _epoch_seconds(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(1_000_000.0)
 
 
-def feed_due(ledger: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
+def feed_freshness(ledger: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per URL: period_seconds, age_seconds, due and seconds_left at ``as_of``."""
     as_of_s = F.lit(as_of.timestamp())
     period = F.when(F.col("url").endswith(MODIFIED_FEED_SUFFIX), F.lit(FAST_PERIOD)).otherwise(F.lit(SLOW_PERIOD))
@@ -151,11 +152,11 @@ def daily_fetch_activity(log: DataFrame) -> DataFrame:
 
 def etag_change_history(log: DataFrame) -> DataFrame:
     """Per URL with successful ETag-bearing fetches: distinct_etags, changes, first/last seen."""
-    from pyspark.sql import Window
-
     ok = distinct_attempts(log).filter(_ok() & F.col("etag").isNotNull())
-    prev = F.lag("etag").over(Window.partitionBy("url").orderBy("seq"))
-    flagged = ok.select("url", "etag", "fetched_at", (prev.isNotNull() & (prev != F.col("etag"))).alias("changed"))
+    # The previous successful fetch of the URL in seq order, without sorting a hot URL in one task.
+    with_prev = prefix_scan(ok, ["url"], [F.col("seq")], F.struct("seq", "etag"), "max", "prev", inclusive=False)
+    prev = F.col("prev")["etag"]
+    flagged = with_prev.select("url", "etag", "fetched_at", (prev.isNotNull() & (prev != F.col("etag"))).alias("changed"))
     return flagged.groupBy("url").agg(
         F.count_distinct("etag").alias("distinct_etags"),
         F.count_if("changed").alias("changes"),

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from vulnforge.functions.versions import version_key
 from vulnforge.operators.joins import checked_side
+from vulnforge.operators.scans import prefix_scan
 from vulnforge.schemas import KEY, RANGE, RANGE_ROW
 
 
@@ -120,8 +121,11 @@ def merge_intervals(ranges: DataFrame) -> DataFrame:
 
     A NULL start is unbounded below and a NULL end unbounded above; an
     excluded flag opens its end.  Intervals merge when they overlap or meet
-    at a version at least one of them includes.  Columns: KEY, RANGE,
-    ranges_merged.
+    at a version at least one of them includes.  Sorted by start, a range
+    opens a new interval unless it touches the furthest end reached by the
+    ranges before it; both running values come from ``prefix_scan``, so a
+    product with most of the ranges is still spread over many tasks.
+    ``ranges`` must be distinct.  Columns: KEY, RANGE, ranges_merged.
     """
     r = ranges.select(
         *RANGE_ROW,
@@ -132,18 +136,19 @@ def merge_intervals(ranges: DataFrame) -> DataFrame:
     end_rank = F.struct(F.col("ek").isNull().alias("inf"), F.coalesce("ek", F.lit("")).alias("k"),
                         (~F.col("end_version_excluded")).alias("incl"))
     r = r.select("*", end_rank.alias("end_rank"))
-    order = Window.partitionBy(*KEY).orderBy(
-        F.col("sk").asc_nulls_first(), F.col("start_version_excluded").asc(), F.col("end_rank").desc()
-    )
-    reach = F.max("end_rank").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    # A total order, so both scans see the same sequence.
+    order = [F.col("sk").asc_nulls_first(), F.col("start_version_excluded").asc(), F.col("end_rank").desc(),
+             F.col("start_version").asc_nulls_first(), F.col("end_version").asc_nulls_first()]
+    reached = prefix_scan(r, list(KEY), order, F.col("end_rank"), "max", "reach", inclusive=False)
+    reach = F.col("reach")
     connected = reach.isNotNull() & (
         F.col("sk").isNull()
         | reach["inf"]
         | (F.col("sk") < reach["k"])
         | ((F.col("sk") == reach["k"]) & (reach["incl"] | ~F.col("start_version_excluded")))
     )
-    flagged = r.select("*", F.when(connected, 0).otherwise(1).alias("new_group"))
-    grouped = flagged.select("*", F.sum("new_group").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("g"))
+    flagged = reached.select("*", F.when(connected, 0).otherwise(1).alias("new_group"))
+    grouped = prefix_scan(flagged, list(KEY), order, F.col("new_group"), "sum", "g", inclusive=True)
     first = F.min_by(F.struct("start_version", "start_version_excluded"),
                      F.struct(F.col("sk").isNotNull(), F.coalesce("sk", F.lit("")), F.col("start_version_excluded")))
     last = F.max_by(F.struct("end_version", "end_version_excluded"), F.col("end_rank"))

@@ -153,7 +153,7 @@ def winning_revisions(items: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def change_log(revisions: DataFrame) -> DataFrame:
+def product_changes(revisions: DataFrame) -> DataFrame:
     """The change feed: one row per accepted revision and distinct vendor/product pair.
 
     A revision with no relevant matches logs nothing, and a product dropped

@@ -36,7 +36,7 @@ def start_dictionary_stream(spark: SparkSession, landing_dir: str, root: str, it
             return
         rows = batch.filter(F.col("snapshot_id") == F.lit(newest))
         pb.publish(spark, root, batch_id, {
-            "cpe_dictionary": dc.dictionary_keys(rows),
+            "cpe_dictionary": dc.build_dictionary(rows),
             "dictionary_quarantine": dc.dictionary_rejects(rows),
             "dictionary_source": spark.createDataFrame([(newest,)], "snapshot_id bigint"),
         })

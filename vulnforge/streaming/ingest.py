@@ -48,7 +48,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
     try:
         accepted = revisions.filter("accepted")
         any_accepted = not accepted.isEmpty()
-        log = rv.change_log(revisions)
+        log = rv.product_changes(revisions)
         counts = log.groupBy("cpe_vendor", "cpe_product").agg(F.count(F.lit(1)).alias("changes"))
         replace = {
             "cves": rv.merged_cves(revisions),
