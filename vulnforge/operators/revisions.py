@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from vulnforge.functions.matches import matches_from_json
 from vulnforge.operators.feed_items import item_revisions, valid_item_ids
 from vulnforge.operators.joins import materialize
+from vulnforge.operators.scans import prefix_scan
 
 _CONTENT = ("published", "matches", "cpe_pairs")
 
@@ -189,10 +190,10 @@ def revision_product_diff(revisions: DataFrame) -> DataFrame:
     cve_id, change, cpe_pair.
     """
     chain = revisions.filter(F.col("accepted") | (F.col("origin") == F.lit("stored")))
-    order = Window.partitionBy("cve_id").orderBy("last_modified")
-    with_prev = chain.select(
-        "*", F.lag("cpe_pairs").over(order).alias("prev_pairs"),
-    ).filter("accepted")
+    # Accepted revisions of a CVE rise in last_modified, so the replaced row is the latest earlier one.
+    prev = prefix_scan(chain, ["cve_id"], [F.col("last_modified")], F.struct("last_modified", "cpe_pairs"), "max",
+                       "prev", inclusive=False)
+    with_prev = prev.select("*", F.col("prev")["cpe_pairs"].alias("prev_pairs")).filter("accepted")
     new = F.coalesce("cpe_pairs", F.array().cast("array<string>"))
     old = F.coalesce("prev_pairs", F.array().cast("array<string>"))
     added = with_prev.select("snapshot_id", "item_pos", "cve_id", F.lit("added").alias("change"),
