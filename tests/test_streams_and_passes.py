@@ -153,3 +153,26 @@ def test_dictionary_xml_round_trip(spark):
     got = _set(dc.dictionary_rejects(back).filter("reason <> 'target_children'").select("name23", "reason"))
     want = _set(dc.dictionary_rejects(d).filter("reason <> 'target_children'").select("name23", "reason"))
     assert got == want
+
+
+def test_pass_with_selected_kinds(spark):
+    from vulnforge.plans.refresh import refresh_pass, select_kinds
+
+    folder = tables(FOLDER)
+    inputs = select_kinds(jobs.pass_inputs(spark, folder), ["modified"])
+    root = tempfile.mkdtemp()
+    report = refresh_pass(spark, inputs, root, 1).first()
+    snaps = spark.read.parquet(folder + "/feed_snapshots.parquet")
+    modified = {r[0] for r in snaps.filter("kind = 'modified'").select("snapshot_id").collect()}
+    log = pb.read_table(spark, root, "cpe_updates")
+    assert {r.snapshot_id for r in log.select("snapshot_id").distinct().collect()} <= modified
+    # Without the dictionary kind the dictionary is not published by this pass.
+    assert pb.read_table(spark, root, "cpe_dictionary") is None and report.dictionary_keys == 0
+
+
+def test_command_line_job(spark):
+    from vulnforge.__main__ import main
+
+    out = tempfile.mkdtemp() + "/ranges"
+    main(["job", "vulnerable_cpes_from_stored", "--tables", tables(FOLDER), "--out", out])
+    assert spark.read.parquet(out).count() == jobs.vulnerable_cpes_from_stored(spark, tables(FOLDER)).count()

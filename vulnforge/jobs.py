@@ -435,6 +435,7 @@ def pass_inputs(spark: SparkSession, tables_dir: str) -> rf.PassInputs:
         fetch_log=_log(spark, tables_dir),
         stored_cves=load_table(spark, tables_dir, "stored_cves"),
         source_state=_state(spark, tables_dir),
+        snapshots=load_table(spark, tables_dir, "feed_snapshots"),
     )
 
 
