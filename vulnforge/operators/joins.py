@@ -11,15 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows a materialised side may have and still be broadcast.  Override per
-# session with ``vulnforge.broadcast.maxRows``.
+# Rows and bytes a materialised side may have and still be broadcast.
+# Override per session with ``vulnforge.broadcast.maxRows`` and
+# ``vulnforge.broadcast.maxBytes``.
 DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_ROWS_CONF = "vulnforge.broadcast.maxRows"
+BROADCAST_BYTES_CONF = "vulnforge.broadcast.maxBytes"
+
+
+def _setting(df: DataFrame, name: str, default: int) -> int:
+    value = df.sparkSession.conf.get(name, None)
+    return int(value) if value else default
 
 
 def broadcast_limit(df: DataFrame) -> int:
-    value = df.sparkSession.conf.get(BROADCAST_ROWS_CONF, None)
-    return int(value) if value else DEFAULT_BROADCAST_ROWS
+    return _setting(df, BROADCAST_ROWS_CONF, DEFAULT_BROADCAST_ROWS)
 
 
 def ensure_checkpoint_dir(spark) -> None:
@@ -43,9 +50,17 @@ def materialize(df: DataFrame) -> DataFrame:
 
 
 def checked_side(small: DataFrame) -> tuple[DataFrame, bool]:
-    """Materialise ``small`` and say whether it is small enough to broadcast."""
+    """Materialise ``small`` and say whether it is small enough to broadcast.
+
+    Both its row count and its size (the JSON text of its rows, a close
+    upper estimate of the broadcast relation) are measured on the
+    materialised rows in one aggregate.
+    """
     done = materialize(small)
-    return done, done.count() <= broadcast_limit(done)
+    size = F.length(F.to_json(F.struct(*[F.col(c) for c in done.columns])))
+    rows, nbytes = done.agg(F.count(F.lit(1)), F.coalesce(F.sum(size), F.lit(0))).first()
+    fits = rows <= broadcast_limit(done) and nbytes <= _setting(done, BROADCAST_BYTES_CONF, DEFAULT_BROADCAST_BYTES)
+    return done, fits
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: tuple[str, ...] | list[str]) -> Column:
