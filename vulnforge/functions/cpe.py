@@ -58,8 +58,3 @@ def cpe_struct_from_fields(fields: Column) -> Column:
         F.concat_ws(":", F.lit("cpe:2.3"), *[F.get(fields, i + 2) for i in range(len(CPE_FIELDS))]),
     ).alias("canonical")
     return F.struct(*attrs, canonical, valid.alias("valid"))
-
-
-def field_count(uri: Column) -> Column:
-    """Number of fields of a name, NULL for a NULL name."""
-    return F.size(split_cpe(uri))

@@ -22,8 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from vulnforge.functions.cpe import cpe_struct_from_fields, split_cpe
-from vulnforge.schemas import CPE_FIELDS, KEY, RANGE
+from vulnforge.schemas import KEY, RANGE
 
 # Operating systems whose matches are kept besides applications: (vendor, product).
 OS_ALLOWLIST = (("linux", "kernel"), ("linux", "linux_kernel"), ("xen", "xen"))
@@ -41,17 +40,12 @@ def pinned_version(version: Column, update: Column) -> Column:
     return F.when(meaningful, F.concat(version, glue, update)).otherwise(version)
 
 
-def range_fields(entry: Column, cpe: Column) -> list[Column]:
+def range_from(entry: Column, version: Column, update: Column) -> list[Column]:
     """start_version, end_version, both excluded flags and valid for one entry.
 
-    ``entry`` is a match entry struct and ``cpe`` its parsed name
-    (``cpe_struct``).  Flags are never NULL.
+    ``entry`` is a match entry struct; ``version`` and ``update`` are the
+    attributes of its name.  Flags are never NULL.
     """
-    return range_from(entry, cpe["version"], cpe["update"])
-
-
-def range_from(entry: Column, version: Column, update: Column) -> list[Column]:
-    """``range_fields`` from the version and update attributes directly."""
     wildcard = version == F.lit("*")
     not_applicable = version == F.lit("-")
     pinned = pinned_version(version, update)
@@ -73,42 +67,6 @@ def range_from(entry: Column, version: Column, update: Column) -> list[Column]:
     ]
 
 
-def with_fields(entry: Column) -> Column:
-    """Pair a match entry with its split name: ``struct<e, f>``."""
-    return F.struct(entry.alias("e"), split_cpe(entry["cpe23Uri"]).alias("f"))
-
-
-def normalized_entries(entries: Column) -> Column:
-    """``normalized_entry`` over an array of entries, splitting each name once."""
-    return F.transform(F.transform(entries, with_fields), lambda x: normalized_entry(x["e"], x["f"]))
-
-
-def normalized_entry(entry: Column, fields: Column | None = None) -> Column:
-    """A match entry with its parsed name and derived range, as one struct.
-
-    ``fields`` is the entry's name split by ``split_cpe``, when the caller
-    has it already.
-    """
-    cpe = cpe_struct_from_fields(split_cpe(entry["cpe23Uri"]) if fields is None else fields)
-    return F.struct(
-        entry["vulnerable"].alias("vulnerable"),
-        entry["cpe23Uri"].alias("cpe23Uri"),
-        *[cpe[name].alias(name) for name in CPE_FIELDS],
-        cpe["valid"].alias("name_valid"),
-        *range_fields(entry, cpe),
-        *[entry[name].alias(name) for name in BOUNDS],
-    )
-
-
-def is_relevant(m: Column, vendor: str = "vendor", product: str = "product") -> Column:
-    """Vulnerable, valid entries for applications or allow-listed operating systems."""
-    allowed = F.lit(False)
-    for v, p in OS_ALLOWLIST:
-        allowed = allowed | ((m[vendor] == F.lit(v)) & (m[product] == F.lit(p)))
-    kind = (m["part"] == F.lit("a")) | ((m["part"] == F.lit("o")) & allowed)
-    return F.coalesce(m["vulnerable"] & m["valid"] & kind, F.lit(False))
-
-
 def key_range_struct(m: Column) -> Column:
     """Project a normalized entry to the stored KEY + RANGE struct."""
     attrs = dict(zip(KEY, ("vendor", "product", "edition", "lang", "sw_edition", "target_sw", "target_hw", "other")))

@@ -24,7 +24,7 @@ from vulnforge.operators.joins import materialize
 from vulnforge.operators.ranking import dense_rank_by
 from vulnforge.plans import publish as pb
 from vulnforge.plans import refresh as rf
-from vulnforge.schemas import KEY, RANGE_ROW
+from vulnforge.schemas import KEY
 from vulnforge.session import scratch_folder
 from vulnforge.sources.tables import load_table
 
@@ -218,7 +218,7 @@ def revision_product_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def product_changes_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The change log as re-split by the original updater, counted per pair."""
+    """The change log in its legacy form, pairs re-split on a plain colon, counted per pair."""
     return rp.product_changes_legacy(rv.legacy_change_log(_revisions(spark, tables_dir)))
 
 

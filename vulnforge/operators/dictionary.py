@@ -30,9 +30,6 @@ from vulnforge.schemas import KEY
 
 ITEM_ID = ("snapshot_id", "item_pos")
 
-_KEY_SOURCES = dict(zip(KEY, ("vendor", "product", "edition", "lang", "sw_edition", "target_sw", "target_hw", "other")))
-
-
 def newest_snapshot(items: DataFrame) -> DataFrame:
     """Rows of the greatest snapshot_id only.
 

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnforge.functions.cpe import cpe_struct_from_fields, fields_valid, split_cpe
-from vulnforge.functions.matches import BOUNDS, OS_ALLOWLIST, key_range_struct, normalized_entry, range_from, with_fields
+from vulnforge.functions.matches import BOUNDS, OS_ALLOWLIST, key_range_struct, range_from
 from vulnforge.functions.times import parse_feed_time
 from vulnforge.schemas import CPE_FIELDS, KEY
 from vulnforge.sources.tables import spread
@@ -265,9 +265,6 @@ def flatten_or_nodes(items: DataFrame) -> DataFrame:
     )
 
 
-_KEY_SOURCES = dict(zip(KEY, ("vendor", "product", "edition", "lang", "sw_edition", "target_sw", "target_hw", "other")))
-
-
 def _range_row(x: Column) -> Column:
     f = x["f"]
     start, end, start_excluded, end_excluded, valid = range_from(x["e"], F.get(f, 5), F.get(f, 6))

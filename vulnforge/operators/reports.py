@@ -16,7 +16,6 @@ from vulnforge.operators.joins import checked_side
 from vulnforge.operators.rows import keep_where
 from vulnforge.operators.ledger import utc_day, utc_hour_start
 from vulnforge.functions.cpe import fields_valid, split_cpe
-from vulnforge.schemas import KEY
 
 
 def _cve_products(cves: DataFrame) -> DataFrame:
@@ -77,7 +76,7 @@ def product_first_affected(change_log: DataFrame) -> DataFrame:
 
 
 def product_changes_legacy(legacy_log: DataFrame) -> DataFrame:
-    """Per re-split vendor/product pair: how often the original updater logs it."""
+    """Per re-split vendor/product pair: how often the legacy change log lists it."""
     return legacy_log.groupBy("cpe_vendor", "cpe_product").agg(F.count(F.lit(1)).alias("logged"))
 
 

@@ -170,7 +170,7 @@ def product_changes(revisions: DataFrame) -> DataFrame:
 
 
 def legacy_change_log(revisions: DataFrame) -> DataFrame:
-    """The change log as the original updater writes it: pairs re-split on a plain colon.
+    """The change log in its legacy form: pairs re-split on a plain colon.
 
     A product containing an escaped colon is cut short.  Columns:
     cpe_vendor, cpe_product (one row per logged pair).
