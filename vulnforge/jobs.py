@@ -137,10 +137,11 @@ def cpe_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vulnerable_cpes_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reduced vulnerable ranges rebuilt from the merged ``cves`` table.
 
-    The merged table comes out of two shuffles and is read twice (bounds,
-    then ranges), so it is written once to the checkpoint folder first.
+    The revision candidates behind the merged table are written once by
+    ``revision_table``; the bounds and the ranges each re-run only the
+    cheap decision over them.
     """
-    return rg.vulnerable_ranges(rg.expand_matches(materialize(merged_cves(spark, tables_dir))))
+    return rg.vulnerable_ranges(rg.expand_matches(merged_cves(spark, tables_dir)))
 
 
 def cpe_name_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
