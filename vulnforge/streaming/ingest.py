@@ -5,8 +5,8 @@ file); a file stream picks them up in landing order.  Every micro-batch is
 applied like a pass: its items are upserted into the latest published
 ``cves`` table, the products of accepted revisions are appended to the
 change log, the running change counts and the hourly monitor are updated,
-and the reduced range table is rebuilt only when the batch accepted a
-revision.  All of it is published as one pass numbered by the batch id, so
+and the reduced range table is refreshed only when the batch accepted a
+revision, recomputing just the product keys the batch touched.  All of it is published as one pass numbered by the batch id, so
 a batch retried after a failure is recognised and skipped, and the stream's
 checkpoint makes a restart resume with the next unread file.
 
@@ -38,6 +38,14 @@ def _add_counts(previous: DataFrame | None, delta: DataFrame, keys: list[str], c
                              for c in counts])
 
 
+def _refreshed_ranges(spark: SparkSession, root: str, revisions: DataFrame) -> DataFrame:
+    """The range table after a batch: only the product keys it touched are recomputed once one is published."""
+    published = pb.read_table(spark, root, "vulnerable_cpes")
+    if published is None:
+        return rg.vulnerable_ranges(rg.expand_matches(rv.merged_cves(revisions)))
+    return rg.incremental_refresh(published, revisions)
+
+
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, stored: DataFrame,
                 snapshots: DataFrame | None) -> bool:
     """Apply one micro-batch of feed items and publish it as pass ``batch_id``."""
@@ -61,7 +69,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
             replace["hourly_monitor"] = _add_counts(pb.read_table(spark, root, "hourly_monitor"), hourly,
                                                     ["window_start"], ["items", "accepted", "rejected"])
         if any_accepted:
-            replace["vulnerable_cpes"] = rg.vulnerable_ranges(rg.expand_matches(rv.merged_cves(revisions)))
+            replace["vulnerable_cpes"] = _refreshed_ranges(spark, root, revisions)
         return pb.publish(spark, root, batch_id, replace, {"cpe_updates": log})
     finally:
         revisions.unpersist()
