@@ -65,10 +65,11 @@ def test_ledger_stream_equals_batch(spark):
     log = spark.read.parquet(folder + "/fetch_log.parquet")
     state = spark.read.parquet(folder + "/source_state.parquet")
     landing, root = tempfile.mkdtemp(), tempfile.mkdtemp()
-    # Late rows: the log lands newest third first, with repeated rows in two files.
-    log.filter("seq % 3 = 2").coalesce(1).write.parquet(landing + "/a")
-    log.filter("seq % 3 = 0").coalesce(1).write.parquet(landing + "/b")
-    log.filter("seq % 3 <> 0").coalesce(1).write.parquet(landing + "/c")
+    # Late rows: the newest seq range lands first; the middle range lands twice, as repeated rows.
+    lo, hi = log.approxQuantile("seq", [1 / 3, 2 / 3], 0.0)
+    log.filter(F.col("seq") > hi).coalesce(1).write.parquet(landing + "/a")
+    log.filter(F.col("seq") <= hi).coalesce(1).write.parquet(landing + "/b")
+    log.filter((F.col("seq") > lo) & (F.col("seq") <= hi)).coalesce(1).write.parquet(landing + "/c")
     start_ledger_stream(spark, landing + "/*", root, state, once=True, files_per_batch=1).awaitTermination()
     got = _set(pb.read_table(spark, root, "vulnerability_sources").select("url", "etag", "last_update", "total_updates", "type"))
     assert got == _set(jobs.source_ledger_update(spark, folder))
