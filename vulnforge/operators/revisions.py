@@ -68,8 +68,10 @@ def revision_table(items: DataFrame, cves: DataFrame) -> DataFrame:
                  F.lit(None).cast("bigint").alias("item_pos")).alias("arrival"),
         *_CONTENT,
     )
-    # The decision reads the candidates twice (per day and per CVE): write them once.
-    revisions = materialize(first_arrivals.unionByName(current))
+    # The decision reads the candidates twice (per day and per CVE).  The landed side sits behind an
+    # aggregate that blocks column pruning, so it is written once; the current table is a plain scan
+    # that the per-day branch reads with two columns only.
+    revisions = materialize(first_arrivals).unionByName(current)
     return _decide(revisions)
 
 
