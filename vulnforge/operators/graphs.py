@@ -51,14 +51,16 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
     """Label every node with the least node of its component: node, component, component_size."""
     e = materialize(edges.select("u", "v"))
-    rounds = 0
-    while rounds < max_rounds:
-        nxt = materialize(_small_star(_large_star(e)))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        rounds += 1
-        if changed == 0:
+    before = None
+    for _ in range(max_rounds):
+        e = materialize(_small_star(_large_star(e)))
+        # Edges are distinct, so equal counts and hashes mean that a round changed nothing.
+        now = e.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v")), F.sum(F.xxhash64("v", "u").cast("decimal(38,0)"))).first()
+        if now == before:
             break
+        before = now
+    else:
+        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
     # At convergence every edge joins a node to the least node of its component.
     label = _both_ways(e).groupBy("u").agg(F.min("v").alias("m"))
     lab = nodes.join(label, nodes["node"] == label["u"], "left").select(
