@@ -19,11 +19,11 @@ are told apart by 64-bit hashes.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnforge.llm.shingles import mix, shingle_hashes
@@ -79,15 +79,33 @@ def set_key(shingles: np.ndarray) -> int:
     return int(mix(np.array([codes.sum(dtype=np.uint64) + np.uint64(len(codes))])).view(np.int64)[0])
 
 
-def similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (u, v) that share a prefix shingle under the second order too and are similar enough."""
+def possible(a: str, b: str) -> Column:
+    """Whether two sets with a common prefix shingle can be similar, by their sizes and the shingle's places.
+
+    Their first common shingle has all others after it in both sets.
+    """
+    n_a, n_b = F.col(f"{a}.n"), F.col(f"{b}.n")
+    after = F.least(n_a - F.col(f"{a}.place"), n_b - F.col(f"{b}.place"))
+    return (4 * F.least(n_a, n_b) >= 3 * F.greatest(n_a, n_b)) & (7 * after >= 3 * (n_a + n_b))
+
+
+def similar(pairs: DataFrame, texts: DataFrame, full: Callable[[str], tuple]) -> DataFrame:
+    """Of the pairs (u, v), those that share a prefix shingle under the second order too and are similar enough.
+
+    ``texts`` has a document for every key; only those in pairs are read as sets.
+    """
+    pairs = materialize(pairs)
+    named, fits = checked_side(pairs.select(F.explode(F.array("u", "v")).alias("named")).distinct())
+    needed = texts.join(F.broadcast(named) if fits else named, F.col("key") == F.col("named"), "left_semi")
+    sets = materialize(map_texts(needed, "key", "text", full, "shingles array<bigint>, second array<bigint>").dropDuplicates(["key"]))
+
     def side(name: str) -> DataFrame:
         return sets.select(F.col("key").alias(name), F.col("shingles").alias(f"{name}_all"), F.col("second").alias(f"{name}_second"))
 
     both = pairs.join(side("u"), "u").join(side("v"), "v")
     shared = F.size(F.array_intersect("u_all", "v_all"))
     total = F.size("u_all") + F.size("v_all") - shared
-    return both.filter(F.arrays_overlap("u_second", "v_second")).filter(100 * shared >= 75 * total).select("u", "v")
+    return materialize(both.filter(F.arrays_overlap("u_second", "v_second")).filter(100 * shared >= 75 * total).select("u", "v"))
 
 
 def labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -105,40 +123,33 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     sketches = materialize(map_texts(docs, "doc_id", "text", sketch, "n bigint, key bigint, first array<bigint>"))
     listed = sketches.filter("n > 0").select("key", "n", F.posexplode("first").alias("place", "shingle"))
-    # Rarest beginnings first: the member with the fewest rarer shingles before this one is the most central.
+    # The member with the fewest rarer shingles before this one is the most central of its list.
     here = Window.partitionBy("shingle")
-    central = F.min(F.struct((F.col("place") / F.col("n")).alias("off"), F.col("key").alias("hub"))).over(here)
+    central = F.min(F.struct((F.col("place") / F.col("n")).alias("off"), "key", "n", "place")).over(here)
     lists = materialize(listed.withColumn("least", F.min("key").over(here)).withColumn("most", F.max("key").over(here))
                         .withColumn("central", central).filter("least < most").drop("least", "most").distinct())
 
-    nodes = lists.groupBy("key").agg(F.min(F.when(F.col("central.hub") != F.col("key"), F.col("central"))).alias("central"))
-    nodes = materialize(nodes.select("key", "central.hub"))
-    members = sketches.join(nodes.select("key"), "key", "left_semi").groupBy("key").agg(F.min("doc_id").alias("member"))
-    chosen, fits = checked_side(members)
-    texts = docs.select("doc_id", "text").join(F.broadcast(chosen) if fits else chosen, F.col("doc_id") == F.col("member"))
+    ids = materialize(lists.select(F.col("key").alias("node")).distinct())
+    members, fits = checked_side(sketches.join(ids, F.col("key") == F.col("node"), "left_semi").groupBy("key").agg(
+        F.min("doc_id").alias("member")))
+    texts = docs.select("doc_id", "text").join(F.broadcast(members) if fits else members, F.col("doc_id") == F.col("member")).select("key", "text")
 
     def full(text: str) -> tuple[np.ndarray, np.ndarray]:
         found = shingle_hashes(text)
         return found, prefix(found, sent.value, 1)
 
-    sets = materialize(map_texts(texts.select("key", "text"), "key", "text", full, "shingles array<bigint>, second array<bigint>")
-                       .dropDuplicates(["key"]))
-    ids = nodes.select(F.col("key").alias("node"))
-    spokes = materialize(similar(nodes.filter("hub is not null").select(F.col("key").alias("u"), F.col("hub").alias("v")), sets))
+    near_hub = lists.alias("a").withColumn("b", F.col("central")).filter(F.col("key") != F.col("central.key")).filter(possible("a", "b"))
+    hubs = near_hub.groupBy("key").agg(F.min("central").alias("central"))
+    spokes = similar(hubs.select(F.col("key").alias("u"), F.col("central.key").alias("v")), texts, full)
     grouped = labels(ids, spokes)
 
     placed = lists.select("key", "n", "place", "shingle").join(grouped, "key")
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("shingle")
     open_lists = materialize(placed.join(mixed, "shingle"))
     a, b = open_lists.alias("a"), open_lists.alias("b")
-    left_a, left_b = F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place")
-    possible = (
-        (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
-        & (4 * F.least("a.n", "b.n") >= 3 * F.greatest("a.n", "b.n"))
-        # The first shared shingle has all other shared ones after it in both sets.
-        & (7 * F.least(left_a, left_b) >= 3 * (F.col("a.n") + F.col("b.n"))))
-    across = a.join(b, possible).select(F.col("a.key").alias("u"), F.col("b.key").alias("v")).distinct()
-    joined = labels(ids, spokes.unionByName(similar(across, sets)))
+    apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
+    across = a.join(b, apart & possible("a", "b")).select(F.col("a.key").alias("u"), F.col("b.key").alias("v")).distinct()
+    joined = labels(ids, spokes.unionByName(similar(across, texts, full)))
 
     keyed = sketches.select("doc_id", "n", "key").join(joined, "key", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component"))
