@@ -61,8 +61,8 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return kept["shingle"].to_numpy(np.int64), kept["n"].to_numpy(np.int64)
 
 
-def prefix(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], order: int) -> np.ndarray:
-    """The first shingles under an order: as many as a similar set cannot miss altogether."""
+def ordered(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], order: int) -> np.ndarray:
+    """The shingles in one of the orders: common ones last, ties by a hash of the order's own."""
     n = len(shingles)
     values, counts = common
     rank = np.zeros(n, np.int64)
@@ -70,7 +70,12 @@ def prefix(shingles: np.ndarray, common: tuple[np.ndarray, np.ndarray], order: i
         at = np.minimum(np.searchsorted(values, shingles), len(values) - 1)
         rank = np.where(values[at] == shingles, counts[at], 0)
     ties = mix(shingles.view(np.uint64) + np.uint64(order))
-    return shingles[np.lexsort((ties, rank))[: n - (75 * n + 99) // 100 + (n > 0)]]
+    return shingles[np.lexsort((ties, rank))]
+
+
+def prefix_size(n: int) -> int:
+    """How many shingles of an order a similar set cannot miss altogether."""
+    return n - (75 * n + 99) // 100 + (n > 0)
 
 
 def set_key(shingles: np.ndarray) -> int:
@@ -92,20 +97,25 @@ def possible(a: str, b: str) -> Column:
 def similar(pairs: DataFrame, texts: DataFrame, full: Callable[[str], tuple]) -> DataFrame:
     """Of the pairs (u, v), those that share a prefix shingle under the second order too and are similar enough.
 
-    ``texts`` has a document for every key; only those in pairs are read as sets.
+    ``texts`` has a document for every key.  The set of u travels to v once per pair; v's own travels once.
     """
-    pairs = materialize(pairs)
-    named, fits = checked_side(pairs.select(F.explode(F.array("u", "v")).alias("named")).distinct())
-    needed = texts.join(F.broadcast(named) if fits else named, F.col("key") == F.col("named"), "left_semi")
-    sets = materialize(map_texts(needed, "key", "text", full, "shingles array<bigint>, second array<bigint>").dropDuplicates(["key"]))
+    pairs, fits = checked_side(pairs)
 
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("key").alias(name), F.col("shingles").alias(f"{name}_all"), F.col("second").alias(f"{name}_second"))
+    def sets(name: str) -> DataFrame:
+        named, few = checked_side(pairs.select(F.col(name).alias("named")).distinct())
+        needed = texts.join(F.broadcast(named) if few else named, F.col("key") == F.col("named"), "left_semi")
+        read = map_texts(needed, "key", "text", full, "shingles array<bigint>")
+        return read.select(F.col("key").alias(name), F.col("shingles").alias(f"{name}_all"))
 
-    both = pairs.join(side("u"), "u").join(side("v"), "v")
+    both = sets("u").join(F.broadcast(pairs) if fits else pairs, "u").join(sets("v").hint("merge"), "v")
     shared = F.size(F.array_intersect("u_all", "v_all"))
     total = F.size("u_all") + F.size("v_all") - shared
-    return materialize(both.filter(F.arrays_overlap("u_second", "v_second")).filter(100 * shared >= 75 * total).select("u", "v"))
+
+    def second(name: str) -> Column:
+        return F.slice(name, 1, F.size(name) - F.ceil(0.75 * F.size(name)).cast("int") + 1)
+
+    meet = both.filter(F.arrays_overlap(second("u_all"), second("v_all")))
+    return materialize(meet.filter(100 * shared >= 75 * total).select("u", "v").distinct())
 
 
 def labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -117,12 +127,20 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     common = common_shingles(docs)
     sent = docs.sparkSession.sparkContext.broadcast(common)
 
-    def sketch(text: str) -> tuple[int, int, np.ndarray]:
+    def sketch(text: str) -> tuple[int, int]:
         found = shingle_hashes(text)
-        return len(found), set_key(found), prefix(found, sent.value, 0)
+        return len(found), set_key(found)
 
-    sketches = materialize(map_texts(docs, "doc_id", "text", sketch, "n bigint, key bigint, first array<bigint>"))
-    listed = sketches.filter("n > 0").select("key", "n", F.posexplode("first").alias("place", "shingle"))
+    def first(text: str) -> tuple[int, int, np.ndarray]:
+        found = shingle_hashes(text)
+        return len(found), set_key(found), ordered(found, sent.value, 0)[: prefix_size(len(found))]
+
+    def full(text: str) -> tuple[np.ndarray]:
+        return (ordered(shingle_hashes(text), sent.value, 1),)
+
+    sketches = materialize(map_texts(docs, "doc_id", "text", sketch, "n int, key bigint"))
+    prefixes = map_texts(docs, "doc_id", "text", first, "n int, key bigint, first array<bigint>")
+    listed = prefixes.filter("n > 0").select("key", "n", F.posexplode("first").alias("place", "shingle"))
     # The member with the fewest rarer shingles before this one is the most central of its list.
     here = Window.partitionBy("shingle")
     central = F.min(F.struct((F.col("place") / F.col("n")).alias("off"), "key", "n", "place")).over(here)
@@ -134,10 +152,6 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("member")))
     texts = docs.select("doc_id", "text").join(F.broadcast(members) if fits else members, F.col("doc_id") == F.col("member")).select("key", "text")
 
-    def full(text: str) -> tuple[np.ndarray, np.ndarray]:
-        found = shingle_hashes(text)
-        return found, prefix(found, sent.value, 1)
-
     near_hub = lists.alias("a").withColumn("b", F.col("central")).filter(F.col("key") != F.col("central.key")).filter(possible("a", "b"))
     hubs = near_hub.groupBy("key").agg(F.min("central").alias("central"))
     spokes = similar(hubs.select(F.col("key").alias("u"), F.col("central.key").alias("v")), texts, full)
@@ -152,7 +166,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     joined = labels(ids, spokes.unionByName(similar(across, texts, full)))
 
     keyed = sketches.select("doc_id", "n", "key").join(joined, "key", "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.coalesce("component", "key").alias("component"))
+        "doc_id", F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component", "key").alias("component"))
     smallest = keyed.filter("n_shingles > 0").groupBy("component").agg(F.min("doc_id").alias("least_id"))
     return keyed.join(smallest, "component", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("least_id")).otherwise(F.col("doc_id")).alias("component_id"))
