@@ -94,6 +94,20 @@ def possible(a: str, b: str) -> Column:
     return (4 * F.least(n_a, n_b) >= 3 * F.greatest(n_a, n_b)) & (7 * after >= 3 * (n_a + n_b))
 
 
+def enough_in_common(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
+    """Drop pairs whose prefixes share too few shingles.
+
+    Of the common shingles, those outside both prefixes lie in the rest of the set whose prefix ends first.
+    """
+    def side(name: str) -> DataFrame:
+        return prefixes.select(F.col("key").alias(name), F.col("n").alias(f"{name}_n"), F.col("listed").alias(f"{name}_listed"))
+
+    rest = F.ceil(0.75 * F.greatest("u_n", "v_n")) - 1
+    most = F.size(F.array_intersect("u_listed", "v_listed")) + rest
+    both = pairs.join(side("u"), "u").join(side("v"), "v")
+    return both.filter(7 * most >= 3 * (F.col("u_n") + F.col("v_n"))).select("u", "v")
+
+
 def similar(pairs: DataFrame, texts: DataFrame, full: Callable[[str], tuple]) -> DataFrame:
     """Of the pairs (u, v), those that share a prefix shingle under the second order too and are similar enough.
 
@@ -147,6 +161,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     lists = materialize(listed.withColumn("least", F.min("key").over(here)).withColumn("most", F.max("key").over(here))
                         .withColumn("central", central).filter("least < most").drop("least", "most").distinct())
 
+    prefixes = materialize(lists.groupBy("key", "n").agg(F.collect_set("shingle").alias("listed")))
     ids = materialize(lists.select(F.col("key").alias("node")).distinct())
     members, fits = checked_side(sketches.join(ids, F.col("key") == F.col("node"), "left_semi").groupBy("key").agg(
         F.min("doc_id").alias("member")))
@@ -154,7 +169,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     near_hub = lists.alias("a").withColumn("b", F.col("central")).filter(F.col("key") != F.col("central.key")).filter(possible("a", "b"))
     hubs = near_hub.groupBy("key").agg(F.min("central").alias("central"))
-    spokes = similar(hubs.select(F.col("key").alias("u"), F.col("central.key").alias("v")), texts, full)
+    to_hub = hubs.select(F.col("key").alias("u"), F.col("central.key").alias("v"))
+    spokes = similar(enough_in_common(to_hub, prefixes), texts, full)
     grouped = labels(ids, spokes)
 
     placed = lists.select("key", "n", "place", "shingle").join(grouped, "key")
@@ -163,7 +179,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     a, b = open_lists.alias("a"), open_lists.alias("b")
     apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
     across = a.join(b, apart & possible("a", "b")).select(F.col("a.key").alias("u"), F.col("b.key").alias("v")).distinct()
-    joined = labels(ids, spokes.unionByName(similar(across, texts, full)))
+    joined = labels(ids, spokes.unionByName(similar(enough_in_common(across, prefixes), texts, full)))
 
     keyed = sketches.select("doc_id", "n", "key").join(joined, "key", "left").select(
         "doc_id", F.col("n").cast("bigint").alias("n_shingles"), F.coalesce("component", "key").alias("component"))
