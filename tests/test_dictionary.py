@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import rows, tables
-from tests.model import dictionary_resolution, split_cpe
+from tests.model import dictionary_resolution, name_fields
 from vulnforge import jobs
 
 FOLDERS = ["odd", "sf0.001"]
@@ -24,7 +24,7 @@ def test_keys_by_snapshot_and_refresh(spark, folder):
     want = set()
     for (sid, _), (_, resolved, _, reason) in res.items():
         if reason is None:
-            f = split_cpe(resolved)
+            f = name_fields(resolved)
             if f[2] == "a":
                 want.add((sid, f[3], f[4], f[7], f[8], f[9], f[10], f[11], f[12]))
     got = [tuple(r) for r in jobs.dictionary_keys_by_snapshot(spark, tables(folder)).collect()]

@@ -3,7 +3,7 @@
 import pytest
 
 from tests.conftest import rows, tables
-from tests.model import distinct_items, item_content, reject_reason, cve_id, parse_time, split_cpe, checked_entries, entry_range, relevant
+from tests.model import distinct_items, item_content, reject_reason, cve_id, parse_time, name_fields, checked_entries, entry_range, relevant
 from vulnforge import jobs
 
 FOLDERS = ["odd", "sf0.001"]
@@ -39,7 +39,7 @@ def test_relevant_matches(spark, folder):
         if reject_reason(r) is not None:
             continue
         for e in checked_entries(r):
-            f = split_cpe(e["cpe23Uri"])
+            f = name_fields(e["cpe23Uri"])
             if relevant(e, f):
                 want.append((r["snapshot_id"], r["item_pos"], cve_id(r), f[2], f[3], f[4]) + entry_range(e, f)[:4])
     got = [(r.snapshot_id, r.item_pos, r.cve_id, r.part, r.cpe_vendor, r.cpe_product, r.start_version, r.end_version,

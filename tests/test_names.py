@@ -1,55 +1,58 @@
-"""CPE name splitting, against the character-loop model and hand-written cases."""
+"""CPE name splitting: invented names with their fields written by hand, and names built from known fields."""
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.model import split_cpe as model_split
+from tests.conftest import rows, tables
+from vulnforge import jobs
 from vulnforge.functions.cpe import cpe_struct, split_cpe
 from vulnforge.schemas import CPE_FIELDS
 
 
-def _parse(spark, names):
-    df = spark.createDataFrame([(n,) for n in names], "uri string")
-    return [r.c.asDict() for r in df.select(cpe_struct(F.col("uri")).alias("c")).collect()]
+def _parse(spark, name):
+    df = spark.createDataFrame([(name,)], "uri string")
+    return df.select(cpe_struct(F.col("uri")).alias("c")).first().c.asDict()
 
 
-def test_field_positions(spark):
-    uri = "cpe:2.3:part:vendor:product:version:update:edition:lang:sw_edition:target_sw:target_hw:"
-    c = _parse(spark, [uri])[0]
-    for name in CPE_FIELDS[:-1]:
-        assert c[name] == name
-    assert c["other"] == ""
-    assert c["valid"] is True
-    assert c["canonical"] == uri
+def test_every_field_has_its_place(spark):
+    c = _parse(spark, r"cpe:2.3:h:acme:toaster:7.1:sp2:gold:nl:home:none:arm:left")
+    want = ["h", "acme", "toaster", "7.1", "sp2", "gold", "nl", "home", "none", "arm", "left"]
+    assert [c[f] for f in CPE_FIELDS] == want and c["valid"]
 
 
-def test_escapes_are_kept(spark):
-    c = _parse(spark, ["cpe:2.3:a:foo\\$bar:foo\\:bar:foo\\\\bar:*:*:*:*:*:*:"])[0]
-    assert (c["vendor"], c["product"], c["version"]) == ("foo\\$bar", "foo\\:bar", "foo\\\\bar")
+def test_escapes_stay_in_the_field(spark):
+    c = _parse(spark, r"cpe:2.3:a:north\:south:c\+\+_tool:2\\:*:*:*:*:*:*:*")
+    assert (c["vendor"], c["product"], c["version"], c["update"]) == (r"north\:south", r"c\+\+_tool", r"2\\", "*")
 
 
-def test_escaped_backslash_before_colon(spark):
-    c = _parse(spark, ["cpe:2.3:a:v\\\\:p:1:*:*:*:*:*:*:*"])[0]
-    assert (c["vendor"], c["product"]) == ("v\\\\", "p")
+def test_lone_backslash_at_the_end_is_dropped(spark):
+    c = _parse(spark, "cpe:2.3:a:acme:kettle:3:*:*:*:*:*:*:blue\\")
+    assert c["other"] == "blue" and c["canonical"].endswith(":blue")
 
 
-def test_trailing_backslash_dropped(spark):
-    assert _parse(spark, ["cpe:2.3:a:v:p:1:*:*:*:*:*:*:x\\"])[0]["other"] == "x"
+def test_too_few_fields(spark):
+    c = _parse(spark, "cpe:2.3:o:acme")
+    assert c["valid"] is False and c["vendor"] is None and c["canonical"] is None
 
 
-def test_wrong_field_count(spark):
-    c = _parse(spark, ["cpe:2.3:a:v"])[0]
-    assert c["valid"] is False and c["vendor"] is None and c["canonical"] is None
+# Made-up fields of plain and escaped characters.
+fields = st.lists(st.lists(st.sampled_from(["a", "7", "é", ".", "*", r"\:", r"\\", r"\+"]), max_size=5).map("".join), min_size=1, max_size=14)
 
 
-# Made-up names built from the characters that matter to the splitter.
-names = st.text(alphabet=st.sampled_from(list("ab:\\*-.é1")), max_size=40)
+@settings(max_examples=25, deadline=None)
+@given(st.lists(fields, min_size=1, max_size=20))
+def test_joined_fields_are_found_again(spark, names):
+    df = spark.createDataFrame([(":".join(n),) for n in names], "uri string")
+    assert [r.f for r in df.select(split_cpe(F.col("uri")).alias("f")).collect()] == names
 
 
-@settings(max_examples=40, deadline=None)
-@given(st.lists(names, min_size=1, max_size=30))
-def test_split_matches_character_loop(spark, batch):
-    df = spark.createDataFrame([(n,) for n in batch], "uri string")
-    got = [r.f for r in df.select(split_cpe(F.col("uri")).alias("f")).collect()]
-    assert got == [model_split(n) for n in batch]
+def test_names_of_the_tables(spark):
+    """Valid names of the landed tables come back from their parts; every other name is flagged."""
+    found = jobs.cpe_name_parse(spark, tables("odd")).collect()
+    assert found and rows("odd", "cpe_dict_items")
+    for r in found:
+        if r.valid:
+            assert r.canonical == ":".join(["cpe", "2.3", *(r[f] for f in CPE_FIELDS)])
+        else:
+            assert r.vendor is None

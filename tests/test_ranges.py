@@ -1,11 +1,12 @@
 """Pruning, bounds, intervals and version containment against the model."""
 
 import json
+from collections import defaultdict
 
 import pytest
 
 from tests.conftest import rows, tables
-from tests.model import prune, upsert, version_order
+from tests.model import dictionary_resolution, name_fields, prune, upsert, version_order
 from vulnforge import jobs
 from vulnforge.operators import dictionary as dc
 from vulnforge.operators import ranges as rg
@@ -127,6 +128,26 @@ def test_version_cves_brute_force(spark):
     assert got == want and want
 
 
+def test_dictionary_versions_and_their_cves(spark):
+    """Versions and ranges taken from the tables themselves, operating systems and hardware included."""
+    items = rows("sf0.001", "cpe_dict_items")
+    newest = max(r["snapshot_id"] for r in items)
+    versions, parts = set(), set()
+    for (snapshot, _), (_, resolved, _, reason) in dictionary_resolution(items).items():
+        if reason is None and snapshot == newest:
+            f = name_fields(resolved)
+            if f[5] not in ("*", "-"):
+                update = "" if f[6] in ("", "*", "-") else ("-" if f[6][0].isdigit() else "") + f[6]
+                versions.add((f[3], f[4], *f[7:13], f[5] + update))
+                parts.add(f[2])
+    per_key = defaultdict(list)
+    for r in _expanded("sf0.001"):
+        per_key[r[2:10]].append(r)
+    want = {v: ids for v in versions if (ids := sorted({r[0] for r in per_key[v[:8]] if _contains(r[2:], v[8])}))}
+    got = {tuple(r[:9]): sorted(r.cve_ids) for r in jobs.dictionary_version_cves(spark, tables("sf0.001")).collect()}
+    assert got == want and len(parts) > 1
+
+
 def test_version_rank_is_dense_and_ordered(spark):
     df = jobs.version_order_rank(spark, tables("sf0.001")).collect()
     ranks = {r.version: r.version_rank for r in df}

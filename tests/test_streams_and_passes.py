@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tests.conftest import tables
 from vulnforge import jobs
 from vulnforge.plans import publish as pb
+from vulnforge.plans.refresh import PassInputs, refresh_pass
 from vulnforge.schemas import RANGE_ROW
 from vulnforge.sources.feeds import read_cpe_dictionary, read_cve_feeds
 from vulnforge.streaming.dictionary import start_dictionary_stream
@@ -96,16 +97,46 @@ def test_refresh_pass_is_atomic_and_idempotent(spark):
     # The range table of pass 1 stays the published one; the change log keeps pass 1's rows.
     assert pb.read_table(spark, root, "vulnerable_cpes").count() == first.vulnerable_ranges
     assert pb.read_table(spark, root, "cpe_updates").count() == first.change_log_rows
-    # A pass that is already committed is not written again.
-    assert not pb.publish(spark, root, 2, {"cves": spark.range(1)})
+    # The same fetch log counts once.
+    assert _set(pb.read_table(spark, root, "vulnerability_sources")) == _set(jobs.source_ledger_update(spark, folder))
+    # A table that another writer replaced meanwhile is not overwritten.
+    with pytest.raises(pb.PassConflict):
+        pb.publish(spark, root, {"cves": spark.range(1)}, base=1)
+
+
+def test_pass_and_streams_share_a_folder(spark):
+    """A pass on half of the input, then all three streams over everything, the dictionary's last file in two parts."""
+    folder = tables(FOLDER)
+    read = {t: spark.read.parquet(f"{folder}/{t}.parquet") for t in ("cve_feed_items", "cpe_dict_items", "fetch_log", "stored_cves", "source_state")}
+    items, d, log = read["cve_feed_items"], read["cpe_dict_items"], read["fetch_log"]
+    landing, root = tempfile.mkdtemp(), tempfile.mkdtemp()
+    parts = _splits(items, 2)
+    half = PassInputs(items.filter(F.col("snapshot_id") <= parts[0][1]), d.limit(0), log.filter("seq % 2 = 0"), read["stored_cves"],
+                      read["source_state"], with_dictionary=False)
+    refresh_pass(spark, half, root)
+    _land(items, landing + "/feeds", parts)
+    log.write.parquet(landing + "/log/a")
+    newest = d.agg(F.max("snapshot_id")).first()[0]
+    d.filter((F.col("snapshot_id") < newest) | (F.col("item_pos") % 2 == 0)).write.parquet(landing + "/dictionary/a")
+    for late in (False, True):
+        if late:
+            d.filter((F.col("snapshot_id") == newest) & (F.col("item_pos") % 2 == 1)).write.parquet(landing + "/dictionary/b")
+        start_ingest_stream(spark, landing + "/feeds/*", root, read["stored_cves"], items.schema).awaitTermination()
+        start_ledger_stream(spark, landing + "/log/*", root, read["source_state"]).awaitTermination()
+        start_dictionary_stream(spark, landing + "/dictionary/*", root, d.schema).awaitTermination()
+    got = {r.cve_id: r.last_modified for r in pb.read_table(spark, root, "cves").collect()}
+    assert got == {r.cve_id: r.last_modified for r in jobs.cve_feed_ingest(spark, folder).collect()}
+    assert _set(pb.read_table(spark, root, "vulnerable_cpes").select(*RANGE_ROW)) == _set(jobs.vulnerable_cpes_refresh(spark, folder))
+    assert _set(pb.read_table(spark, root, "vulnerability_sources")) == _set(jobs.source_ledger_update(spark, folder))
+    assert _set(pb.read_table(spark, root, "cpe_dictionary")) == _set(jobs.cpe_dictionary_refresh(spark, folder))
 
 
 def test_strict_pass_publishes_nothing(spark):
-    from vulnforge.plans.refresh import PassRejected, refresh_pass
+    from vulnforge.plans.refresh import PassRejected
 
     root = tempfile.mkdtemp()
     with pytest.raises(PassRejected):
-        refresh_pass(spark, jobs.pass_inputs(spark, tables("odd")), root, 1, strict=True)
+        refresh_pass(spark, jobs.pass_inputs(spark, tables("odd")), root, strict=True)
     assert pb.latest_pass(spark, root) is None
 
 
@@ -139,7 +170,7 @@ def test_dictionary_xml_round_trip(spark):
     out = tempfile.mkdtemp() + "/dict"
     dep = F.transform(F.col("cpe23_item")["deprecation"], lambda x: F.struct(
         x["date"].alias("_date"),
-        F.transform(x["deprecated_by"], lambda t: F.struct(t["name"].alias("_name"), t["type"].alias("_type"))).alias("deprecated-by")))
+        F.transform(x["deprecated_by"], lambda t: F.struct(t["name"].alias("_name"), t["type"].alias("_type"), t["children"].alias("note"))).alias("deprecated-by")))
     rows = d.select("snapshot_id", F.col("name").alias("_name"), F.col("deprecated").alias("_deprecated"),
                     F.col("deprecation_date").alias("_deprecation_date"),
                     F.transform("title", lambda t: F.struct(t["lang"].alias("_lang"), t["value"].alias("_VALUE"))).alias("title"),
@@ -150,19 +181,32 @@ def test_dictionary_xml_round_trip(spark):
     assert back.count() == d.count()
     from vulnforge.operators import dictionary as dc
 
-    # Without target children the reader cannot reject for them; every other outcome matches.
-    got = _set(dc.dictionary_rejects(back).filter("reason <> 'target_children'").select("name23", "reason"))
-    want = _set(dc.dictionary_rejects(d).filter("reason <> 'target_children'").select("name23", "reason"))
-    assert got == want
+    want = _set(dc.dictionary_rejects(d).select("name23", "reason"))
+    assert _set(dc.dictionary_rejects(back).select("name23", "reason")) == want
+
+
+def test_child_elements_of_a_redirect_target_are_read(spark):
+    """A made-up item whose replacement holds an element of its own cannot be resolved."""
+    from vulnforge.operators import dictionary as dc
+
+    new, old = "cpe:2.3:a:acme:kettle:2:*:*:*:*:*:*:*", "cpe:2.3:a:acme:kettle:1:*:*:*:*:*:*:*"
+    target = f'<deprecated-by name="{new}" type="NAME_CORRECTION"><reason/></deprecated-by>'
+    xml = f'<cpe-list><cpe-item name="cpe:/a:acme:kettle:1"><cpe23-item name="{old}"><deprecation date="2026-01-01">{target}' \
+          '</deprecation></cpe23-item></cpe-item></cpe-list>'
+    out = tempfile.mkdtemp()
+    spark.createDataFrame([(xml,)], "value string").write.text(f"{out}/snapshot_id=1")
+    items = read_cpe_dictionary(spark, out)
+    assert items.first().cpe23_item.deprecation[0].deprecated_by[0].children is not None
+    assert [r.reason for r in dc.dictionary_rejects(items).collect()] == ["target_children"]
 
 
 def test_pass_with_selected_kinds(spark):
-    from vulnforge.plans.refresh import refresh_pass, select_kinds
+    from vulnforge.plans.refresh import select_kinds
 
     folder = tables(FOLDER)
     inputs = select_kinds(jobs.pass_inputs(spark, folder), ["modified"])
     root = tempfile.mkdtemp()
-    report = refresh_pass(spark, inputs, root, 1).first()
+    report = refresh_pass(spark, inputs, root).first()
     snaps = spark.read.parquet(folder + "/feed_snapshots.parquet")
     modified = {r[0] for r in snaps.filter("kind = 'modified'").select("snapshot_id").collect()}
     log = pb.read_table(spark, root, "cpe_updates")

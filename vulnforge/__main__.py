@@ -13,7 +13,6 @@ from __future__ import annotations
 import argparse
 
 from vulnforge import jobs
-from vulnforge.plans import publish as pb
 from vulnforge.plans.refresh import refresh_pass, select_kinds
 from vulnforge.session import build_session
 from vulnforge.sources.tables import load_table
@@ -42,8 +41,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session()
     if args.command == "pass":
         inputs = select_kinds(jobs.pass_inputs(spark, args.tables), args.kinds.split(","))
-        pass_id = (pb.latest_pass(spark, args.out) or 0) + 1
-        refresh_pass(spark, inputs, args.out, pass_id, strict=args.strict).show(truncate=False)
+        refresh_pass(spark, inputs, args.out, strict=args.strict).show(truncate=False)
     elif args.command == "stream":
         items = load_table(spark, args.tables, "cve_feed_items")
         q = start_ingest_stream(spark, args.landing, args.out, load_table(spark, args.tables, "stored_cves"),

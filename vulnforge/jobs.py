@@ -448,8 +448,7 @@ def refresh_pass(spark: SparkSession, tables_dir: str, output_root: str | None =
     the session's shared checkpoint folder).
     """
     root = output_root or scratch_folder(spark, "passes")
-    next_id = (pb.latest_pass(spark, root) or 0) + 1
-    return rf.refresh_pass(spark, pass_inputs(spark, tables_dir), root, next_id, strict)
+    return rf.refresh_pass(spark, pass_inputs(spark, tables_dir), root, strict)
 
 
 def publish_pass(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:

@@ -51,7 +51,7 @@ def live_dictionary_items(items: DataFrame) -> DataFrame:
         F.col("cpe23_item")["name"].alias("name23"),
         F.col("cpe23_item")["deprecation"].alias("deprecation"),
     ).dropDuplicates(list(ITEM_ID))
-    return d.select("*", F.coalesce(F.size("deprecation"), F.lit(0)).cast("int").alias("deprecations"))
+    return d.select("*", F.when(F.col("deprecation").isNull(), 0).otherwise(F.size("deprecation")).alias("deprecations"))
 
 
 def _resolution(live: DataFrame) -> DataFrame:
@@ -85,15 +85,19 @@ def resolve_deprecations(items: DataFrame) -> DataFrame:
     return keep_where(r, F.col("reason").isNull(), [*ITEM_ID, "name23", "resolved_name", "redirected"])
 
 
-def resolved_products(items: DataFrame) -> DataFrame:
-    """Application names items stand for, parsed: snapshot_id, item_pos, KEY, version, update."""
+def resolved_names(items: DataFrame) -> DataFrame:
+    """Names items stand for, parsed: snapshot_id, item_pos, part, KEY, version, update."""
     r = _resolution(live_dictionary_items(items))
     f = F.col("f")
     parsed = r.select(*ITEM_ID, "reason", F.get(f, 2).alias("part"),
                       *[F.get(f, i).alias(k) for k, i in zip(KEY, (3, 4, 7, 8, 9, 10, 11, 12))],
                       F.get(f, 5).alias("version"), F.get(f, 6).alias("update"))
-    keep = F.col("reason").isNull() & (F.col("part") == F.lit("a"))
-    return keep_where(parsed, keep, [*ITEM_ID, *KEY, "version", "update"])
+    return keep_where(parsed, F.col("reason").isNull(), [*ITEM_ID, "part", *KEY, "version", "update"])
+
+
+def resolved_products(items: DataFrame) -> DataFrame:
+    """The application names among them."""
+    return resolved_names(items).filter(F.col("part") == F.lit("a")).drop("part")
 
 
 def keys_by_snapshot(items: DataFrame) -> DataFrame:
@@ -153,7 +157,7 @@ def deprecation_edges(items: DataFrame) -> DataFrame:
     return newest.filter(usable).select(F.col("cpe23_item")["name"].alias("src"), target["name"].alias("dst")).distinct()
 
 
-def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_chains(edges: DataFrame) -> DataFrame:
     """Follow redirects through any number of hops by pointer jumping.
 
     A name with two or more distinct targets is *ambiguous* and ends every
@@ -173,9 +177,8 @@ def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
     node_count = max(state.count(), 1)
     ptr = materialize(single.select(F.col("name").alias("at"), F.col("next").alias("jump"), F.lit(1).alias("len")))
     amb = materialize(ambiguous.select(F.col("name").alias("at"), F.lit(True).alias("amb")))
-    rounds = 0
     covered = 1
-    while rounds < max_rounds:
+    while True:
         pending = state.join(ptr, "at").join(amb, "at", "left_anti").limit(1).count()
         # A walk longer than the number of names with edges has revisited one: a cycle.
         if pending == 0 or covered > node_count:
@@ -197,7 +200,6 @@ def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
             (F.col("p.len") + F.when(step, F.col("q.len")).otherwise(F.lit(0))).alias("len"),
         ))
         covered *= 2
-        rounds += 1
     final = state.join(ptr.select("at", F.lit(True).alias("has_out")), "at", "left").join(amb, "at", "left")
     status = (
         F.when(F.col("amb").isNotNull(), F.lit("ambiguous"))
@@ -215,7 +217,7 @@ def resolve_chains(edges: DataFrame, max_rounds: int = 64) -> DataFrame:
 
 def dictionary_versions(items: DataFrame) -> DataFrame:
     """Concrete product versions of the newest file: KEY, version (update appended)."""
-    p = resolved_products(newest_snapshot(items)).filter(~F.col("version").isin("*", "-"))
+    p = resolved_names(newest_snapshot(items)).filter(~F.col("version").isin("*", "-"))
     return p.select(*KEY, pinned_version(F.col("version"), F.col("update")).alias("version")).distinct()
 
 

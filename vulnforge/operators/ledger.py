@@ -58,6 +58,21 @@ def fold_attempts(log: DataFrame) -> DataFrame:
     )
 
 
+def merge_folds(a: DataFrame | None, b: DataFrame) -> DataFrame:
+    """Merge two per-URL folds of disjoint attempts."""
+    if a is None:
+        return b
+    u = a.unionByName(b)
+    return u.groupBy("url").agg(
+        F.max("etag_seq").alias("etag_seq"),
+        F.max_by("etag", "etag_seq").alias("etag"),
+        F.max("last_update").alias("last_update"),
+        F.sum("updates").alias("updates"),
+        F.max("type_seq").alias("type_seq"),
+        F.max_by("type", "type_seq").alias("type"),
+    )
+
+
 def apply_fold(state: DataFrame, fold: DataFrame) -> DataFrame:
     """The ledger after applying a fold of attempts to the stored ledger."""
     s = state.select("url", F.col("etag").alias("s_etag"), F.col("last_update").alias("s_last"),
@@ -83,9 +98,8 @@ def _epoch_seconds(ts: Column) -> Column:
 
 def feed_freshness(ledger: DataFrame, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Per URL: period_seconds, age_seconds, due and seconds_left at ``as_of``."""
-    as_of_s = F.lit(as_of.timestamp())
     period = F.when(F.col("url").endswith(MODIFIED_FEED_SUFFIX), F.lit(FAST_PERIOD)).otherwise(F.lit(SLOW_PERIOD))
-    r = ledger.select("url", period.alias("p"), (as_of_s - _epoch_seconds(F.col("last_update"))).alias("age_seconds"))
+    r = ledger.select("url", period.alias("p"), ((F.unix_micros(F.lit(as_of)) - F.unix_micros("last_update")) / F.lit(1_000_000.0)).alias("age_seconds"))
     due = F.col("age_seconds").isNull() | (F.col("age_seconds") >= F.col("p"))
     return r.select(
         "url",

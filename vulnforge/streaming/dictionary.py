@@ -1,10 +1,9 @@
 """``cpe_dictionary`` kept current as dictionary files land.
 
-Each landed dictionary file is whole, so a micro-batch holds complete
-files.  The newest file of a batch, when newer than the one already
-published, replaces the dictionary and its quarantine; older or equal files
-change nothing.  The range table is never touched: dictionary changes do
-not trigger its rebuild.
+Rows of the newest file seen so far make up the dictionary: a newer file
+replaces it and its quarantine, further parts of the same file add to them,
+older files change nothing.  The range table is never touched: dictionary
+changes do not trigger its rebuild.
 """
 
 from __future__ import annotations
@@ -18,6 +17,8 @@ from pyspark.sql.streaming import StreamingQuery
 from vulnforge.operators import dictionary as dc
 from vulnforge.plans import publish as pb
 
+NAME = "dictionary"
+
 
 def start_dictionary_stream(spark: SparkSession, landing_dir: str, root: str, item_schema,
                             once: bool = True, files_per_batch: int | None = None) -> StreamingQuery:
@@ -27,20 +28,21 @@ def start_dictionary_stream(spark: SparkSession, landing_dir: str, root: str, it
     items = reader.parquet(landing_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in pb.committed_passes(spark, root):
+        if pb.batch_committed(spark, root, NAME, batch_id):
             return
+        base = pb.latest_pass(spark, root)
         newest = batch.agg(F.max("snapshot_id")).first()[0]
         published = pb.read_table(spark, root, "dictionary_source")
         current = published.first()[0] if published is not None else None
-        if newest is None or (current is not None and newest <= current):
+        if newest is None or (current is not None and newest < current):
             return
         rows = batch.filter(F.col("snapshot_id") == F.lit(newest))
-        pb.publish(spark, root, batch_id, {
-            "cpe_dictionary": dc.build_dictionary(rows),
-            "dictionary_quarantine": dc.dictionary_rejects(rows),
-            "dictionary_source": spark.createDataFrame([(newest,)], "snapshot_id bigint"),
-        })
+        tables = {"cpe_dictionary": dc.build_dictionary(rows), "dictionary_quarantine": dc.dictionary_rejects(rows)}
+        if newest == current:
+            tables = {name: pb.read_table(spark, root, name).unionByName(part).distinct() for name, part in tables.items()}
+        tables["dictionary_source"] = spark.createDataFrame([(newest,)], "snapshot_id bigint")
+        pb.publish(spark, root, tables, None, base, NAME, batch_id)
 
-    writer = items.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_stream"))
+    writer = items.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_stream", NAME))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 hour")
     return writer.start()

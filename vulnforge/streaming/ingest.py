@@ -6,8 +6,8 @@ applied like a pass: its items are upserted into the latest published
 ``cves`` table, the products of accepted revisions are appended to the
 change log, the running change counts and the hourly monitor are updated,
 and the reduced range table is refreshed only when the batch accepted a
-revision, recomputing just the product keys the batch touched.  All of it is published as one pass numbered by the batch id, so
-a batch retried after a failure is recognised and skipped, and the stream's
+revision, recomputing just the product keys the batch touched.  All of it is
+published as one pass that records the stream and its batch, so a batch retried after a failure is recognised and skipped, and the stream's
 checkpoint makes a restart resume with the next unread file.
 
 Lateness is unbounded (a stale revision is ignored however late it comes),
@@ -28,6 +28,8 @@ from vulnforge.operators import revisions as rv
 from vulnforge.plans import publish as pb
 from vulnforge.plans.refresh import current_cves
 
+NAME = "cve_feeds"
+
 
 def _add_counts(previous: DataFrame | None, delta: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
     if previous is None:
@@ -48,9 +50,10 @@ def _refreshed_ranges(spark: SparkSession, root: str, revisions: DataFrame) -> D
 
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, stored: DataFrame,
                 snapshots: DataFrame | None) -> bool:
-    """Apply one micro-batch of feed items and publish it as pass ``batch_id``."""
-    if batch_id in pb.committed_passes(spark, root):
+    """Apply one micro-batch of feed items and publish it as a pass; False if it was published before."""
+    if pb.batch_committed(spark, root, NAME, batch_id):
         return False
+    base = pb.latest_pass(spark, root)
     cves = current_cves(spark, root, stored)
     revisions = rv.revision_table(batch, cves).persist()
     try:
@@ -70,7 +73,8 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                                                     ["window_start"], ["items", "accepted", "rejected"])
         if any_accepted:
             replace["vulnerable_cpes"] = _refreshed_ranges(spark, root, revisions)
-        return pb.publish(spark, root, batch_id, replace, {"cpe_updates": log})
+        pb.publish(spark, root, replace, {"cpe_updates": log}, base, NAME, batch_id)
+        return True
     finally:
         revisions.unpersist()
 
@@ -92,6 +96,6 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, root: str, stored
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, batch, batch_id, root, stored, snapshots)
 
-    writer = items.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_stream"))
+    writer = items.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_stream", NAME))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
     return writer.start()

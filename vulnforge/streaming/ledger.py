@@ -1,8 +1,8 @@
 """The feed ledger maintained from the fetch log as a stream.
 
-Log rows may arrive in any order, late and repeated.  Repeated rows are
-dropped by Spark's streaming deduplication on ``seq`` (its state lives in
-the stream checkpoint, so a restart never counts a row twice).  Each batch
+Log rows may arrive in any order, late and repeated.  Each pass records the
+attempts it applied, so neither a repeated row nor a pass over the same log
+counts an attempt twice, and the stream itself keeps no state.  Each batch
 is folded per URL into a running fold whose parts merge in any order: the
 ETag of the greatest qualifying ``seq``, the latest fetch time, the summed
 update counts and the type of the greatest ``seq``.  After each batch the
@@ -14,27 +14,13 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from vulnforge.operators import ledger as lg
 from vulnforge.plans import publish as pb
+from vulnforge.plans.refresh import ledger_tables
 from vulnforge.schemas import FETCH_LOG_SCHEMA
 
-
-def merge_folds(a: DataFrame | None, b: DataFrame) -> DataFrame:
-    """Merge two per-URL folds of disjoint attempts."""
-    if a is None:
-        return b
-    u = a.unionByName(b)
-    return u.groupBy("url").agg(
-        F.max("etag_seq").alias("etag_seq"),
-        F.max_by("etag", "etag_seq").alias("etag"),
-        F.max("last_update").alias("last_update"),
-        F.sum("updates").alias("updates"),
-        F.max("type_seq").alias("type_seq"),
-        F.max_by("type", "type_seq").alias("type"),
-    )
+NAME = "fetch_log"
 
 
 def start_ledger_stream(spark: SparkSession, log_dir: str, root: str, state: DataFrame,
@@ -43,17 +29,14 @@ def start_ledger_stream(spark: SparkSession, log_dir: str, root: str, state: Dat
     reader = spark.readStream.schema(FETCH_LOG_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    attempts = reader.parquet(log_dir).dropDuplicates(["seq"])
+    attempts = reader.parquet(log_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in pb.committed_passes(spark, root):
+        if pb.batch_committed(spark, root, NAME, batch_id):
             return
-        fold = merge_folds(pb.read_table(spark, root, "ledger_fold"), lg.fold_attempts(batch))
-        pb.publish(spark, root, batch_id, {
-            "ledger_fold": fold,
-            "vulnerability_sources": lg.apply_fold(state, fold),
-        })
+        base = pb.latest_pass(spark, root)
+        pb.publish(spark, root, *ledger_tables(spark, root, batch, state), base, NAME, batch_id)
 
-    writer = attempts.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_stream"))
+    writer = attempts.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_stream", NAME))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
