@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,8 @@ BLOCK_TOKENS = 1 << 16
 END_ID = 2
 VOCABULARY_FILE = "byte_bpe_50k.json"
 # Encoded words a worker keeps; it starts over when they are full.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 1_500_000
+ENCODED_TOGETHER = 1000
 BLOCKS = ("shard int, first_token bigint, n_tokens int, width int, packed binary, doc_ids array<bigint>, "
           "doc_lengths array<int>")
 _WORD_START = re.compile(r" (?=\S)")
@@ -63,18 +66,33 @@ class WordCache(dict):
     def __init__(self, tokenizer) -> None:
         self.tokenizer = tokenizer
 
-    def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def __missing__(self, part: str) -> bytes:
-        found = self[part] = self.ids(" " + part)
-        return found
-
-    def encode(self, text: str) -> np.ndarray:
-        first, *parts = _WORD_START.split(text)
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """Ids of every text; words not met before are encoded together."""
         if len(self) > KEPT_WORDS:
             self.clear()
-        return np.frombuffer(self.ids(first) + b"".join(map(self.__getitem__, parts)), dtype="<u4")
+        split = [_WORD_START.split(t) for t in texts]
+        new = {part for parts in split for part in parts[1:]} - self.keys()
+        # A comma or full stop after letters is a piece of its own.
+        marked = {part for part in new if part[-1] in ",." and part[:-1].isalpha()}
+        plain = list((new - marked) | ({part[:-1] for part in marked} - self.keys()))
+        self.update(zip(plain, self._ids([" " + part for part in plain]), strict=True))
+        marks = dict(zip(",.", self._ids([",", "."]), strict=True))
+        self.update((part, self[part[:-1]] + marks[part[-1]]) for part in marked)
+        firsts = self._ids([parts[0] for parts in split])
+        return [np.frombuffer(first + b"".join(map(self.__getitem__, parts[1:])), dtype="<u4")
+                for first, parts in zip(firsts, split, strict=True)]
+
+
+@cache
+def word_cache(tokenizer_file: str) -> WordCache:
+    """One cache per worker process, kept from task to task."""
+    from tokenizers import Tokenizer
+
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    return WordCache(Tokenizer.from_file(tokenizer_file))
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
@@ -82,28 +100,28 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     fields = arrow_fields(BLOCKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        width = max(tokenizer.get_vocab_size() - 1, end_id).bit_length()
-        words, shard = WordCache(tokenizer), TaskContext.get().partitionId()
+        words, shard = word_cache(tokenizer_file), TaskContext.get().partitionId()
+        width = max(words.tokenizer.get_vocab_size() - 1, end_id).bit_length()
         first, ids, doc_ids, held = 0, [], [], 0
         end = np.array([end_id], dtype="<u4")
 
+        def encoded(part: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
+            return zip(part.column(0).to_pylist(), words.encode([t or "" for t in part.column(1).to_pylist()]), strict=True)
+
         def block() -> pa.RecordBatch:
             row = (shard, first, held, width, pack(np.concatenate(ids), width), doc_ids, [len(x) for x in ids])
             return pa.RecordBatch.from_arrays([pa.array([v], type=f.type) for v, f in zip(row, fields, strict=True)],
                                               names=[f.name for f in fields])
 
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                found = np.concatenate([words.encode(text or ""), end])
-                ids.append(found)
-                doc_ids.append(doc_id)
-                held += len(found)
-                if held >= BLOCK_TOKENS:
-                    yield block()
-                    first, ids, doc_ids, held = first + held, [], [], 0
+        for doc_id, text_ids in (row for batch in batches for k in range(0, len(batch), ENCODED_TOGETHER)
+                                 for row in encoded(batch.slice(k, ENCODED_TOGETHER))):
+            found = np.concatenate([text_ids, end])
+            ids.append(found)
+            doc_ids.append(doc_id)
+            held += len(found)
+            if held >= BLOCK_TOKENS:
+                yield block()
+                first, ids, doc_ids, held = first + held, [], [], 0
         if ids:
             yield block()
 
