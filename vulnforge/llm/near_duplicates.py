@@ -100,7 +100,7 @@ def enough_in_common(pairs: DataFrame, prefixes: DataFrame) -> DataFrame:
     Of the common shingles, those outside both prefixes lie in the rest of the set whose prefix ends first.
     """
     def side(name: str) -> DataFrame:
-        return prefixes.select(F.col("key").alias(name), F.col("n").alias(f"{name}_n"), F.col("listed").alias(f"{name}_listed"))
+        return prefixes.select(F.col("key").alias(name), F.col("n").alias(f"{name}_n"), F.col("listed.shingle").alias(f"{name}_listed"))
 
     rest = F.ceil(0.75 * F.greatest("u_n", "v_n")) - 1
     most = F.size(F.array_intersect("u_listed", "v_listed")) + rest
@@ -154,28 +154,29 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
     sketches = materialize(map_texts(docs, "doc_id", "text", sketch, "n int, key bigint"))
     prefixes = map_texts(docs, "doc_id", "text", first, "n int, key bigint, first array<bigint>")
-    listed = prefixes.filter("n > 0").select("key", "n", F.posexplode("first").alias("place", "shingle"))
+    # Spread by shingle first, so that only these four columns travel and not what the window derives from them.
+    listed = prefixes.filter("n > 0").select("key", "n", F.posexplode("first").alias("place", "shingle")).repartition("shingle")
     # The member with the fewest rarer shingles before this one is the most central of its list.
     here = Window.partitionBy("shingle")
-    central = F.min(F.struct((F.col("place") / F.col("n")).alias("off"), "key", "n", "place")).over(here)
-    lists = materialize(listed.withColumn("least", F.min("key").over(here)).withColumn("most", F.max("key").over(here))
-                        .withColumn("central", central).filter("least < most").drop("least", "most").distinct())
-
-    prefixes = materialize(lists.groupBy("key", "n").agg(F.collect_set("shingle").alias("listed")))
-    ids = materialize(lists.select(F.col("key").alias("node")).distinct())
+    own = F.struct((F.col("place") / F.col("n")).alias("off"), "key", "n", "place")
+    lists = listed.withColumn("own", own).select(
+        "*", F.min("key").over(here).alias("least"), F.max("key").over(here).alias("most"), F.min("own").over(here).alias("central"))
+    near_hub = (F.col("key") != F.col("central.key")) & possible("own", "central")
+    listings = lists.filter("least < most").select("key", "n", "place", "shingle", F.when(near_hub, F.col("central")).alias("hub")).distinct()
+    prefixes = materialize(listings.groupBy("key", "n").agg(
+        F.collect_list(F.struct("place", "shingle")).alias("listed"), F.min("hub")["key"].alias("hub")))
+    ids = prefixes.select(F.col("key").alias("node"))
     members, fits = checked_side(sketches.join(ids, F.col("key") == F.col("node"), "left_semi").groupBy("key").agg(
         F.min("doc_id").alias("member")))
     texts = docs.select("doc_id", "text").join(F.broadcast(members) if fits else members, F.col("doc_id") == F.col("member")).select("key", "text")
 
-    near_hub = lists.alias("a").withColumn("b", F.col("central")).filter(F.col("key") != F.col("central.key")).filter(possible("a", "b"))
-    hubs = near_hub.groupBy("key").agg(F.min("central").alias("central"))
-    to_hub = hubs.select(F.col("key").alias("u"), F.col("central.key").alias("v"))
+    to_hub = prefixes.filter("hub IS NOT NULL").select(F.col("key").alias("u"), F.col("hub").alias("v"))
     spokes = similar(enough_in_common(to_hub, prefixes), texts, full)
     grouped = labels(ids, spokes)
 
-    placed = lists.select("key", "n", "place", "shingle").join(grouped, "key")
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).filter("a < b").select("shingle")
-    open_lists = materialize(placed.join(mixed, "shingle"))
+    placed = prefixes.join(grouped, "key").select("key", "n", "component", F.inline("listed"))
+    open_lists = materialize(placed.select("*", F.min("component").over(here).alias("low"), F.max("component").over(here).alias("high"))
+                             .filter("low < high").drop("low", "high"))
     a, b = open_lists.alias("a"), open_lists.alias("b")
     apart = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.key") < F.col("b.key")) & (F.col("a.component") != F.col("b.component"))
     across = a.join(b, apart & possible("a", "b")).select(F.col("a.key").alias("u"), F.col("b.key").alias("v")).distinct()
