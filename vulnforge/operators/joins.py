@@ -18,6 +18,7 @@ DEFAULT_BROADCAST_ROWS = 2_000_000
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 BROADCAST_ROWS_CONF = "vulnforge.broadcast.maxRows"
 BROADCAST_BYTES_CONF = "vulnforge.broadcast.maxBytes"
+SHUFFLE_CLEANUP_CONF = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def _setting(df: DataFrame, name: str, default: int) -> int:
@@ -44,9 +45,18 @@ def materialize(df: DataFrame) -> DataFrame:
 
     The checkpoint directory is the shared folder the cluster names in
     ``spark.checkpoint.dir``; executors lost later do not lose the result.
+    Its shuffle files are deleted at once, so a job of many steps needs disk
+    for its largest step and not for all of them together.
     """
-    ensure_checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    before = spark.conf.get(SHUFFLE_CLEANUP_CONF, "false")
+    spark.conf.set(SHUFFLE_CLEANUP_CONF, "true")
+    try:
+        # Spark reads the setting when a DataFrame is made, so the one given keeps its own shuffle files.
+        return df.select("*").checkpoint(eager=True)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_CONF, before)
 
 
 def checked_side(small: DataFrame) -> tuple[DataFrame, bool]:
