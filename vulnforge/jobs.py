@@ -30,6 +30,11 @@ from vulnforge.sources.tables import load_table
 
 
 def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed feed items without the child nodes, which only few jobs read."""
+    return load_table(spark, tables_dir, "cve_feed_items", without=("children",))
+
+
+def _whole_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     return load_table(spark, tables_dir, "cve_feed_items")
 
 
@@ -37,13 +42,19 @@ def _stored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.cves_from_stored(load_table(spark, tables_dir, "stored_cves"))
 
 
-def _revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rv.revision_table(_items(spark, tables_dir), _stored(spark, tables_dir))
+def _revisions(spark: SparkSession, tables_dir: str, *content: str) -> DataFrame:
+    """Every revision with its outcome and only the named content."""
+    return rv.revision_table(_items(spark, tables_dir), _stored(spark, tables_dir), content)
+
+
+def _current(spark: SparkSession, tables_dir: str, *content: str) -> DataFrame:
+    """The merged ``cves`` table with only the named content."""
+    return _revisions(spark, tables_dir, *content).filter("is_current").select("cve_id", *content)
 
 
 def merged_cves(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ``cves`` table after applying the landed feed items to the stored one."""
-    return rv.merged_cves(_revisions(spark, tables_dir))
+    return rv.merged_cves(_revisions(spark, tables_dir, *rv.CONTENT))
 
 
 # ---- stored ranges -------------------------------------------------------
@@ -125,13 +136,13 @@ def accepted_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cve_winning_revision(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which revision each CVE keeps after the merge."""
-    items = _items(spark, tables_dir)
-    return rv.winning_revisions(items, materialize(rv.revision_table(items, _stored(spark, tables_dir))))
+    judged = materialize(fi.judged_items(_items(spark, tables_dir)))
+    return rv.winning_revisions(judged, materialize(rv.judged_revisions(judged, _stored(spark, tables_dir))))
 
 
 def cpe_change_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vendor/product pairs of every accepted revision."""
-    return rv.product_changes(_revisions(spark, tables_dir))
+    return rv.product_changes(_revisions(spark, tables_dir, "matches"))
 
 
 def vulnerable_cpes_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,12 +152,12 @@ def vulnerable_cpes_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``revision_table``; the bounds and the ranges each re-run only the
     cheap decision over them.
     """
-    return rg.vulnerable_ranges(rg.expand_matches(merged_cves(spark, tables_dir)))
+    return rg.vulnerable_ranges(rg.expand_matches(_current(spark, tables_dir, "matches")))
 
 
 def cpe_name_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct CPE name of feeds and dictionary split into its attributes."""
-    feed = fi.feed_names(_items(spark, tables_dir))
+    feed = fi.feed_names(_whole_items(spark, tables_dir))
     d = load_table(spark, tables_dir, "cpe_dict_items")
     own = d.select(F.col("cpe23_item")["name"].alias("uri"))
     deps = d.select(F.explode(F.flatten(F.transform(
@@ -161,11 +172,8 @@ def version_order_rank(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version text of stored and relevant ranges with its dense rank in version order."""
     stored = rg.expand_matches(_stored(spark, tables_dir))
     feed = fi.relevant_matches(_items(spark, tables_dir))
-    texts = None
-    for src in (stored, feed):
-        for c in ("start_version", "end_version"):
-            t = src.select(F.col(c).alias("version"))
-            texts = t if texts is None else texts.unionByName(t)
+    bounds = F.explode(F.array("start_version", "end_version")).alias("version")
+    texts = stored.select(bounds).unionByName(feed.select(bounds))
     versions = texts.filter(F.col("version").isNotNull()).distinct()
     # Ranking samples, numbers and joins these rows: compute them once.
     keyed = materialize(versions.select("version", version_key(F.col("version")).alias("k")))
@@ -182,17 +190,17 @@ def cve_feed_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def product_cve_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct CVEs and match entries per vendor/product of the merged table."""
-    return rp.product_cve_counts(merged_cves(spark, tables_dir))
+    return rp.product_cve_counts(_current(spark, tables_dir, "matches"))
 
 
 def vendor_top_k(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty vendors with the most distinct current CVEs."""
-    return rp.vendor_top_k(merged_cves(spark, tables_dir), 20)
+    return rp.vendor_top_k(_current(spark, tables_dir, "matches"), 20)
 
 
 def approx_cves_per_product(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Approximate distinct CVEs per vendor/product."""
-    return rp.approx_cves_per_product(merged_cves(spark, tables_dir))
+    """Distinct CVEs per vendor/product, exact since that costs less than a sketch."""
+    return rp.cves_per_product(_current(spark, tables_dir, "matches"))
 
 
 def heavy_changed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -202,25 +210,22 @@ def heavy_changed_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cves_published_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Current CVEs per UTC month of publication."""
-    return rp.cves_published_by_month(merged_cves(spark, tables_dir))
+    return rp.cves_published_by_month(_current(spark, tables_dir, "published", "matches"))
 
 
 def product_first_affected(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each product first appeared in an accepted revision, and in which CVE."""
-    revs = _revisions(spark, tables_dir)
-    log = rv.product_changes(revs).join(
-        revs.filter("accepted").select("snapshot_id", "item_pos", "last_modified"), ["snapshot_id", "item_pos"])
-    return rp.product_first_affected(log)
+    return rp.product_first_affected(rv.product_changes(_revisions(spark, tables_dir, "matches"), "last_modified"))
 
 
 def revision_product_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs each accepted revision added to or removed from its CVE."""
-    return rv.revision_product_diff(_revisions(spark, tables_dir))
+    return rv.revision_product_diff(_revisions(spark, tables_dir, "cpe_pairs"))
 
 
 def product_changes_legacy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change log in its legacy form, pairs re-split on a plain colon, counted per pair."""
-    return rp.product_changes_legacy(rv.legacy_change_log(_revisions(spark, tables_dir)))
+    return rp.product_changes_legacy(rv.legacy_change_log(_revisions(spark, tables_dir, "cpe_pairs")))
 
 
 def cves_legacy_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,20 +236,18 @@ def cves_legacy_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def cve_revision_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct revision seen in the feeds with arrivals, acceptance and content variants."""
-    items = _items(spark, tables_dir)
-    return rp.revision_history(items, rv.revision_table(items, _stored(spark, tables_dir)))
+    judged = materialize(rp.items_with_variant(_items(spark, tables_dir)))
+    return rp.revision_history(judged, rv.judged_revisions(judged, _stored(spark, tables_dir)))
 
 
 def unsupported_config_entries(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vulnerable entries the OR-only rule misses, per product."""
-    items = _items(spark, tables_dir)
-    return rp.unsupported_config_entries(items, fi.relevant_matches(items))
+    return rp.unsupported_config_entries(_whole_items(spark, tables_dir))
 
 
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    items = _items(spark, tables_dir)
-    accepted = rv.accepted_revisions(rv.revision_table(items, _stored(spark, tables_dir)))
-    return rp.item_outcomes(items, accepted)
+    judged = materialize(fi.judged_items(_items(spark, tables_dir)))
+    return rp.item_outcomes(judged, rv.accepted_revisions(rv.judged_revisions(judged, _stored(spark, tables_dir))))
 
 
 def snapshot_ingest_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -264,7 +267,7 @@ def revision_landing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def co_affected_product_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of products linked through shared CVEs."""
-    nodes, edges = gr.star_edges(merged_cves(spark, tables_dir))
+    nodes, edges = gr.star_edges(_current(spark, tables_dir, "cpe_pairs"))
     cc = gr.connected_components(nodes, edges)
     return cc.select(F.col("node").alias("cpe_pair"), "component", "component_size")
 
@@ -280,7 +283,7 @@ def vulnerable_cpes_diff(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def vulnerable_cpes_incremental(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The reduced ranges updated by recomputing only the product keys accepted revisions touched."""
-    revs = materialize(_revisions(spark, tables_dir))
+    revs = materialize(_revisions(spark, tables_dir, *rv.CONTENT))
     before = vulnerable_cpes_from_stored(spark, tables_dir)
     return rg.incremental_refresh(before, revs)
 

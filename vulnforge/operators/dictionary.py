@@ -231,8 +231,11 @@ def version_cves(versions: DataFrame, ranges: DataFrame) -> DataFrame:
     a version and a range that does not contain it is ever formed.
     ``ranges``: cve_id, entry_pos, KEY, RANGE.  Columns: KEY, version, cve_ids, n_cves.
     """
-    v = versions.select(*KEY, "version", version_key(F.col("version")).alias("k"))
-    r = ranges.select("cve_id", *KEY, *("start_version", "end_version", "start_version_excluded", "end_version_excluded"),
+    v = materialize(versions.select(*KEY, "version", version_key(F.col("version")).alias("k")))
+    totals, fits = checked_side(v.groupBy(*KEY).agg(F.count(F.lit(1)).alias("key_total")))
+    # Ranges of products that the dictionary lacks are left out before anything is sorted.
+    r = ranges.join(F.broadcast(totals) if fits else totals, list(KEY)).select(
+        "key_total", "cve_id", *KEY, *("start_version", "end_version", "start_version_excluded", "end_version_excluded"),
                       F.struct("cve_id", "entry_pos").alias("rid"))
     # Events: t=0 counts versions strictly below k, t=2 versions at or below k; t=1 is a version.
     ver_ev = v.select(*KEY, "k", F.lit(1).alias("t"), "version",
@@ -255,14 +258,14 @@ def version_cves(versions: DataFrame, ranges: DataFrame) -> DataFrame:
         F.max(F.when(F.col("side") == "lo", F.col("below") + 1)).alias("lo"),
         F.max(F.when(F.col("side") == "hi", F.col("below"))).alias("hi"),
     )
-    # A range whose KEY has no dictionary version has no events of its KEY with t=1 and never matches.
-    spans = r.join(bounds, "rid", "left").join(
-        v.groupBy(*KEY).agg(F.count(F.lit(1)).alias("key_total")), list(KEY), "inner"
-    ).select(
+    spans = r.join(bounds, "rid", "left").select(
         "cve_id", *KEY,
         F.coalesce("lo", F.lit(1)).alias("lo"),
         F.coalesce("hi", F.col("key_total")).alias("hi"),
     ).filter(F.col("lo") <= F.col("hi"))
+    # What an earlier range of the CVE and KEY covers is not expanded again.
+    earlier = Window.partitionBy(*KEY, "cve_id").orderBy("lo", "hi").rowsBetween(Window.unboundedPreceding, -1)
+    spans = spans.withColumn("lo", F.greatest("lo", F.max("hi").over(earlier) + 1)).filter(F.col("lo") <= F.col("hi"))
     hits = spans.select("cve_id", *KEY, F.explode(F.sequence("lo", "hi")).alias("rank"))
     matched = hits.join(ranked_versions, [*KEY, "rank"])
     out = matched.groupBy(*KEY, "version").agg(F.array_sort(F.collect_set("cve_id")).alias("cve_ids"))

@@ -18,13 +18,15 @@ validation and match normalisation are one narrow stage with no shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vulnforge.functions.cpe import cpe_struct_from_fields, fields_valid, split_cpe
 from vulnforge.functions.matches import BOUNDS, OS_ALLOWLIST, key_range_struct, range_from
 from vulnforge.functions.times import parse_feed_time
-from vulnforge.schemas import CPE_FIELDS, KEY
+from vulnforge.schemas import CPE_FIELDS, KEY, RANGE
 from vulnforge.sources.tables import spread
 
 ITEM_ID = ("snapshot_id", "item_pos")
@@ -39,25 +41,10 @@ REJECT_REASONS = (
 )
 
 
-def distinct_items(items: DataFrame, *columns: Column | str) -> DataFrame:
-    """One row per (snapshot_id, item_pos), keeping only the given columns.
-
-    Rows with equal positions are exact copies, so any copy will do; the
-    projection runs before the shuffle so only needed fields travel.
-    """
-    cols = [F.col(c) for c in ITEM_ID] + [F.col(c) if isinstance(c, str) else c for c in columns]
-    return items.select(*cols).dropDuplicates(list(ITEM_ID))
-
-
 def _nodes(items_col: str = "configurations") -> Column:
     return F.coalesce(F.col(items_col)["nodes"], F.array())
 
 
-def _checked_entries(nodes: Column) -> Column:
-    or_nodes = F.filter(nodes, lambda n: (n["operator"] == F.lit("OR")) & n["cpe_match"].isNotNull())
-    return F.flatten(F.transform(or_nodes, lambda n: n["cpe_match"]))
-
-
 def item_fields(items: DataFrame, distinct: bool = False) -> DataFrame:
     """Project the fields the jobs read from landed items.
 
@@ -88,19 +75,21 @@ def cve_headers(items: DataFrame) -> DataFrame:
     )
 
 
+def _checked_entries(nodes: Column, make: Callable[[Column, Column, Column], Column]) -> Column:
+    """``make(node_pos, match_pos, entry)`` for every entry of a top-level OR node."""
+    indexed = F.transform(nodes, lambda n, i: F.struct(i.alias("node_pos"), n.alias("node")))
+    or_nodes = F.filter(indexed, lambda x: (x["node"]["operator"] == F.lit("OR")) & x["node"]["cpe_match"].isNotNull())
+    return F.flatten(F.transform(or_nodes, lambda x: F.transform(x["node"]["cpe_match"], lambda e, j: make(x["node_pos"], j, e))))
+
+
 def _split_entries(nodes: Column) -> Column:
     """Checked entries with their positions and split names.
 
     ``array<struct<node_pos, match_pos, e, f>>``: each name is split once
     here; everything downstream reads the split fields.
     """
-    indexed = F.transform(nodes, lambda n, i: F.struct(i.alias("node_pos"), n.alias("node")))
-    or_nodes = F.filter(indexed, lambda x: (x["node"]["operator"] == F.lit("OR")) & x["node"]["cpe_match"].isNotNull())
-    return F.flatten(F.transform(or_nodes, lambda x: F.transform(
-        x["node"]["cpe_match"],
-        lambda e, j: F.struct(x["node_pos"].alias("node_pos"), j.alias("match_pos"), e.alias("e"),
-                              split_cpe(e["cpe23Uri"]).alias("f")),
-    )))
+    return _checked_entries(nodes, lambda i, j, e: F.struct(
+        i.alias("node_pos"), j.alias("match_pos"), e.alias("e"), split_cpe(e["cpe23Uri"]).alias("f")))
 
 
 def _lacks_field(x: Column) -> Column:
@@ -131,11 +120,11 @@ def _reject_reason(entries: Column, cve_id: Column, pub_text: Column, lm_text: C
     )
 
 
-def annotate_items(items: DataFrame, distinct: bool = False, keep_nodes: bool = False) -> DataFrame:
+def annotate_items(items: DataFrame, keep_nodes: bool = False) -> DataFrame:
     """Per item row: id, parsed times, split checked entries and reject reason.
 
-    Narrow unless ``distinct``: without deduplication, callers that
-    aggregate anyway absorb repeated rows without an extra shuffle.
+    Narrow: repeated rows are kept, and callers drop them once the result
+    of an item is built, so that only this result travels.
     Columns: snapshot_id, item_pos, cve_id, published, last_modified,
     entries (see ``_split_entries``), reason, and nodes with ``keep_nodes``.
 
@@ -144,7 +133,7 @@ def annotate_items(items: DataFrame, distinct: bool = False, keep_nodes: bool =
     for the filter and again for the output.  They decide validity inside
     an aggregate or an array expression instead.
     """
-    base = item_fields(items, distinct).select(
+    base = item_fields(items).select(
         "*",
         _split_entries(F.col("nodes")).alias("entries"),
         parse_feed_time(F.col("published_text")).alias("published"),
@@ -227,14 +216,13 @@ def item_revisions(items: DataFrame) -> DataFrame:
                       F.col("reason").isNull().alias("valid"))
 
 
-def valid_item_ids(items: DataFrame) -> DataFrame:
-    """Distinct valid items: snapshot_id, item_pos, cve_id, last_modified."""
-    ann = annotate_items(items).select(*ITEM_ID, "cve_id", "last_modified", F.col("reason").isNull().alias("valid"))
-    per_item = ann.groupBy(*ITEM_ID).agg(
-        F.first("cve_id").alias("cve_id"), F.first("last_modified").alias("last_modified"),
-        F.bool_and("valid").alias("valid"),
-    )
-    return per_item.filter("valid").drop("valid")
+def judged_items(items: DataFrame, *content: Column) -> DataFrame:
+    """Every distinct item with its verdict: snapshot_id, item_pos, cve_id, last_modified, reason (NULL when valid).
+
+    ``content`` adds columns computed from the split ``entries``.
+    """
+    judged = annotate_items(items).select(*ITEM_ID, "cve_id", "last_modified", "reason", *content)
+    return judged.dropDuplicates(list(ITEM_ID))
 
 
 def revision_product_pairs(items: DataFrame) -> DataFrame:
@@ -246,36 +234,28 @@ def revision_product_pairs(items: DataFrame) -> DataFrame:
     return per_item.filter("valid").drop("valid")
 
 
-def _or_entries(d: DataFrame, *extra: str) -> DataFrame:
-    nodes = d.select(*ITEM_ID, *extra, F.posexplode("nodes").alias("node_pos", "node"))
-    nodes = nodes.filter((F.col("node")["operator"] == F.lit("OR")) & F.col("node")["cpe_match"].isNotNull())
-    return nodes.select(*ITEM_ID, *extra, "node_pos", F.posexplode(F.col("node")["cpe_match"]).alias("match_pos", "e"))
+def _inline_once(rows: DataFrame, *columns: str) -> DataFrame:
+    """One output row per element of ``rows``, taking every item once."""
+    return rows.dropDuplicates(list(ITEM_ID)).select(*ITEM_ID, *columns, F.inline("rows"))
 
 
 def flatten_or_nodes(items: DataFrame) -> DataFrame:
     """One row per entry of a top-level OR node of each distinct item, fields unchanged."""
-    entries = _or_entries(item_fields(items, distinct=True))
-    return entries.select(
-        *ITEM_ID,
-        "node_pos",
-        "match_pos",
-        F.col("e")["vulnerable"].alias("vulnerable"),
-        F.col("e")["cpe23Uri"].alias("cpe23Uri"),
-        *[F.col("e")[b].alias(b) for b in BOUNDS],
-    )
+    rows = _checked_entries(F.col("nodes"), lambda i, j, e: F.struct(
+        i.alias("node_pos"), j.alias("match_pos"), *[e[c].alias(c) for c in ("vulnerable", "cpe23Uri", *BOUNDS)]))
+    return _inline_once(item_fields(items).select(*ITEM_ID, rows.alias("rows")))
 
 
-def _range_row(x: Column) -> Column:
+def _range_row(x: Column, columns: tuple[str, ...]) -> Column:
+    """The chosen columns of an entry's version range."""
     f = x["f"]
-    start, end, start_excluded, end_excluded, valid = range_from(x["e"], F.get(f, 5), F.get(f, 6))
-    return F.struct(
-        x["node_pos"].alias("node_pos"), x["match_pos"].alias("match_pos"),
-        x["e"]["vulnerable"].alias("vulnerable"),
-        F.get(f, 2).alias("part"),
-        *[F.get(f, i).alias(k) for k, i in zip(KEY, (3, 4, 7, 8, 9, 10, 11, 12))],
-        F.get(f, 5).alias("version"), F.get(f, 6).alias("update"),
-        start, end, start_excluded, end_excluded, valid,
-    )
+    made = {
+        "node_pos": x["node_pos"], "match_pos": x["match_pos"], "vulnerable": x["e"]["vulnerable"], "part": F.get(f, 2),
+        **{k: F.get(f, i) for k, i in zip(KEY, (3, 4, 7, 8, 9, 10, 11, 12), strict=True)},
+        "version": F.get(f, 5), "update": F.get(f, 6),
+        **dict(zip((*RANGE, "valid"), range_from(x["e"], F.get(f, 5), F.get(f, 6)), strict=True)),
+    }
+    return F.struct(*[made[c].alias(c) for c in columns])
 
 
 def normalize_ranges(items: DataFrame) -> DataFrame:
@@ -284,20 +264,23 @@ def normalize_ranges(items: DataFrame) -> DataFrame:
     Rejected items are left out entirely.  The rows of an item are built
     inside its row and then inlined, so each name is split exactly once.
     """
-    ann = annotate_items(items, distinct=True)
-    rows = F.when(F.col("reason").isNull(), F.transform("entries", _range_row))
-    return ann.select(*ITEM_ID, "cve_id", F.inline(rows))
+    columns = ("node_pos", "match_pos", "vulnerable", "part", *KEY, "version", "update", *RANGE, "valid")
+    rows = F.when(F.col("reason").isNull(), F.transform("entries", lambda x: _range_row(x, columns)))
+    return _inline_once(annotate_items(items).select(*ITEM_ID, "cve_id", rows.alias("rows")), "cve_id")
 
 
 def relevant_matches(items: DataFrame) -> DataFrame:
     """Vulnerable, valid entries for applications or allow-listed operating systems."""
-    ann = annotate_items(items, distinct=True)
-    rows = F.when(F.col("reason").isNull(), F.transform(F.filter("entries", _maybe_relevant), _range_row))
-    out = ann.select(*ITEM_ID, "cve_id", F.inline(rows))
-    return out.select(
-        *ITEM_ID, "node_pos", "match_pos", "cve_id", "part", *KEY,
-        "start_version", "end_version", "start_version_excluded", "end_version_excluded",
-    )
+    columns = ("node_pos", "match_pos", "part", *KEY, *RANGE)
+    rows = F.when(F.col("reason").isNull(), F.transform(F.filter("entries", _maybe_relevant), lambda x: _range_row(x, columns)))
+    out = _inline_once(annotate_items(items).select(*ITEM_ID, "cve_id", rows.alias("rows")), "cve_id")
+    return out.select(*ITEM_ID, "node_pos", "match_pos", "cve_id", "part", *KEY, *RANGE)
+
+
+def relevant_products(entries: Column) -> Column:
+    """The distinct products (vendor, product) of an item's relevant entries."""
+    return F.array_distinct(F.transform(F.filter(entries, _maybe_relevant), lambda x: F.struct(
+        F.get(x["f"], 3).alias("vendor"), F.get(x["f"], 4).alias("product"))))
 
 
 def duplicate_feed_items(items: DataFrame) -> DataFrame:

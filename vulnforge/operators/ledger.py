@@ -181,10 +181,12 @@ def etag_change_history(log: DataFrame) -> DataFrame:
 
 def snapshot_fetch_reconciliation(snapshots: DataFrame, log: DataFrame) -> DataFrame:
     """Per landed file: successful fetches of the same URL that served the same ETag."""
-    ok = distinct_attempts(log).filter(_ok()).select(F.col("url").alias("f_url"), F.col("etag").alias("f_etag"), "seq")
-    cond = (snapshots["url"] == ok["f_url"]) & (snapshots["etag"] == ok["f_etag"])
-    j = snapshots.select("snapshot_id", "url", "etag").join(ok, cond, "left")
-    agg = j.groupBy("snapshot_id", "url").agg(F.count_distinct("seq").alias("matching_fetches"))
+    # A feed polled often has many attempts per ETag: count them before the join.
+    served = distinct_attempts(log).filter(_ok()).groupBy(F.col("url").alias("f_url"), F.col("etag").alias("f_etag")).agg(
+        F.count_distinct("seq").alias("n"))
+    files = snapshots.select("snapshot_id", "url", "etag").distinct()
+    j = files.join(served, (files["url"] == served["f_url"]) & (files["etag"] == served["f_etag"]), "left")
+    agg = j.groupBy("snapshot_id", "url").agg(F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("matching_fetches"))
     return agg.select("snapshot_id", "url", "matching_fetches", (F.col("matching_fetches") > 0).alias("matched"))
 
 

@@ -2,46 +2,53 @@
 
 Counts are partial aggregates (map-side combine), so a hot product or CVE
 costs one buffer row per task before the shuffle.  Top-k reports use
-Spark's distributed take-ordered; approximate reports use HyperLogLog++ and
-Greenwald-Khanna sketches instead of exact distinct counts and sorts.
+Spark's distributed take-ordered; quantiles use Greenwald-Khanna sketches
+instead of sorts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vulnforge.operators.feed_items import ITEM_ID, annotate_items, item_revisions
+from vulnforge.operators.feed_items import ITEM_ID, annotate_items, item_matches, judged_items, relevant_products
 from vulnforge.operators.joins import checked_side
-from vulnforge.operators.rows import keep_where
 from vulnforge.operators.ledger import utc_day, utc_hour_start
 from vulnforge.functions.cpe import fields_valid, split_cpe
 
 
-def _cve_products(cves: DataFrame) -> DataFrame:
-    m = cves.select("cve_id", F.explode("matches").alias("m"))
-    return m.select("cve_id", F.col("m")["cpe_vendor"].alias("cpe_vendor"), F.col("m")["cpe_product"].alias("cpe_product"))
+def _products(matches: str = "matches") -> Column:
+    """The product (cpe_vendor, cpe_product) of every match entry."""
+    return F.transform(matches, lambda m: F.struct(m["cpe_vendor"].alias("cpe_vendor"), m["cpe_product"].alias("cpe_product")))
 
 
 def product_cve_counts(cves: DataFrame) -> DataFrame:
-    """Per vendor/product: distinct CVEs naming it and match entries (repeats included)."""
-    return _cve_products(cves).groupBy("cpe_vendor", "cpe_product").agg(
-        F.count_distinct("cve_id").alias("cves"), F.count(F.lit(1)).alias("ranges"))
+    """Per vendor/product: distinct CVEs naming it and match entries (repeats included).
+
+    ``cves`` has one row per CVE, so a CVE counts where its sorted products
+    name one for the first time.
+    """
+    named = cves.select(F.array_sort(_products()).alias("ps"))
+    flagged = F.transform("ps", lambda p, i: F.struct(p.alias("p"), (~p.eqNullSafe(F.get("ps", i - 1))).alias("is_first")))
+    rows = named.select(F.inline(flagged))
+    return rows.groupBy(F.col("p.cpe_vendor"), F.col("p.cpe_product")).agg(
+        F.count_if("is_first").alias("cves"), F.count(F.lit(1)).alias("ranges"))
 
 
-def approx_cves_per_product(cves: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per vendor/product: HyperLogLog++ estimate of distinct CVEs (at least 1).
+def cves_per_product(cves: DataFrame) -> DataFrame:
+    """Per vendor/product: the CVEs naming it.
 
-    One pass with a fixed-size sketch per group instead of the exact
-    count's extra deduplicating shuffle.
+    Repeats are removed inside each row, so the exact count takes one
+    shuffle of one small buffer per product and task, less than a sketch.
     """
-    agg = _cve_products(cves).groupBy("cpe_vendor", "cpe_product").agg(F.approx_count_distinct("cve_id", rsd).alias("a"))
-    return agg.select("cpe_vendor", "cpe_product", F.greatest(F.col("a"), F.lit(1)).cast("bigint").alias("approx_cves"))
+    return cves.select(F.inline(F.array_distinct(_products()))).groupBy("cpe_vendor", "cpe_product").agg(
+        F.count(F.lit(1)).alias("approx_cves"))
 
 
 def vendor_top_k(cves: DataFrame, k: int = 20) -> DataFrame:
     """The k vendors with the most distinct CVEs: position, cpe_vendor, cves."""
-    per_vendor = _cve_products(cves).groupBy("cpe_vendor").agg(F.count_distinct("cve_id").alias("cves"))
+    vendors = F.array_distinct(F.transform("matches", lambda m: m["cpe_vendor"]))
+    per_vendor = cves.select(F.explode(vendors).alias("cpe_vendor")).groupBy("cpe_vendor").agg(F.count(F.lit(1)).alias("cves"))
     top = per_vendor.orderBy(F.col("cves").desc(), F.col("cpe_vendor").asc()).limit(k)
     # At most k rows reach this window.
     pos = F.row_number().over(Window.orderBy(F.col("cves").desc(), F.col("cpe_vendor").asc()))
@@ -80,16 +87,15 @@ def product_changes_legacy(legacy_log: DataFrame) -> DataFrame:
     return legacy_log.groupBy("cpe_vendor", "cpe_product").agg(F.count(F.lit(1)).alias("logged"))
 
 
-def item_outcomes(items: DataFrame, accepted: DataFrame) -> DataFrame:
+def item_outcomes(judged: DataFrame, accepted: DataFrame) -> DataFrame:
     """Every distinct item with its outcome: snapshot_id, item_pos, cve_id, outcome.
 
-    outcome is 'rejected', 'accepted' or 'stale'.  ``accepted`` lists the
-    accepted (snapshot_id, item_pos).
+    outcome is 'rejected', 'accepted' or 'stale'.  ``judged`` has the verdict
+    of every item (``judged_items``), ``accepted`` the accepted
+    (snapshot_id, item_pos).
     """
-    reasons = annotate_items(items).select(*ITEM_ID, "cve_id", "reason")
-    per_item = reasons.groupBy(*ITEM_ID).agg(F.first("cve_id").alias("cve_id"), F.max("reason").alias("reason"))
     acc = accepted.select(*ITEM_ID, F.lit(True).alias("acc"))
-    j = per_item.join(acc, list(ITEM_ID), "left")
+    j = judged.join(acc, list(ITEM_ID), "left")
     outcome = (F.when(F.col("reason").isNotNull(), F.lit("rejected"))
                .when(F.col("acc").isNotNull(), F.lit("accepted")).otherwise(F.lit("stale")))
     return j.select(*ITEM_ID, "cve_id", outcome.alias("outcome"))
@@ -120,11 +126,9 @@ def hourly_outcomes(outcomes: DataFrame, snapshots: DataFrame) -> DataFrame:
 
 def revision_landing_latency(items: DataFrame, snapshots: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per feed kind: n, and approximate p50, p90 and p99 of landing delay in seconds."""
-    revs = annotate_items(items).select(*ITEM_ID, "last_modified", F.col("reason").isNull().alias("valid"))
-    per_item = revs.groupBy(*ITEM_ID).agg(F.first("last_modified").alias("last_modified"), F.bool_and("valid").alias("valid"))
     files = snapshots.select("snapshot_id", "kind", "landed_at")
     files, small = checked_side(files)
-    j = per_item.filter("valid").join(F.broadcast(files) if small else files, "snapshot_id")
+    j = judged_items(items).filter("reason IS NULL").join(F.broadcast(files) if small else files, "snapshot_id")
     delay = (F.unix_micros("landed_at") - F.unix_micros("last_modified")) / F.lit(1_000_000.0)
     q = j.groupBy("kind").agg(
         F.count(F.lit(1)).alias("n"),
@@ -133,17 +137,21 @@ def revision_landing_latency(items: DataFrame, snapshots: DataFrame, accuracy: i
     return q.select("kind", "n", F.get("q", 0).alias("p50"), F.get("q", 1).alias("p90"), F.get("q", 2).alias("p99"))
 
 
-def revision_history(items: DataFrame, revisions: DataFrame) -> DataFrame:
-    """Per (cve_id, last_modified) of valid items: first arrival, arrivals, accepted, match_variants."""
-    revs = item_revisions(items).select(*ITEM_ID, "cve_id", "last_modified", "matches", "valid")
-    per_item = revs.groupBy(*ITEM_ID).agg(
-        F.first("cve_id").alias("cve_id"), F.first("last_modified").alias("last_modified"),
-        F.first("matches").alias("matches"), F.bool_and("valid").alias("valid"),
-    ).filter("valid")
-    hist = per_item.groupBy("cve_id", "last_modified").agg(
+def items_with_variant(items: DataFrame) -> DataFrame:
+    """Judged items with a digest of their match list (NULL without matches)."""
+    matches, _ = item_matches(F.col("entries"))
+    return judged_items(items, F.sha2(F.to_json(matches), 256).alias("variant"))
+
+
+def revision_history(judged: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Per (cve_id, last_modified) of valid items: first arrival, arrivals, accepted, match_variants.
+
+    ``judged`` comes from ``items_with_variant``.
+    """
+    hist = judged.filter("reason IS NULL").groupBy("cve_id", "last_modified").agg(
         F.min(F.struct(*ITEM_ID)).alias("first"),
         F.count(F.lit(1)).alias("arrivals"),
-        (F.count_distinct("matches") + F.max(F.when(F.col("matches").isNull(), 1).otherwise(0))).alias("match_variants"),
+        (F.count_distinct("variant") + F.max(F.when(F.col("variant").isNull(), 1).otherwise(0))).alias("match_variants"),
     )
     acc = revisions.filter((F.col("origin") == "feed") & F.col("accepted")).select("cve_id", "last_modified", F.lit(True).alias("acc"))
     j = hist.join(acc, ["cve_id", "last_modified"], "left")
@@ -154,27 +162,32 @@ def revision_history(items: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def unsupported_config_entries(items: DataFrame, relevant: DataFrame) -> DataFrame:
+def _unsupported_entries(node: Column) -> Column:
+    """The entries of a node that the OR-only rule never visits."""
+    own = F.when(~node["operator"].eqNullSafe("OR"), node["cpe_match"])
+    below = F.flatten(F.transform(node["children"], lambda c: F.coalesce(c["cpe_match"], F.array())))
+    return F.concat(F.coalesce(own, F.array()), F.coalesce(below, F.array()))
+
+
+def unsupported_config_entries(items: DataFrame) -> DataFrame:
     """Vulnerable entries only reachable through non-OR nodes or child nodes, per product.
 
-    ``relevant`` is the relevant_matches table.  Columns: part, vendor,
-    product, entries, items, also_supported.
+    Each item's products are found inside its row, so that no node tree
+    travels.  Columns: part, vendor, product, entries, items, also_supported.
     """
-    ann = annotate_items(items, distinct=True, keep_nodes=True)
-    nodes = ann.select(*ITEM_ID, F.explode(F.when(F.col("reason").isNull(), F.col("nodes"))).alias("n"))
-    top = F.when(~F.col("n")["operator"].eqNullSafe("OR"), F.coalesce(F.col("n")["cpe_match"], F.array()))
-    children = F.flatten(F.coalesce(F.transform(F.col("n")["children"], lambda c: F.coalesce(c["cpe_match"], F.array())), F.array()))
-    entries = nodes.select(*ITEM_ID, F.explode(F.concat(F.coalesce(top, F.array()), children)).alias("e"))
-    f = entries.select(*ITEM_ID, F.col("e")["vulnerable"].alias("vulnerable"), split_cpe(F.col("e")["cpe23Uri"]).alias("f"))
-    parsed = f.select(*ITEM_ID, "vulnerable", fields_valid(F.col("f")).alias("ok"), F.get("f", 2).alias("part"),
-                      F.get("f", 3).alias("vendor"), F.get("f", 4).alias("product"))
-    u = keep_where(parsed, F.col("vulnerable") & F.col("ok"), [*ITEM_ID, "part", "vendor", "product"])
-    per_item = u.groupBy("part", "vendor", "product", *ITEM_ID).agg(F.count(F.lit(1)).alias("n"))
-    sup = relevant.select(*ITEM_ID, F.col("cpe_vendor").alias("vendor"), F.col("cpe_product").alias("product"),
-                          F.lit(True).alias("sup")).distinct()
-    j = per_item.join(sup, [*ITEM_ID, "vendor", "product"], "left")
-    return j.groupBy("part", "vendor", "product").agg(
-        F.sum("n").cast("bigint").alias("entries"),
-        F.count(F.lit(1)).alias("items"),
-        F.count_if(F.col("sup").isNotNull()).alias("also_supported"),
+    split = F.transform(F.flatten(F.transform("nodes", _unsupported_entries)),
+                        lambda e: F.struct(e["vulnerable"].alias("vulnerable"), split_cpe(e["cpe23Uri"]).alias("f")))
+    kept = F.filter(split, lambda x: F.coalesce(x["vulnerable"] & fields_valid(x["f"]), F.lit(False)))
+    products = F.transform(kept, lambda x: F.struct(*[F.get(x["f"], i).alias(c) for c, i in (("part", 2), ("vendor", 3), ("product", 4))]))
+    per_item = annotate_items(items, keep_nodes=True).select(
+        *ITEM_ID, F.when(F.col("reason").isNull(), F.array_sort(products)).alias("missed"),
+        relevant_products(F.col("entries")).alias("supported")).dropDuplicates(list(ITEM_ID))
+    # The products of an item are sorted: each counts as one item where it comes first.
+    flagged = F.transform("missed", lambda p, i: F.struct(
+        p.alias("p"), (~p.eqNullSafe(F.get("missed", i - 1))).alias("is_first"),
+        F.array_contains("supported", F.struct(p["vendor"].alias("vendor"), p["product"].alias("product"))).alias("sup")))
+    return per_item.select(F.inline(flagged)).groupBy(F.col("p.part"), F.col("p.vendor"), F.col("p.product")).agg(
+        F.count(F.lit(1)).alias("entries"),
+        F.count_if("is_first").alias("items"),
+        F.count_if(F.col("is_first") & F.col("sup")).alias("also_supported"),
     )

@@ -21,11 +21,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vulnforge.functions.matches import matches_from_json
-from vulnforge.operators.feed_items import item_revisions, valid_item_ids
+from vulnforge.operators.feed_items import ITEM_ID, item_revisions
 from vulnforge.operators.joins import materialize
 from vulnforge.operators.scans import prefix_scan
 
-_CONTENT = ("published", "matches", "cpe_pairs")
+CONTENT = ("published", "matches", "cpe_pairs")
 
 
 def cves_from_stored(stored: DataFrame) -> DataFrame:
@@ -39,43 +39,54 @@ def cves_from_stored(stored: DataFrame) -> DataFrame:
     )
 
 
-def revision_table(items: DataFrame, cves: DataFrame) -> DataFrame:
+def revision_table(items: DataFrame, cves: DataFrame, content: tuple[str, ...] = CONTENT) -> DataFrame:
     """One row per distinct revision (feed or stored) with its upsert outcome.
 
     ``cves`` is the current table (decoded form, see ``cves_from_stored``).
     Columns: cve_id, last_modified, origin ('feed' or 'stored'),
-    snapshot_id, item_pos (first arrival; NULL for stored), published,
-    matches, cpe_pairs, accepted, superseded, is_current (the row the
-    merged table keeps).
+    snapshot_id, item_pos (first arrival; NULL for stored), the chosen
+    ``content``, accepted, superseded, is_current (the row the merged table
+    keeps).  Content that is not chosen is never computed.
     """
-    feed = item_revisions(items).select(
+    arrivals = item_revisions(items).select(*ITEM_ID, "cve_id", "last_modified", *content, "valid")
+    return _revisions_of(arrivals, cves, content)
+
+
+def judged_revisions(judged: DataFrame, cves: DataFrame) -> DataFrame:
+    """``revision_table`` without content, from items judged before."""
+    arrivals = judged.select(*ITEM_ID, "cve_id", "last_modified", F.col("reason").isNull().alias("valid"))
+    return _revisions_of(arrivals, cves, ())
+
+
+def _revisions_of(arrivals: DataFrame, cves: DataFrame, content: tuple[str, ...]) -> DataFrame:
+    feed = arrivals.select(
         "cve_id",
         "last_modified",
         F.struct(F.lit(1).alias("rank"), "snapshot_id", "item_pos").alias("arrival"),
-        *_CONTENT,
+        *content,
         "valid",
     )
     # Invalid rows get a NULL ordering, which min_by skips.
     first_arrivals = feed.groupBy("cve_id", "last_modified").agg(
-        F.min_by(F.struct("arrival", *_CONTENT), F.when(F.col("valid"), F.col("arrival"))).alias("r")
+        F.min_by(F.struct("arrival", *content), F.when(F.col("valid"), F.col("arrival"))).alias("r")
     ).filter(F.col("r").isNotNull()).select(
-        "cve_id", "last_modified", F.col("r")["arrival"].alias("arrival"), *[F.col("r")[c].alias(c) for c in _CONTENT]
+        "cve_id", "last_modified", F.col("r")["arrival"].alias("arrival"), *[F.col("r")[c].alias(c) for c in content]
     )
     current = cves.select(
         "cve_id",
         "last_modified",
         F.struct(F.lit(0).alias("rank"), F.lit(None).cast("bigint").alias("snapshot_id"),
                  F.lit(None).cast("bigint").alias("item_pos")).alias("arrival"),
-        *_CONTENT,
+        *content,
     )
     # The decision reads the candidates twice (per day and per CVE).  The landed side sits behind an
     # aggregate that blocks column pruning, so it is written once; the current table is a plain scan
     # that the per-day branch reads with two columns only.
     revisions = materialize(first_arrivals).unionByName(current)
-    return _decide(revisions)
+    return _decide(revisions, content)
 
 
-def _decide(revisions: DataFrame) -> DataFrame:
+def _decide(revisions: DataFrame, content: tuple[str, ...]) -> DataFrame:
     """Acceptance and the current row per CVE, with no per-CVE window over all revisions.
 
     A revision is blocked when a revision with a greater ``last_modified``
@@ -115,7 +126,7 @@ def _decide(revisions: DataFrame) -> DataFrame:
         F.when(from_feed, F.lit("feed")).otherwise(F.lit("stored")).alias("origin"),
         F.col("arrival")["snapshot_id"].alias("snapshot_id"),
         F.col("arrival")["item_pos"].alias("item_pos"),
-        *_CONTENT,
+        *content,
         "accepted",
         (F.col("accepted") & ~F.col("is_current")).alias("superseded"),
         "is_current",
@@ -132,18 +143,15 @@ def merged_cves(revisions: DataFrame) -> DataFrame:
     return revisions.filter("is_current").select("cve_id", "published", "last_modified", "matches", "cpe_pairs")
 
 
-def winning_revisions(items: DataFrame, revisions: DataFrame) -> DataFrame:
+def winning_revisions(judged: DataFrame, revisions: DataFrame) -> DataFrame:
     """Which revision each CVE keeps, and how many valid arrivals lost.
 
+    ``judged`` has the verdict of every item (``judged_items``).
     stale_arrivals counts distinct valid items of the CVE that were not
     accepted.  Columns: cve_id, origin, snapshot_id, item_pos,
     last_modified, stale_arrivals.
     """
-    arrivals = (
-        valid_item_ids(items)
-        .groupBy("cve_id")
-        .agg(F.count(F.lit(1)).alias("valid_arrivals"))
-    )
+    arrivals = judged.filter("reason IS NULL").groupBy("cve_id").agg(F.count(F.lit(1)).alias("valid_arrivals"))
     accepted = revisions.groupBy("cve_id").agg(F.count_if("accepted").alias("accepted_items"))
     current = revisions.filter("is_current").select("cve_id", "origin", "snapshot_id", "item_pos", "last_modified")
     return (
@@ -156,19 +164,19 @@ def winning_revisions(items: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
 
-def product_changes(revisions: DataFrame) -> DataFrame:
+def product_changes(revisions: DataFrame, *extra: str) -> DataFrame:
     """The change feed: one row per accepted revision and distinct vendor/product pair.
 
     A revision with no relevant matches logs nothing, and a product dropped
     from a CVE gets no row.  Columns: cve_id, snapshot_id, item_pos,
-    cpe_vendor, cpe_product.
+    cpe_vendor, cpe_product, and those of the revision named in ``extra``.
     """
     pairs = F.array_distinct(
         F.transform("matches", lambda m: F.struct(m["cpe_vendor"].alias("cpe_vendor"), m["cpe_product"].alias("cpe_product")))
     )
-    logged = revisions.filter("accepted").select("cve_id", "snapshot_id", "item_pos", F.explode(pairs).alias("p"))
+    logged = revisions.filter("accepted").select("cve_id", "snapshot_id", "item_pos", *extra, F.explode(pairs).alias("p"))
     return logged.select("cve_id", "snapshot_id", "item_pos", F.col("p")["cpe_vendor"].alias("cpe_vendor"),
-                         F.col("p")["cpe_product"].alias("cpe_product"))
+                         F.col("p")["cpe_product"].alias("cpe_product"), *extra)
 
 
 def legacy_change_log(revisions: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType
 
 TABLES = (
     "feed_snapshots",
@@ -29,9 +30,22 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def load_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one landed table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def _without(kind: DataType, names: tuple[str, ...]) -> DataType:
+    if isinstance(kind, StructType):
+        return StructType([StructField(f.name, _without(f.dataType, names), f.nullable) for f in kind if f.name not in names])
+    if isinstance(kind, ArrayType):
+        return ArrayType(_without(kind.elementType, names), kind.containsNull)
+    return kind
+
+
+def load_table(spark: SparkSession, tables_dir: str, name: str, without: tuple[str, ...] = ()) -> DataFrame:
+    """Read one landed table; Catalyst prunes columns and pushes filters into the scan.
+
+    Fields named in ``without`` are not read, at any depth: Catalyst cannot
+    prune the elements of an array that a higher-order function walks.
+    """
+    table = spark.read.parquet(table_path(tables_dir, name))
+    return spark.read.schema(_without(table.schema, without)).parquet(table_path(tables_dir, name)) if without else table
 
 
 def spread(df: DataFrame) -> DataFrame:

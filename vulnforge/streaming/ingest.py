@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from vulnforge.operators import feed_items as fi
 from vulnforge.operators import ranges as rg
 from vulnforge.operators import reports as rp
 from vulnforge.operators import revisions as rv
@@ -67,7 +68,7 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str,
                                          ["cpe_vendor", "cpe_product"], ["changes"]),
         }
         if snapshots is not None:
-            outcomes = rp.item_outcomes(batch, rv.accepted_revisions(revisions))
+            outcomes = rp.item_outcomes(fi.judged_items(batch), rv.accepted_revisions(revisions))
             hourly = rp.hourly_outcomes(outcomes, snapshots)
             replace["hourly_monitor"] = _add_counts(pb.read_table(spark, root, "hourly_monitor"), hourly,
                                                     ["window_start"], ["items", "accepted", "rejected"])
