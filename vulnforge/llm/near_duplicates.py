@@ -112,6 +112,7 @@ def similar(pairs: DataFrame, texts: DataFrame, full: Callable[[str], tuple]) ->
     """Of the pairs (u, v), those that share a prefix shingle under the second order too and are similar enough.
 
     ``texts`` has a document for every key.  The set of u travels to v once per pair; v's own travels once.
+    A pair can come back several times where rows of the table repeat.
     """
     pairs, fits = checked_side(pairs)
 
@@ -129,7 +130,8 @@ def similar(pairs: DataFrame, texts: DataFrame, full: Callable[[str], tuple]) ->
         return F.slice(name, 1, F.size(name) - F.ceil(0.75 * F.size(name)).cast("int") + 1)
 
     meet = both.filter(F.arrays_overlap(second("u_all"), second("v_all")))
-    return materialize(meet.filter(100 * shared >= 75 * total).select("u", "v").distinct())
+    # Not made distinct here: grouping by key would keep adaptive execution from splitting the join at a large group's hub.
+    return materialize(meet.filter(100 * shared >= 75 * total).select("u", "v"))
 
 
 def labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
