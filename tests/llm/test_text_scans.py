@@ -84,3 +84,11 @@ def test_page_text():
     for wrap in ("<article>%s</article>", '<div class="content">%s</div>', "<main><div>%s</div></main>"):
         assert pages.main_text(html.replace("WRAP", wrap % body)) == want
     assert pages.main_text("") == "" and pages.main_text("<p>only") == "only"
+
+
+def test_pages_keep_their_address(spark, tmp_path):
+    rows = [(1, "https://a.example/x", "<p>One two"), (2, None, "<p>Three"), (3, "https://b.example/", None)]
+    spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")
+    found = pages.main_texts(spark, str(tmp_path))
+    assert found.columns == ["page_id", "url", "text", "n_chars"]
+    assert sorted(map(tuple, found.collect())) == [(1, rows[0][1], "One two", 7), (2, None, "Three", 5), (3, rows[2][1], "", 0)]

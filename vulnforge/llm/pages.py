@@ -202,11 +202,11 @@ def main_text(html: str) -> str:
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
-    """page_id and main ``text`` of every page."""
-    return map_texts(pages, "page_id", "html", lambda h: (main_text(h),), "text string")
+    """page_id, url and main ``text`` of every page."""
+    return map_texts(pages, "page_id", "html", lambda h: (main_text(h),), "text string", kept=["url"])
 
 
 def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The main text of every page and its length."""
+    """The address of every page, its main text and the text's length."""
     found = page_texts(read_table(spark, tables_dir, "pages"))
-    return found.select("page_id", "text", F.length("text").cast("bigint").alias("n_chars"))
+    return found.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))

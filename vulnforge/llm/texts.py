@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 import pyarrow as pa
@@ -37,13 +37,13 @@ def arrow_fields(schema: str) -> list[pa.Field]:
     return [pa.field(f.name, to_arrow_type(f.dataType)) for f in kind.fields]
 
 
-def map_texts(docs: DataFrame, key: str, text: str, read: Callable[[str], tuple], columns: str) -> DataFrame:
-    """One row per input row: its key and what ``read`` returns for its text ('' for a missing one).
+def map_texts(docs: DataFrame, key: str, text: str, read: Callable[[str], tuple], columns: str, kept: Sequence[str] = ()) -> DataFrame:
+    """One row per input row: its key, its ``kept`` columns and what ``read`` returns for its text ('' for a missing one).
 
-    ``columns`` is the DDL of what ``read`` returns.  Only the two named
-    columns leave the scan, so other columns of ``docs`` never matter.
+    ``columns`` is the DDL of what ``read`` returns.  Only the named columns
+    leave the scan, so other columns of ``docs`` never matter.
     """
-    picked = docs.select(docs[key].cast("bigint").alias(key), docs[text].alias(text))
+    picked = docs.select(docs[key].cast("bigint").alias(key), docs[text].alias(text), *(docs[k] for k in kept))
     fields = arrow_fields(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,9 +51,10 @@ def map_texts(docs: DataFrame, key: str, text: str, read: Callable[[str], tuple]
             rows = [read(t or "") for t in batch.column(1).to_pylist()]
             made = zip(*rows, strict=True) if rows else [[] for _ in fields]
             arrays = [pa.array(list(v), type=f.type) for v, f in zip(made, fields, strict=True)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], names=[key, *(f.name for f in fields)])
+            yield pa.RecordBatch.from_arrays([batch.column(0), *batch.columns[2:], *arrays], names=[key, *kept, *(f.name for f in fields)])
 
-    return map_batches(picked, run, f"{key} bigint, {columns}")
+    carried = "".join(f"{k} {docs.schema[k].dataType.simpleString()}, " for k in kept)
+    return map_batches(picked, run, f"{key} bigint, {carried}{columns}")
 
 
 def text_udf(docs: DataFrame, read: Callable[[str], object], kind: str) -> Callable[[Column], Column]:
