@@ -86,6 +86,15 @@ def test_page_text():
     assert pages.main_text("") == "" and pages.main_text("<p>only") == "only"
 
 
+def test_page_text_in_sections():
+    menu = "<ul><li><a href=a>Home</a><li><a href=b>All posts</a></ul>"
+    long = "<p>" + "A long section, with commas, and many words. " * 20
+    body = f"<div>{long}</div>Between sections.<div>Short one.</div><div><h2>Sources</h2><ul><li><a href=c>The source</a></ul></div>"
+    want = " ".join(["A long section, with commas, and many words."] * 20 + ["Between sections. Short one. Sources The source"])
+    for page in (f"<body>{menu}<div>{body}</div></body>", f"<body><div>{menu}</div>{body}</body>", f"<article>{body}</article>"):
+        assert pages.main_text(page) == want
+
+
 def test_pages_keep_their_address(spark, tmp_path):
     rows = [(1, "https://a.example/x", "<p>One two"), (2, None, "<p>Three"), (3, "https://b.example/", None)]
     spark.createDataFrame(rows, "page_id bigint, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")

@@ -2,12 +2,15 @@
 
 Every paragraph earns points for its length and commas and passes them on to
 the elements around it, less with each level; links discount an element's
-points.  The element with most points is the main container, or the article
-or main element around it.  Siblings that score well too are kept.
+points.  The main container is the article or main element around the element
+with most points.  Without one it is the outermost element around it that
+adds text with few links, so that all sections of an article are inside.
+All text of the container is kept, except what follows.
 
 Scripts, styles, forms, navigation, headers, footers, asides and elements
 whose class or id names them as adverts, notices, menus, sharing bars or
-reader comments are left out.  A missing page, or one without text, gives ''.
+reader comments are left out, and outside article and main elements also
+lists of links that no other text introduces.  A missing page, or one without text, gives ''.
 Repeated rows give repeated results; other columns are ignored.
 """
 
@@ -162,8 +165,20 @@ def score_elements(tree: PageTree) -> None:
             level, around = level * 2, around.parent
 
 
-def text_of(top: Element) -> list[str]:
-    """The blocks of text of an element, in page order; lists that are mostly links are menus."""
+def is_menu(e: Element) -> bool:
+    """Whether an element is a list of links without other text before it in its parent."""
+    if e.tag not in ("ul", "ol") or e.link_share() <= 0.5:
+        return False
+    for x in e.parent.parts if e.parent is not None else ():
+        if x is e:
+            break
+        if not x.isspace() if isinstance(x, str) else x.chars and x.link_share() <= 0.5:
+            return False
+    return True
+
+
+def text_of(top: Element, menus: bool) -> list[str]:
+    """The blocks of text of an element, in page order, with or without menus."""
     blocks, held = [], []
     work: list = [top]
     while work:
@@ -173,32 +188,37 @@ def text_of(top: Element) -> list[str]:
         elif x is None:
             blocks.append("".join(held))
             held = []
-        elif x.tag not in ("ul", "ol") or x.link_share() <= 0.5:
+        elif menus or not is_menu(x):
             edge = [None] if x.tag in BLOCKS else []
             work += [*edge, *reversed(x.parts), *edge]
     blocks.append("".join(held))
     return [clean for b in blocks if (clean := " ".join(b.split()))]
 
 
+def adds_text(around: Element, inner: Element) -> bool:
+    """Whether an element has text with few links besides one of its children."""
+    return any(any(map(str.isalnum, x)) if isinstance(x, str) else x is not inner and x.chars and x.link_share() < 0.3 for x in around.parts)
+
+
+def container(best: Element) -> tuple[Element, bool]:
+    """The element that holds the whole main text, and whether the page itself marks it as such."""
+    top = e = best
+    while e is not None:
+        if e.tag in WHOLE:
+            return e, True
+        if e.parent is not None and adds_text(e.parent, e):
+            top = e.parent
+        e = e.parent
+    return top, False
+
+
 def main_text(html: str) -> str:
     tree = PageTree()
     tree.feed(html)
     tree.close()
     score_elements(tree)
     best = max((e for e in tree.elements if e.tag in BLOCKS), key=Element.score, default=tree.root)
-    whole = best
-    while whole is not None and whole.tag not in WHOLE:
-        whole = whole.parent
-    if whole is not None:
-        return " ".join(text_of(whole))
-    if best.parent is None:
-        return " ".join(text_of(best))
-    kept = []
-    for x in best.parent.parts:
-        if x is best or isinstance(x, Element) and x.link_share() < 0.3 and (
-                x.tag in ("p", "h1", "h2", "h3") and x.chars or x.score() >= max(2.0, 0.2 * best.score())):
-            kept += text_of(x)
-    return " ".join(kept)
+    return " ".join(text_of(*container(best)))
 
 
 def page_texts(pages: DataFrame) -> DataFrame:
