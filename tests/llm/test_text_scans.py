@@ -48,6 +48,15 @@ def test_secrets_behind_layers():
     assert secret_scan.find_secrets("") == [] == secret_scan.find_secrets("token = short")
 
 
+def test_repeated_layers_are_found_at_every_place():
+    # The password is made up for the test.
+    packed = base64.b64encode(gzip.compress(b"password = hunter2hunter2")).decode()
+    twice = base64.b64encode(("see " + packed).encode()).decode()
+    text = f"{packed} and {packed}\n{packed}\n{twice} {twice}"
+    places = [m.span() for m in re.finditer(re.escape(packed) + "|" + re.escape(twice), text)]
+    assert len(places) == 5 and [f[1:3] for f in secret_scan.find_secrets(text) if f[0] == "assign"] == places
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from("abc"), max_size=30))
 def test_repeated_words(words):

@@ -1,10 +1,10 @@
 """Find secrets in texts, also behind URL, Unicode, base64 and compression layers.
 
-A worklist starts with the text itself.  Every layer is scanned, then
-unwrapped: escapes are decoded in place and base64 blobs, inflated where they
-hold compressed data, become layers of their own, until nothing new appears.
-A set of layers already seen ends cycles.  Each layer keeps, per character,
-the place in the original text it came from, so every span points into that text.
+The text is scanned as it stands and again each time its escapes are decoded
+in place.  Base64 blobs, inflated where they hold compressed data, are layers
+of their own and are unwrapped in the same way.  Each distinct layer is read
+once, but its secrets are reported at every place where it occurs.  A layer
+inside itself ends the search there.  Every span points into the original text.
 
 A blob that would inflate beyond ``MOST_INFLATED`` bytes is not unwrapped but
 reported itself, as kind ``oversized``.  A missing text counts as empty;
@@ -18,6 +18,7 @@ import binascii
 import re
 import zlib
 from collections import deque
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -104,6 +105,63 @@ def _blob_text(blob: str) -> str | None:
         return ""
 
 
+def _unescaped(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The text, and again each time its escapes are decoded in place, with the place of every character."""
+    places = np.arange(len(text))
+    layer = (text, places, places + 1)
+    while layer is not None:
+        yield layer
+        layer = _without_escapes(*layer) if "%" in layer[0] or "\\" in layer[0] else None
+
+
+class Layers:
+    """The layers behind one text, each read once."""
+
+    def __init__(self) -> None:
+        self.blobs: dict[str, str | None] = {}
+        self.read: dict[str, tuple[dict[int, str], list[str]]] = {}
+        self.all: dict[str, dict[int, str]] = {}
+
+    def encoded(self, layer: str) -> Iterator[tuple[int, int, str | None]]:
+        """(start, end, text) of everything in base64 in a layer."""
+        for m in _BLOB.finditer(layer):
+            if m[0] not in self.blobs:
+                self.blobs[m[0]] = _blob_text(m[0])
+            if self.blobs[m[0]] != "":
+                yield m.start(), m.end(), self.blobs[m[0]]
+
+    def _own(self, text: str) -> tuple[dict[int, str], list[str]]:
+        """The first value of each kind in a layer itself, and the layers right behind it."""
+        if text not in self.read:
+            kinds: dict[int, str] = {}
+            inner: dict[str, None] = {}
+            for layer, _, _ in _unescaped(text):
+                for kind, a, b in scan(layer):
+                    kinds.setdefault(KINDS.index(kind), layer[a:b])
+                for a, b, inside in self.encoded(layer):
+                    if inside is None:
+                        kinds.setdefault(KINDS.index("oversized"), layer[a:b])
+                    else:
+                        inner[inside] = None
+            self.read[text] = kinds, list(inner)
+        return self.read[text]
+
+    def behind(self, text: str) -> dict[int, str]:
+        """The first value of each kind in a layer and in all layers behind it."""
+        if text not in self.all:
+            kinds: dict[int, str] = {}
+            chain = {text: None}
+            work = deque(chain)
+            while work:
+                own, inner = self._own(work.popleft())
+                kinds = own | kinds
+                new = [x for x in inner if x not in chain]
+                chain.update(dict.fromkeys(new))
+                work.extend(new)
+            self.all[text] = kinds
+        return self.all[text]
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int, str, float, bool]]:
     """(kind, start, end, value, score, base) of every span, by start, then kind as listed, then end.
 
@@ -111,31 +169,14 @@ def find_secrets(text: str) -> list[tuple[str, int, int, str, float, bool]]:
     least one layer, their value is the decoded one and their score is lower.
     """
     found: dict[tuple[int, int, int], tuple[str, bool]] = {}
-    for kind, start, end in scan(text):
-        found[start, KINDS.index(kind), end] = (text[start:end], True)
-    work: deque = deque([(text, None, None)])
-    seen = {text}
-    while work:
-        layer, starts, ends = work.popleft()
-        if starts is not None:
-            for kind, a, b in scan(layer):
-                found.setdefault((int(starts[a]), KINDS.index(kind), int(ends[b - 1])), (layer[a:b], False))
-        blobs = list(_BLOB.finditer(layer))
-        if starts is None and (blobs or "%" in layer or "\\" in layer):
-            starts = np.arange(len(layer))
-            ends = starts + 1
-        plain = _without_escapes(layer, starts, ends) if "%" in layer or "\\" in layer else None
-        if plain and plain[0] not in seen:
-            seen.add(plain[0])
-            work.append(plain)
-        for m in blobs:
-            inside = _blob_text(m[0])
-            a, b = int(starts[m.start()]), int(ends[m.end() - 1])
-            if inside is None:
-                found.setdefault((a, KINDS.index("oversized"), b), (m[0], False))
-            elif inside and inside not in seen:
-                seen.add(inside)
-                work.append((inside, np.full(len(inside), a), np.full(len(inside), b)))
+    layers = Layers()
+    for depth, (layer, starts, ends) in enumerate(_unescaped(text)):
+        for kind, a, b in scan(layer):
+            found.setdefault((int(starts[a]), KINDS.index(kind), int(ends[b - 1])), (layer[a:b], depth == 0))
+        for a, b, inside in layers.encoded(layer):
+            hidden = {KINDS.index("oversized"): layer[a:b]} if inside is None else layers.behind(inside)
+            for kind, value in hidden.items():
+                found.setdefault((int(starts[a]), kind, int(ends[b - 1])), (value, False))
     return [(KINDS[kind], a, b, value, 1.0 if base else 0.8, base) for (a, kind, b), (value, base) in sorted(found.items())]
 
 
