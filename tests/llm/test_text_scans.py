@@ -57,6 +57,23 @@ def test_repeated_layers_are_found_at_every_place():
     assert len(places) == 5 and [f[1:3] for f in secret_scan.find_secrets(text) if f[0] == "assign"] == places
 
 
+def test_wrapped_and_prefixed_base64():
+    # The prose and the password are made up for the test.
+    noise = " ".join(str(k * k) for k in range(60))
+    for before in range(40, 60):
+        plain = f"{noise[:before]} password = hunter2hunter2 {noise}"
+        for raw in (plain.encode(), gzip.compress(plain.encode())):
+            whole = base64.b64encode(raw).decode()
+            for width in (64, 76):
+                for end in ("\n", "\r\n"):
+                    hidden = end.join(whole[k : k + width] for k in range(0, len(whole), width))
+                    for prefix in ("note: ", "path/", "a-b_"):
+                        start = len(prefix)
+                        for text in (f"{prefix}{hidden} end", f"{prefix}{hidden}\nThe end"):
+                            found = secret_scan.find_secrets(text)
+                            assert ("assign", start, start + len(hidden), "password = hunter2hunter2") in [f[:4] for f in found], text
+
+
 @settings(deadline=None, max_examples=300)
 @given(st.lists(st.sampled_from("abc"), max_size=30))
 def test_repeated_words(words):

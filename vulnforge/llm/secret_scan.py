@@ -6,6 +6,10 @@ of their own and are unwrapped in the same way.  Each distinct layer is read
 once, but its secrets are reported at every place where it occurs.  A layer
 inside itself ends the search there.  Every span points into the original text.
 
+Base64 wrapped into lines is one blob.  Lines shorter than ``LEAST_WRAPPED``
+are only joined where compressed data goes on, since they are often texts of
+their own.  A blob can begin after a '/', '-' or '_', as in a path.
+
 A blob that would inflate beyond ``MOST_INFLATED`` bytes is not unwrapped but
 reported itself, as kind ``oversized``.  A missing text counts as empty;
 repeated rows give repeated results; other columns are ignored.
@@ -13,12 +17,13 @@ repeated rows give repeated results; other columns are ignored.
 
 from __future__ import annotations
 
-import base64
 import binascii
 import re
 import zlib
+from bisect import bisect_left, bisect_right
 from collections import deque
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +33,8 @@ from vulnforge.llm.texts import map_texts, read_table
 
 KINDS = ("assign", "access", "hex", "oversized")
 MOST_INFLATED = 1 << 26
+LEAST_BLOB = 16
+LEAST_WRAPPED = 60
 PATTERNS = {
     "assign": re.compile(r"""(?ai)(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""),
     "access": re.compile(r"AKIA[A-Z0-9]+"),
@@ -35,7 +42,10 @@ PATTERNS = {
 }
 
 _ESCAPES = re.compile(r"(?:%[0-9A-Fa-f]{2})+|(?:\\u[0-9A-Fa-f]{4})+|(?:\\x[0-9A-Fa-f]{2})+")
-_BLOB = re.compile(r"[A-Za-z0-9+/_-]{16,}={0,2}")
+_BLOB = re.compile(r"[A-Za-z0-9+/_-]{%d,}(?:\r?\n[\t ]*[A-Za-z0-9+/_-]+)*={0,2}" % LEAST_BLOB)
+_LINE = re.compile(r"[A-Za-z0-9+/_-]+=*")
+_SEPARATOR = re.compile(r"[/_-]")
+_CONTROL = re.compile(rb"[\x00-\x08\x0b\x0c\x0e-\x1f]")
 
 
 def scan(text: str) -> list[tuple[str, int, int]]:
@@ -78,31 +88,91 @@ def _without_escapes(text: str, starts: np.ndarray, ends: np.ndarray) -> tuple[s
     return "".join([*parts, text[last:]]), np.concatenate([*from_, starts[last:]]), np.concatenate([*to, ends[last:]])
 
 
-def _inflate(raw: bytes) -> bytes | None:
-    """What compressed bytes hold, the bytes themselves if they are not compressed, None if too large."""
-    while raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 1 and int.from_bytes(raw[:2]) % 31 == 0:
+def _is_packed(raw: bytes) -> bool:
+    return raw[:2] == b"\x1f\x8b" or raw[:1] == b"\x78" and len(raw) > 1 and int.from_bytes(raw[:2]) % 31 == 0
+
+
+def _inflate(raw: bytes) -> tuple[bytes | None, int]:
+    """What compressed bytes hold, None if too large, and how many bytes it took; 0 if they are not compressed."""
+    used = 0
+    while _is_packed(raw):
         stream = zlib.decompressobj(wbits=47)
         try:
             inflated = stream.decompress(raw, MOST_INFLATED)
         except zlib.error:
-            return raw
+            break
+        used = used or len(raw) - len(stream.unused_data)
         if stream.unconsumed_tail:
-            return None
+            return None, used
         if inflated == raw or not inflated:
-            return inflated
+            return inflated, used
         raw = inflated
-    return raw
+    return raw, used
 
 
-def _blob_text(blob: str) -> str | None:
-    """The text inside a base64 blob: '' if there is none, None if it is too large."""
-    body = blob.rstrip("=").replace("-", "+").replace("_", "/")
+def _from_base64(body: str) -> bytes:
     body = body[: len(body) - (len(body) % 4 == 1)]
+    return binascii.a2b_base64(body + "=" * (-len(body) % 4))
+
+
+def _valid_bytes(raw: bytes) -> int:
+    """How many bytes from the start are UTF-8."""
     try:
-        raw = _inflate(base64.b64decode(body + "=" * (-len(body) % 4)))
-        return None if raw is None else raw.decode("utf-8")
-    except (binascii.Error, UnicodeDecodeError):
-        return ""
+        raw.decode("utf-8")
+    except UnicodeDecodeError as error:
+        return error.start
+    return len(raw)
+
+
+def _blob_lines(layer: str) -> Iterator[list[tuple[int, int]]]:
+    """The lines of every base64 blob: all of one length, except a shorter last and a first with something before it."""
+    for m in _BLOB.finditer(layer):
+        lines = [x.span() for x in _LINE.finditer(layer, *m.span())]
+        sizes = [b - a for a, b in lines]
+        first = 0
+        for k in range(1, len(lines) + 1):
+            if k == len(lines) or sizes[k] > sizes[k - 1] or sizes[k] % 4 or k > first + 1 and sizes[k - 1] != sizes[first + 1]:
+                yield lines[first:k]
+                first = k
+
+
+def _texts_in(blob: str, line_ends: list[int]) -> list[tuple[int, int, str | None]]:
+    """(start, end, text) of what a blob without line breaks holds; the text is None if it is too large."""
+    body = blob.rstrip("=").replace("-", "+").replace("_", "/")
+    found, free, broken = [], 0, [-1] * 4
+    for start in sorted({0, *line_ends[:-1], *(m.end() for m in _SEPARATOR.finditer(blob))}):
+        # What cannot be read from one start cannot from a later one of the same alignment either.
+        if start < free or len(body) - start < LEAST_BLOB or start <= broken[start % 4]:
+            continue
+        head = _from_base64(body[start : start + 64])
+        if not _is_packed(head) and _valid_bytes(head) < len(head) - 3:
+            continue
+        line = bisect_right(line_ends, start)
+        raw = _from_base64(body[start:])
+        inside, used = _inflate(raw)
+        if used:
+            free = line_ends[bisect_left(line_ends, min(start + -(-used * 4 // 3), len(body)))]
+            if inside is None or _valid_bytes(inside) == len(inside) > 0:
+                found.append((start, free, None if inside is None else inside.decode("utf-8")))
+            continue
+        if line_ends[line] - start < LEAST_WRAPPED and line < len(line_ends) - 1:
+            raw = _from_base64(body[start : line_ends[line]])
+        valid = _valid_bytes(raw)
+        reach = start + valid * 4 // 3
+        if valid == len(raw):
+            last = bisect_left(line_ends, min(reach, len(body)))
+            # A word on the next line can look like a last line.
+            if last > line and blob[-1] != "=" and _CONTROL.search(raw, (line_ends[last - 1] - start) * 3 // 4):
+                last -= 1
+        else:
+            last = bisect_right(line_ends, reach) - 1
+        if last < line:
+            broken[start % 4] = reach
+            continue
+        free = line_ends[last]
+        if free - start >= LEAST_BLOB:
+            found.append((start, free, raw[: -(-(free - start) * 3 // 4)].decode("utf-8", "ignore")))
+    return found
 
 
 def _unescaped(text: str) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
@@ -118,17 +188,21 @@ class Layers:
     """The layers behind one text, each read once."""
 
     def __init__(self) -> None:
-        self.blobs: dict[str, str | None] = {}
+        self.blobs: dict[tuple[str, int], list[tuple[int, int, str | None]]] = {}
         self.read: dict[str, tuple[dict[int, str], list[str]]] = {}
         self.all: dict[str, dict[int, str]] = {}
 
     def encoded(self, layer: str) -> Iterator[tuple[int, int, str | None]]:
         """(start, end, text) of everything in base64 in a layer."""
-        for m in _BLOB.finditer(layer):
-            if m[0] not in self.blobs:
-                self.blobs[m[0]] = _blob_text(m[0])
-            if self.blobs[m[0]] != "":
-                yield m.start(), m.end(), self.blobs[m[0]]
+        for lines in _blob_lines(layer):
+            blob = "".join(layer[a:b] for a, b in lines)
+            ends = list(accumulate(b - a for a, b in lines))
+            key = (blob, ends[0])
+            if key not in self.blobs:
+                self.blobs[key] = _texts_in(blob, ends)
+            for start, end, inside in self.blobs[key]:
+                first, last = bisect_right(ends, start), bisect_left(ends, end)
+                yield lines[first][1] - ends[first] + start, lines[last][1] - ends[last] + end, inside
 
     def _own(self, text: str) -> tuple[dict[int, str], list[str]]:
         """The first value of each kind in a layer itself, and the layers right behind it."""
