@@ -38,6 +38,18 @@ def test_toxic_documents_held_out(spark, documents):
     assert {r.score for r in toxicity.toxic_passages(docs, toxicity.fit(docs, labels.limit(0))).collect()} == {0.0}
 
 
+def test_scores_do_not_depend_on_the_sample(spark, documents, monkeypatch):
+    rng = random.Random(5)
+    # One in nine is toxic; some toxic texts lack the made-up words and some clean ones have them.
+    rows = [(k, " ".join(rng.choices(WORDS, k=60) + rng.choices(["wrolish", "grimble"], k=rng.choice([0, 1, 2, 3] if k % 9 == 0 else [0] * 9 + [1, 2]))))
+            for k in range(4500)]
+    docs, labels = documents(rows), spark.createDataFrame([(k, int(k % 9 == 0)) for k in range(4500)], "doc_id bigint, toxic int")
+    for most in (10_000, 300):
+        monkeypatch.setattr(toxicity, "MOST_LABELLED", most)
+        mean = toxicity.toxic_passages(docs, toxicity.fit(docs, labels)).agg(F.avg("score")).first()[0]
+        assert mean == pytest.approx(1 / 9, abs=0.03), most
+
+
 def test_targets_follow_repeated_sharing(spark):
     sizes = {"a": 100, "b": 5000, "c": 40, "d": 900, None: 700}
     totals = spark.createDataFrame(list(sizes.items()), "source string, source_size bigint")

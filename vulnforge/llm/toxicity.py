@@ -1,7 +1,9 @@
 """Find toxic passages as the best-scoring runs of words and turn them into a calibrated score.
 
 A model is fitted on at most ``MOST_LABELLED`` labelled documents of each
-class, the first ones by a hash of doc_id.  Words are known by their first
+class, the first ones by a hash of doc_id.  Each counts for as many labelled
+documents of its class as it stands for, so scores do not depend on how many
+there are.  Words are known by their first
 letters (``STEM_LENGTHS``).  A stem's weight is its log-odds between toxic
 and other documents under a Dirichlet prior that follows the frequencies in
 both together.  Only stems are kept whose surplus in toxic documents is
@@ -118,15 +120,23 @@ def chance_decay(weights: list[float], shares: list[float]) -> float:
     return low
 
 
-def logistic_fit(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of P(y = 1 | x), by Newton steps with a weak pull towards zero."""
+def logistic_fit(x: np.ndarray, y: np.ndarray, counts: np.ndarray) -> tuple[float, float]:
+    """Slope and offset of P(y = 1 | x), by Newton steps with a weak pull towards zero; a row stands for ``counts`` rows."""
     x = np.clip(x, -50, 50)
     beta, design = np.zeros(2), np.column_stack([x, np.ones(len(x))])
+
+    def loss(at: np.ndarray) -> float:
+        z = design @ at
+        return float(counts @ (np.logaddexp(0, z) - y * z)) + 5e-4 * float(at @ at)
+
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ beta))
-        w = p * (1 - p)
-        step = np.linalg.solve(design.T @ (design * w[:, None]) + 1e-3 * np.eye(2), design.T @ (y - p) - 1e-3 * beta)
-        beta += np.clip(step, -2, 2)
+        w = counts * p * (1 - p)
+        step = np.linalg.solve(design.T @ (design * w[:, None]) + 1e-3 * np.eye(2), design.T @ (counts * (y - p)) - 1e-3 * beta)
+        # A full step can overshoot where the curve is flat.
+        while np.abs(step).max() >= 1e-6 and loss(beta + step) > loss(beta):
+            step = step / 2
+        beta += step
         if np.abs(step).max() < 1e-6:
             break
     return float(beta[0]), float(beta[1])
@@ -136,6 +146,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     """Fit a model on labelled documents that are not held out."""
     known = labels.select(F.col("doc_id").alias("labelled_id"), F.col("toxic").cast("int").alias("toxic")).filter(
         F.col("toxic").isin(0, 1) & F.col("labelled_id").isNotNull() & ~held_out("labelled_id")).distinct()
+    sizes = dict(known.groupBy("toxic").count().collect())
+    good_for, bad_for = (max(1.0, sizes.get(k, 0) / MOST_LABELLED) for k in (0, 1))
     order = [F.xxhash64("labelled_id"), "labelled_id"]
     picked = [known.filter(F.col("toxic") == k).orderBy(*order).limit(MOST_LABELLED) for k in (0, 1)]
     sample, fits = checked_side(picked[0].unionByName(picked[1]))
@@ -151,7 +163,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
         return Model({})
     both = F.col("bad") + F.col("good")
     share = sums["bad"] / (sums["bad"] + sums["good"])
-    prior = F.lit(PRIOR_COUNT / (sums["bad"] + sums["good"])) * both
+    prior = F.lit(PRIOR_COUNT / (bad_for * sums["bad"] + good_for * sums["good"])) * (bad_for * F.col("bad") + good_for * F.col("good"))
     bad, good = F.col("bad") + prior, F.col("good") + prior
     weight = F.log(bad / (F.lit(sums["bad"] + PRIOR_COUNT) - bad)) - F.log(good / (F.lit(sums["good"] + PRIOR_COUNT) - good))
     # Log-likelihood gain of the stem's own split over the split of all stems.
@@ -164,7 +176,8 @@ def fit(docs: DataFrame, labels: DataFrame) -> Model:
     model.decay = chance_decay([r["weight"] for r in clear], shares)
     seen = map_texts(coded, "doc_id", "text", lambda t: (model.evidence(t)[0],), "evidence double").select(
         "evidence", is_toxic.cast("double").alias("bad")).toPandas()
-    model.slope, model.offset = logistic_fit(seen["evidence"].to_numpy(), seen["bad"].to_numpy())
+    is_bad = seen["bad"].to_numpy()
+    model.slope, model.offset = logistic_fit(seen["evidence"].to_numpy(), is_bad, np.where(is_bad == 1, bad_for, good_for))
     return model
 
 
