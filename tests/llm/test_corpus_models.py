@@ -28,6 +28,21 @@ def test_leaks_with_edits(spark, documents):
     assert {r.doc_id for r in decontamination.without_leaks(documents(rows), table).select("doc_id").collect()} >= {*range(200, 220), 300, 301}
 
 
+def test_leaks_of_long_and_short_items():
+    rng = random.Random(6)
+    words = [a + b for a in WORDS for b in WORDS[:20]]
+    items = [(k, " ".join(rng.choices(words, k=200))) for k in range(12)] + [(50, "seven words that stand here for word"), (51, "one")]
+    index = decontamination.ItemIndex(items)
+    for k in range(12):
+        text = items[k][1].split()
+        for place in rng.sample(range(200), 50):
+            text[place] = rng.choice(["changed", "", text[place] + " more"])
+        found = index.leaks(" ".join(rng.choices(words, k=40) + text + rng.choices(words, k=40)))
+        assert [item for item, *_ in found] == [k]
+    assert index.leaks("See: Seven words that stand here for word one") == [(50, 1, 8, 0), (51, 8, 9, 0)]
+    assert index.leaks("seven words that stand here for words") == []
+
+
 def test_toxic_documents_held_out(spark, documents):
     rng = random.Random(4)
     rows = [(k, " ".join(rng.choices(WORDS, k=60) + rng.choices(["wrolish", "grimble"], k=3) * (k % 4 == 0))) for k in range(600)]

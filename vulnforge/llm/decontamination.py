@@ -2,17 +2,19 @@
 
 Distances are edits of words.  A random walk over a passage (advance or stay,
 by a random bit of the current word) turns few edits into few differing
-places, so samples of places are often equal for similar passages.  Every
-item-sized window near a shared word triple is walked, looked up by its
-samples, and what matches an item is verified by its exact edit distance.
-``WALKS`` walks with ``TABLES`` samples each find a passage at the edit limit
-with a probability above 0.99 and an unchanged one always.
-
-An item may differ from the text in up to ``MOST_EDITS`` of its words; a
-window within that distance must share word triples with the item, which is
-why windows without them are not walked.  Items under ``LEAST_WORDS`` words
-cannot be told from chance and never match.  A missing text has no passages;
-repeated rows give repeated results; other columns are ignored.
+places, so samples of places are often equal for similar passages.  Few walks
+suffice for short passages only, so an item is looked up by pieces of at most
+``PIECE_WORDS`` words: at least one piece has no larger share of edits than the
+whole.  Every piece-sized window near a shared word triple is walked and looked
+up by its samples, and where one matches, the whole item is verified by its
+exact edit distance.  ``WALKS`` walks with ``TABLES`` samples each find a
+passage at the edit limit with a probability above 0.99 and an unchanged one
+always.  Items of exactly 8 words are found with 0.97, as two changed words can
+leave them without a triple.
+
+An item may differ from the text in up to ``MOST_EDITS`` of its words.  Items
+under ``LEAST_WORDS`` words match only word for word.  A missing text has no
+passages; repeated rows give repeated results; other columns are ignored.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ TABLES = 12
 SAMPLED = 3
 # Items compared in one pass over the documents.
 BLOCK_ITEMS = 20_000
+# Longer items are looked up by pieces of at most so many words.
+PIECE_WORDS = 30
 LEAKS = "array<struct<item_id: bigint, start: int, end: int, edits: int>>"
 _FILTER_BITS = 22
 
@@ -81,16 +85,35 @@ def closest(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return int(cost[end]), int(start[end]), end
 
 
+def runs_of(words: np.ndarray, n: int) -> np.ndarray:
+    """A hash of every ``n`` words in a row."""
+    total = np.zeros(max(len(words) - n + 1, 0), np.uint64)
+    for k in range(n if len(total) else 0):
+        total = mix(total * np.uint64(0x9E3779B97F4A7C15) + words[k : k + len(total)])
+    return total
+
+
 class ItemIndex:
-    """Benchmark items by their word triples and by the samples of their walks."""
+    """Benchmark items by the word triples of their pieces and by the samples of the pieces' walks."""
 
     def __init__(self, items: list[tuple[int, str]]) -> None:
         words = [(i, word_hashes(t)) for i, t in items if i is not None]
+        self.short: dict[int, dict[int, list[int]]] = defaultdict(lambda: defaultdict(list))
+        for i, w in words:
+            if 0 < len(w) < LEAST_WORDS:
+                self.short[len(w)][int(runs_of(w, len(w))[0])].append(i)
+        self.short = {n: dict(known) for n, known in self.short.items()}
         self.items = [(i, w) for i, w in words if len(w) >= LEAST_WORDS]
-        self.limits = np.array([int(MOST_EDITS * len(w)) for _, w in self.items], np.int64)
-        self.sizes = np.array([len(w) for _, w in self.items], np.int64)
-        self.needed = np.maximum(1, self.sizes - 2 - 3 * self.limits)
-        found = [triples(w) for _, w in self.items]
+        # (item, first word) of every piece.
+        self.pieces, texts = [], []
+        for k, (_, w) in enumerate(self.items):
+            count = -(-len(w) // PIECE_WORDS)
+            cuts = [len(w) * c // count for c in range(count + 1)]
+            self.pieces += [(k, a) for a in cuts[:-1]]
+            texts += [w[a:b] for a, b in zip(cuts[:-1], cuts[1:], strict=True)]
+        self.sizes = np.array([len(w) for w in texts], np.int64)
+        self.needed = np.maximum(1, self.sizes - 2 - 3 * (MOST_EDITS * self.sizes).astype(np.int64))
+        found = [triples(w) for w in texts]
         values = np.concatenate([np.empty(0, np.uint64), *found])
         order = np.argsort(values, kind="stable")
         self.values = values[order]
@@ -104,12 +127,12 @@ class ItemIndex:
             by_size[int(n)].append(k)
         for n, members in by_size.items():
             table = self.tables[n] = defaultdict(list)
-            for k, keys in zip(members, walk_samples(np.array([self.items[k][1] for k in members])), strict=True):
+            for k, keys in zip(members, walk_samples(np.array([texts[k] for k in members])), strict=True):
                 for slot, key in enumerate(keys.tolist()):
                     table[slot, key].append(k)
 
     def _starts(self, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Per item length, where windows could begin that share enough triples with an item."""
+        """Per piece length, where windows could begin that share enough triples with a piece."""
         found = triples(words)
         at = np.flatnonzero(self.maybe[found >> np.uint64(64 - _FILTER_BITS)])
         low, high = (np.searchsorted(self.values, found[at], side) for side in ("left", "right"))
@@ -118,32 +141,55 @@ class ItemIndex:
             return
         rows = np.repeat(low, n) + np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         owner, start = self.owner[rows], np.repeat(at, n) - self.place[rows]
-        enough = np.bincount(owner, minlength=len(self.items))[owner] >= self.needed[owner]
+        enough = np.bincount(owner, minlength=len(self.pieces))[owner] >= self.needed[owner]
         for size in np.unique(self.sizes[owner[enough]]):
             yield int(size), np.unique(np.maximum(start[enough & (self.sizes[owner] == size)], 0))
 
     def leaks(self, text: str) -> list[tuple[int, int, int, int]]:
         """(item_id, first word, word after the last, edits) of the closest passage of every item found."""
-        if not self.items:
-            return []
-        words, best = word_hashes(text), {}
-        for size, starts in self._starts(words):
+        words = word_hashes(text)
+        found = self._exact(words)
+        for item, starts in self._candidates(words).items():
+            item_id, wanted = self.items[item]
+            limit = int(MOST_EDITS * len(wanted))
+            places = np.unique(starts)
+            # Starts near each other are verified together.
+            close = np.split(places, np.flatnonzero(np.diff(places) > limit) + 1)
+            best = None
+            for near in close:
+                first = max(0, int(near[0]) - limit)
+                edits, a, b = closest(wanted, words[first : max(0, int(near[-1]) + len(wanted) + limit)])
+                if edits <= limit and (best is None or edits < best[2]):
+                    best = first + a, first + b, edits
+                if edits == 0:
+                    break
+            if best is not None:
+                found.append((item_id, *best))
+        return sorted(found)
+
+    def _exact(self, words: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """The first place of every short item."""
+        found = []
+        for n, known in self.short.items():
+            runs = runs_of(words, n)
+            values, places = np.unique(runs, return_index=True)
+            wanted = np.isin(values, np.fromiter(known, np.uint64, len(known)))
+            for value, place in zip(values[wanted].tolist(), places[wanted].tolist(), strict=True):
+                found += [(i, place, place + n, 0) for i in known[value]]
+        return found
+
+    def _candidates(self, words: np.ndarray) -> dict[int, list[int]]:
+        """Where items could begin, by the pieces whose samples match a window."""
+        candidates: dict[int, list[int]] = defaultdict(list)
+        for size, starts in self._starts(words) if self.items else ():
             padded = np.concatenate([words, np.zeros(size, np.uint64)])
             for k in range(0, len(starts), 4096):
                 block = starts[k : k + 4096]
-                candidates = set()
                 for start, keys in zip(block.tolist(), walk_samples(padded[block[:, None] + np.arange(size)]).tolist(), strict=True):
-                    for slot, key in enumerate(keys):
-                        candidates.update((item, start) for item in self.tables[size].get((slot, key), ()))
-                for item, start in sorted(candidates):
-                    if best.get(item, (1,))[0] == 0:
-                        continue
-                    limit = int(self.limits[item])
-                    first = max(0, start - limit)
-                    edits, a, b = closest(self.items[item][1], words[first : start + size + limit])
-                    if edits <= limit:
-                        best[item] = min(best.get(item, (edits, first + a, first + b)), (edits, first + a, first + b))
-        return sorted((self.items[k][0], a, b, edits) for k, (edits, a, b) in best.items())
+                    for piece in {p for slot, key in enumerate(keys) for p in self.tables[size].get((slot, key), ())}:
+                        item, before = self.pieces[piece]
+                        candidates[item].append(start - before)
+        return candidates
 
 
 def item_blocks(items: DataFrame) -> Iterator[ItemIndex]:
