@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import TOKENIZER
-from vulnforge.llm.packed_tokens import END_ID, WordCache, pack, token_digests, unpack
+from vulnforge.llm.packed_tokens import END_ID, pack, token_digests, unpack
 
 TOKENS = Tokenizer.from_file(TOKENIZER)
 
@@ -22,12 +22,6 @@ def test_any_slice_unpacks(width, ids, data):
     assert unpack(pack(ids, width), width, first, count).tolist() == ids[first:first + count].tolist()
 
 
-@settings(deadline=None, max_examples=200)
-@given(st.text(st.sampled_from(list("ab,.' \n\té1\x1f\xa0#")), max_size=30))
-def test_word_by_word_equals_whole_text(text):
-    assert WordCache(TOKENS).encode([text])[0].tolist() == TOKENS.encode(text, add_special_tokens=False).ids
-
-
 def test_documents_come_back_in_order(documents):
     rows = [(9, "Some words, twice. Some words, twice."), (2, None), (5, ""), (7, "long " * 30_000), (5, "a  b\n\n c ")]
     got = [tuple(r) for r in token_digests(documents(rows), TOKENIZER).orderBy("start").collect()]

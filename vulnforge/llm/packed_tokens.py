@@ -16,8 +16,6 @@ each other.  An empty table gives an empty dataset.
 from __future__ import annotations
 
 import os
-import re
-from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -28,17 +26,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vulnforge.llm.texts import arrow_fields, map_batches, read_table
+from vulnforge.llm.token_cache import TokenCache, byte_level_parts, slices
 from vulnforge.session import scratch_folder
 
 BLOCK_TOKENS = 1 << 16
 END_ID = 2
 VOCABULARY_FILE = "byte_bpe_50k.json"
-# Encoded words a worker keeps; it starts over when they are full.
-KEPT_WORDS = 1_500_000
-ENCODED_TOGETHER = 1000
 BLOCKS = ("shard int, first_token bigint, n_tokens int, width int, packed binary, doc_ids array<bigint>, "
           "doc_lengths array<int>")
-_WORD_START = re.compile(r" (?=\S)")
 
 
 def pack(ids: np.ndarray, width: int) -> bytes:
@@ -56,43 +51,13 @@ def unpack(packed: bytes, width: int, first: int, count: int) -> np.ndarray:
     return np.packbits(out, axis=1, bitorder="little").view("<u4").reshape(count)
 
 
-class WordCache(dict):
-    """Ids, as bytes, of a space and the characters up to the next word.
-
-    The vocabulary's splitting pattern always breaks before a space that a
-    word follows, so a text's ids are those of its parts in a row.
-    """
-
-    def __init__(self, tokenizer) -> None:
-        self.tokenizer = tokenizer
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def encode(self, texts: list[str]) -> list[np.ndarray]:
-        """Ids of every text; words not met before are encoded together."""
-        if len(self) > KEPT_WORDS:
-            self.clear()
-        split = [_WORD_START.split(t) for t in texts]
-        new = {part for parts in split for part in parts[1:]} - self.keys()
-        # A comma or full stop after letters is a piece of its own.
-        marked = {part for part in new if part[-1] in ",." and part[:-1].isalpha()}
-        plain = list((new - marked) | ({part[:-1] for part in marked} - self.keys()))
-        self.update(zip(plain, self._ids([" " + part for part in plain]), strict=True))
-        marks = dict(zip(",.", self._ids([",", "."]), strict=True))
-        self.update((part, self[part[:-1]] + marks[part[-1]]) for part in marked)
-        firsts = self._ids([parts[0] for parts in split])
-        return [np.frombuffer(first + b"".join(map(self.__getitem__, parts[1:])), dtype="<u4")
-                for first, parts in zip(firsts, split, strict=True)]
-
-
 @cache
-def word_cache(tokenizer_file: str) -> WordCache:
-    """One cache per worker process, kept from task to task."""
+def token_cache(tokenizer_file: str) -> tuple[TokenCache, int]:
+    """One cache per worker process, kept from task to task, and the size of its vocabulary."""
     from tokenizers import Tokenizer
 
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    return WordCache(Tokenizer.from_file(tokenizer_file))
+    tokenizer = Tokenizer.from_file(tokenizer_file)
+    return TokenCache(byte_level_parts(tokenizer)), tokenizer.get_vocab_size()
 
 
 def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int = END_ID) -> None:
@@ -100,22 +65,22 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int =
     fields = arrow_fields(BLOCKS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, shard = word_cache(tokenizer_file), TaskContext.get().partitionId()
-        width = max(words.tokenizer.get_vocab_size() - 1, end_id).bit_length()
+        (tokens, vocabulary), shard = token_cache(tokenizer_file), TaskContext.get().partitionId()
+        width = max(vocabulary - 1, end_id).bit_length()
         first, ids, doc_ids, held = 0, [], [], 0
-        end = np.array([end_id], dtype="<u4")
 
         def encoded(part: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
-            return zip(part.column(0).to_pylist(), words.encode([t or "" for t in part.column(1).to_pylist()]), strict=True)
+            found, counts = tokens.encode(part.column(1).fill_null(""))
+            ends = np.cumsum(counts)
+            with_ends = np.insert(found, ends, end_id)
+            return zip(part.column(0).to_pylist(), np.split(with_ends, ends[:-1] + np.arange(1, len(ends))), strict=True)
 
         def block() -> pa.RecordBatch:
             row = (shard, first, held, width, pack(np.concatenate(ids), width), doc_ids, [len(x) for x in ids])
             return pa.RecordBatch.from_arrays([pa.array([v], type=f.type) for v, f in zip(row, fields, strict=True)],
                                               names=[f.name for f in fields])
 
-        for doc_id, text_ids in (row for batch in batches for k in range(0, len(batch), ENCODED_TOGETHER)
-                                 for row in encoded(batch.slice(k, ENCODED_TOGETHER))):
-            found = np.concatenate([text_ids, end])
+        for doc_id, found in (row for batch in batches for part in slices(batch, 1) for row in encoded(part)):
             ids.append(found)
             doc_ids.append(doc_id)
             held += len(found)
