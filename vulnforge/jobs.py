@@ -451,7 +451,7 @@ def refresh_pass(spark: SparkSession, tables_dir: str, output_root: str | None =
     the session's shared checkpoint folder).
     """
     root = output_root or scratch_folder(spark, "passes")
-    return rf.refresh_pass(spark, pass_inputs(spark, tables_dir), root, strict)
+    return pb.until_committed(lambda: rf.refresh_pass(spark, pass_inputs(spark, tables_dir), root, strict))
 
 
 def publish_pass(spark: SparkSession, tables_dir: str, output_root: str | None = None) -> DataFrame:

@@ -85,6 +85,13 @@ def resolve_deprecations(items: DataFrame) -> DataFrame:
     return keep_where(r, F.col("reason").isNull(), [*ITEM_ID, "name23", "resolved_name", "redirected"])
 
 
+def name_outcomes(items: DataFrame) -> DataFrame:
+    """What live items came to, per file and distinct outcome: snapshot_id, name23, resolved_name, reason, items."""
+    r = _resolution(live_dictionary_items(items))
+    name = F.when(F.col("reason").isNull(), F.col("resolved_name"))
+    return r.groupBy("snapshot_id", "name23", name.alias("resolved_name"), "reason").agg(F.count(F.lit(1)).alias("items"))
+
+
 def resolved_names(items: DataFrame) -> DataFrame:
     """Names items stand for, parsed: snapshot_id, item_pos, part, KEY, version, update."""
     r = _resolution(live_dictionary_items(items))

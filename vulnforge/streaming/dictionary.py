@@ -27,7 +27,7 @@ def start_dictionary_stream(spark: SparkSession, landing_dir: str, root: str, it
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     items = reader.parquet(landing_dir)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         if pb.batch_committed(spark, root, NAME, batch_id):
             return
         base = pb.latest_pass(spark, root)
@@ -43,6 +43,9 @@ def start_dictionary_stream(spark: SparkSession, landing_dir: str, root: str, it
         tables["dictionary_source"] = spark.createDataFrame([(newest,)], "snapshot_id bigint")
         pb.publish(spark, root, tables, None, base, NAME, batch_id)
 
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        pb.until_committed(lambda: apply(batch, batch_id))
+
     writer = items.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_stream", NAME))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 hour")
     return writer.start()

@@ -95,7 +95,7 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, root: str, stored
     items = reader.parquet(landing_dir)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, batch, batch_id, root, stored, snapshots)
+        pb.until_committed(lambda: apply_batch(spark, batch, batch_id, root, stored, snapshots))
 
     writer = items.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_stream", NAME))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)

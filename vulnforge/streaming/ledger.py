@@ -31,12 +31,15 @@ def start_ledger_stream(spark: SparkSession, log_dir: str, root: str, state: Dat
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     attempts = reader.parquet(log_dir)
 
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, batch_id: int) -> None:
         if pb.batch_committed(spark, root, NAME, batch_id):
             return
         base = pb.latest_pass(spark, root)
         pb.publish(spark, root, *ledger_tables(spark, root, batch, state), base, NAME, batch_id)
 
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
+        pb.until_committed(lambda: apply(batch, batch_id))
+
     writer = attempts.writeStream.foreachBatch(each_batch).option("checkpointLocation", os.path.join(root, "_stream", NAME))
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime="1 minute")
     return writer.start()
