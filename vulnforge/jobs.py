@@ -265,6 +265,23 @@ def revision_landing_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.revision_landing_latency(_items(spark, tables_dir), load_table(spark, tables_dir, "feed_snapshots"))
 
 
+def product_cve_timeline(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many CVEs name each product after every day on which that changed."""
+    return rp.product_cve_timeline(revision_product_diff(spark, tables_dir), load_table(spark, tables_dir, "feed_snapshots"),
+                                   load_table(spark, tables_dir, "stored_cves"))
+
+
+def stored_cves_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stored CVEs whose matches today's rules would read otherwise."""
+    return rv.stored_drift(_items(spark, tables_dir), _stored(spark, tables_dir))
+
+
+def version_status_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dictionary versions that the landed revisions made vulnerable or cleared."""
+    before, after = vulnerable_cpes_from_stored(spark, tables_dir), vulnerable_cpes_refresh(spark, tables_dir)
+    return rg.status_changes(dc.dictionary_versions(_dict(spark, tables_dir)), materialize(before), materialize(after))
+
+
 def co_affected_product_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Connected components of products linked through shared CVEs."""
     nodes, edges = gr.star_edges(_current(spark, tables_dir, "cpe_pairs"))

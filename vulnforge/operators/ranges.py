@@ -197,6 +197,47 @@ def _key_match(left: DataFrame, right: DataFrame):
     return cond
 
 
+def _coverage_events(ranges: DataFrame, weight: int) -> DataFrame:
+    """Where every range opens and closes in version order, as ``weight`` and ``-weight``.
+
+    Step 1 of a version belongs to the version itself; a range that includes
+    it opens before (step 0) and closes after it (step 2).  Ranges that close
+    before they open hold no version and are left out.
+    """
+    start = F.struct(F.coalesce(version_key(F.col("start_version")), F.lit("")).alias("k"),
+                     F.when(F.col("start_version_excluded"), 2).otherwise(0).alias("step"))
+    end = F.when(F.col("end_version").isNotNull(), F.struct(
+        version_key(F.col("end_version")).alias("k"), F.when(F.col("end_version_excluded"), 0).otherwise(2).alias("step")))
+    placed = ranges.select(*KEY, start.alias("opens"), end.alias("closes")).filter("closes IS NULL OR opens <= closes")
+    events = F.array(F.struct(F.col("opens").alias("at"), F.lit(weight).alias("open")), F.struct(F.col("closes").alias("at"), F.lit(-weight).alias("open")))
+    return placed.select(*KEY, F.inline(events)).filter("at IS NOT NULL").select(*KEY, "at.k", "at.step", F.lit(None).cast("string").alias("version"), "open")
+
+
+def status_changes(versions: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Versions of (KEY, version) that only one of two range tables covers: KEY, version, change.
+
+    change is 'affected' when only ``after`` covers the version, else
+    'cleared'.  One sweep per KEY counts the open ranges of both tables at
+    every version, so no version is ever paired with a range; only KEYs whose
+    ranges differ take part.
+    """
+    tables = before.select(*RANGE_ROW, F.lit(-1).alias("side")).unionByName(after.select(*RANGE_ROW, F.lit(1).alias("side")))
+    changed = tables.groupBy(*RANGE_ROW).agg(F.sum("side").alias("side")).filter("side != 0").select(*KEY).distinct()
+    keys, small = checked_side(changed)
+    keys = F.broadcast(keys) if small else keys
+
+    def touched(df: DataFrame) -> DataFrame:
+        return df.join(keys, _key_match(df, keys), "left_semi")
+
+    probes = touched(versions).select(*KEY, version_key(F.col("version")).alias("k"), F.lit(1).alias("step"), "version", F.lit(0).cast("bigint").alias("open"))
+    # Both counts share one number: neither is ever negative, and the first stays below 2^32.
+    events = probes.unionByName(_coverage_events(touched(before), 1)).unionByName(_coverage_events(touched(after), 1 << 32))
+    counted = prefix_scan(events, list(KEY), [F.col("k"), F.col("step")], F.col("open"), "sum", "covering").filter("version IS NOT NULL")
+    covered_before, covered_after = F.col("covering") % (1 << 32) > 0, F.shiftright("covering", 32) > 0
+    change = F.when(covered_after, F.lit("affected")).otherwise(F.lit("cleared"))
+    return counted.filter(covered_before != covered_after).select(*KEY, "version", change.alias("change"))
+
+
 def _positional_columns() -> str:
     keys = ", ".join(f"x[{i + 1}] AS {k}" for i, k in enumerate(KEY))
     flags = ", ".join(f"CASE x[{i}] WHEN 'true' THEN true WHEN 'false' THEN false END AS {n}"

@@ -191,3 +191,22 @@ def unsupported_config_entries(items: DataFrame) -> DataFrame:
         F.count_if("is_first").alias("items"),
         F.count_if(F.col("is_first") & F.col("sup")).alias("also_supported"),
     )
+
+
+def product_cve_timeline(changes: DataFrame, snapshots: DataFrame, cves: DataFrame) -> DataFrame:
+    """CVEs per product after every day with changes: cpe_pair, day, added, removed, n_cves.
+
+    ``changes`` are those of ``revision_product_diff``, dated by the UTC day
+    on which their file landed.  Counts start from ``cves``, the table before
+    the first file, and from changes of files without a landing time.
+    """
+    landed = snapshots.select("snapshot_id", utc_day(F.col("landed_at")).alias("day"))
+    landed, small = checked_side(landed)
+    dated = changes.join(F.broadcast(landed) if small else landed, "snapshot_id", "left")
+    moves = dated.select("cpe_pair", "day", (F.col("change") == "added").cast("bigint").alias("added"), (F.col("change") == "removed").cast("bigint").alias("removed"))
+    start = cves.select(F.explode(F.array_distinct("cpe_pairs")).alias("cpe_pair"), F.lit(None).cast("date").alias("day"),
+                        F.lit(1).cast("bigint").alias("added"), F.lit(0).cast("bigint").alias("removed"))
+    daily = moves.unionByName(start).groupBy("cpe_pair", "day").agg(F.sum("added").alias("added"), F.sum("removed").alias("removed"))
+    # One row per day at most, the opening balance first.
+    so_far = Window.partitionBy("cpe_pair").orderBy(F.col("day").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    return daily.withColumn("n_cves", F.sum(F.col("added") - F.col("removed")).over(so_far)).filter("day IS NOT NULL")

@@ -211,3 +211,26 @@ def revision_product_diff(revisions: DataFrame) -> DataFrame:
     removed = with_prev.select("snapshot_id", "item_pos", "cve_id", F.lit("removed").alias("change"),
                                F.explode(F.array_except(old, new)).alias("cpe_pair"))
     return added.unionByName(removed)
+
+
+def stored_drift(items: DataFrame, cves: DataFrame) -> DataFrame:
+    """Stored CVEs next to what today's rules make of the same revision.
+
+    The upsert keeps a revision as it was read when it arrived, so a changed
+    rule never reaches it.  The source of a stored row is the first valid
+    arrival with its id and time.  Both match lists are compared as sets
+    inside the row.  Columns: cve_id, snapshot_id, item_pos, status
+    ('no_source', 'same' or 'drifted'), missing, extra.
+    """
+    arrival = F.struct(*ITEM_ID)
+    revisions = item_revisions(items).select(*ITEM_ID, "cve_id", "last_modified", "matches", "valid")
+    sources = revisions.groupBy("cve_id", "last_modified").agg(
+        F.min_by(F.struct(*ITEM_ID, "matches"), F.when(F.col("valid"), arrival)).alias("source"))
+    none = F.array().cast(cves.schema["matches"].dataType)
+    stored, read = F.coalesce("matches", none), F.coalesce(F.col("source")["matches"], none)
+    compared = cves.join(sources, ["cve_id", "last_modified"], "left").select(
+        "cve_id", F.col("source")["snapshot_id"].alias("snapshot_id"), F.col("source")["item_pos"].alias("item_pos"),
+        F.when(F.col("source").isNotNull(), F.size(F.array_except(read, stored))).cast("bigint").alias("missing"),
+        F.when(F.col("source").isNotNull(), F.size(F.array_except(stored, read))).cast("bigint").alias("extra"))
+    status = F.when(F.col("missing").isNull(), "no_source").when(F.col("missing") + F.col("extra") == 0, "same").otherwise("drifted")
+    return compared.select("cve_id", *ITEM_ID, status.alias("status"), "missing", "extra")
