@@ -1,13 +1,18 @@
 """Streams equal the batch jobs whatever the batch boundaries and across restarts; passes are atomic."""
 
+import json
 import os
 import tempfile
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
 from vulnforge import jobs
+from vulnforge.operators.joins import materialize
+from vulnforge.operators.ranges import expand_matches, vulnerable_ranges
+from vulnforge.operators.revisions import cves_from_stored, merged_cves, revision_table
 from vulnforge.plans import publish as pb
 from vulnforge.plans.refresh import PassInputs, refresh_pass
 from vulnforge.schemas import RANGE_ROW
@@ -101,7 +106,34 @@ def test_refresh_pass_is_atomic_and_idempotent(spark):
     assert _set(pb.read_table(spark, root, "vulnerability_sources")) == _set(jobs.source_ledger_update(spark, folder))
     # A table that another writer replaced meanwhile is not overwritten.
     with pytest.raises(pb.PassConflict):
-        pb.publish(spark, root, {"cves": spark.range(1)}, base=1)
+        pb.publish(spark, root, {"vulnerability_sources": spark.range(1)}, base=1)
+
+
+def _folders(spark, root, table):
+    latest = pb.latest_pass(spark, root)
+    return {r.part: r.path for r in pb.manifest(spark, root).filter(f"pass_id = {latest} AND table = '{table}'").collect()}
+
+
+def test_small_pass_leaves_other_parts_in_place(spark):
+    """A made-up revision of one CVE, with one product, after a pass over everything else."""
+    folder = tables(FOLDER)
+    inputs, root = jobs.pass_inputs(spark, folder), tempfile.mkdtemp()
+    refresh_pass(spark, inputs, root)
+    before = {t: (_folders(spark, root, t), _set(pb.read_table(spark, root, t))) for t in ("cves", "vulnerable_cpes")}
+    old = inputs.items.filter("cve.CVE_data_meta.ID IS NOT NULL AND publishedDate LIKE '%Z'").limit(1)
+    entry = {"vulnerable": True, "cpe23Uri": "cpe:2.3:a:acme:kettle:1.5:*:*:*:*:*:*:*"}
+    node = F.from_json(F.lit(json.dumps([{"operator": "OR", "cpe_match": [entry]}])), inputs.items.schema["configurations"].dataType["nodes"].dataType)
+    new = materialize(old.withColumn("lastModifiedDate", F.lit("2031-01-01T00:00Z")).withColumn("snapshot_id", F.lit(10**9).cast("bigint"))
+                      .withColumn("configurations", F.struct(F.lit("4.0").alias("CVE_data_version"), node.alias("nodes"))))
+    assert refresh_pass(spark, replace(inputs, items=new), root).first().accepted_revisions == 1
+    both = inputs.items.unionByName(new)
+    revisions = revision_table(both, cves_from_stored(inputs.stored_cves))
+    want = {"cves": merged_cves(revisions), "vulnerable_cpes": vulnerable_ranges(expand_matches(merged_cves(revisions)))}
+    for table, (folders, rows) in before.items():
+        now = _folders(spark, root, table)
+        changed = [part for part in now.keys() | folders.keys() if now.get(part) != folders.get(part) and part != -1]
+        assert 1 <= len(changed) < pb.PARTS / 2
+        assert _set(pb.read_table(spark, root, table)) == _set(want[table]) != rows
 
 
 def test_pass_and_streams_share_a_folder(spark):

@@ -476,7 +476,8 @@ def publish_pass(spark: SparkSession, tables_dir: str, output_root: str | None =
     root = output_root or scratch_folder(spark, "passes")
     refresh_pass(spark, tables_dir, root)
     latest = pb.latest_pass(spark, root)
-    m = pb.manifest(spark, root).filter(F.col("pass_id") == latest).select("table", "source_pass", "append").collect()
+    m = pb.manifest(spark, root).filter(F.col("pass_id") == latest).groupBy("table").agg(
+        F.max("source_pass").alias("source_pass"), F.first("append").alias("append")).collect()
     rows = []
     for r in m:
         table = pb.read_table(spark, root, r["table"])

@@ -180,10 +180,14 @@ def incremental_refresh(published: DataFrame, revisions: DataFrame) -> DataFrame
     """
     if revisions.filter("accepted").isEmpty():
         return published
-    touched, small = checked_side(touched_keys(revisions))
+    return refreshed_keys(published, touched_keys(revisions), revisions.filter("is_current"))
+
+
+def refreshed_keys(published: DataFrame, touched: DataFrame, cves: DataFrame) -> DataFrame:
+    """``published`` with the ranges of the ``touched`` KEYs made anew from ``cves``."""
+    touched, small = checked_side(touched)
     t = F.broadcast(touched) if small else touched
-    current = revisions.filter("is_current").select("cve_id", "matches")
-    rows = expand_matches(current).select(*RANGE_ROW)
+    rows = expand_matches(cves.select("cve_id", "matches")).select(*RANGE_ROW)
     affected = rows.join(t, _key_match(rows, t), "left_semi")
     carried = published.join(t, _key_match(published, t), "left_anti")
     return carried.select(*RANGE_ROW).unionByName(vulnerable_ranges(affected))

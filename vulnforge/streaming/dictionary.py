@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from vulnforge.operators import dictionary as dc
 from vulnforge.plans import publish as pb
+from vulnforge.plans.refresh import publish_start
 
 NAME = "dictionary"
 
@@ -26,6 +27,7 @@ def start_dictionary_stream(spark: SparkSession, landing_dir: str, root: str, it
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     items = reader.parquet(landing_dir)
+    publish_start(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         if pb.batch_committed(spark, root, NAME, batch_id):

@@ -23,11 +23,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from vulnforge.operators import feed_items as fi
-from vulnforge.operators import ranges as rg
 from vulnforge.operators import reports as rp
 from vulnforge.operators import revisions as rv
 from vulnforge.plans import publish as pb
-from vulnforge.plans.refresh import current_cves
+from vulnforge.plans.refresh import Upsert, publish_start
 
 NAME = "cve_feeds"
 
@@ -41,43 +40,24 @@ def _add_counts(previous: DataFrame | None, delta: DataFrame, keys: list[str], c
                              for c in counts])
 
 
-def _refreshed_ranges(spark: SparkSession, root: str, revisions: DataFrame) -> DataFrame:
-    """The range table after a batch: only the product keys it touched are recomputed once one is published."""
-    published = pb.read_table(spark, root, "vulnerable_cpes")
-    if published is None:
-        return rg.vulnerable_ranges(rg.expand_matches(rv.merged_cves(revisions)))
-    return rg.incremental_refresh(published, revisions)
-
-
 def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, root: str, stored: DataFrame,
                 snapshots: DataFrame | None) -> bool:
     """Apply one micro-batch of feed items and publish it as a pass; False if it was published before."""
     if pb.batch_committed(spark, root, NAME, batch_id):
         return False
     base = pb.latest_pass(spark, root)
-    cves = current_cves(spark, root, stored)
-    revisions = rv.revision_table(batch, cves).persist()
-    try:
-        accepted = revisions.filter("accepted")
-        any_accepted = not accepted.isEmpty()
-        log = rv.product_changes(revisions)
+    with Upsert(spark, root, batch, stored) as upsert:
+        log = rv.product_changes(upsert.revisions)
         counts = log.groupBy("cpe_vendor", "cpe_product").agg(F.count(F.lit(1)).alias("changes"))
-        replace = {
-            "cves": rv.merged_cves(revisions),
-            "change_counts": _add_counts(pb.read_table(spark, root, "change_counts"), counts,
-                                         ["cpe_vendor", "cpe_product"], ["changes"]),
-        }
+        replace = {"change_counts": _add_counts(pb.read_table(spark, root, "change_counts"), counts,
+                                                ["cpe_vendor", "cpe_product"], ["changes"])}
         if snapshots is not None:
-            outcomes = rp.item_outcomes(fi.judged_items(batch), rv.accepted_revisions(revisions))
+            outcomes = rp.item_outcomes(fi.judged_items(batch), rv.accepted_revisions(upsert.revisions))
             hourly = rp.hourly_outcomes(outcomes, snapshots)
             replace["hourly_monitor"] = _add_counts(pb.read_table(spark, root, "hourly_monitor"), hourly,
                                                     ["window_start"], ["items", "accepted", "rejected"])
-        if any_accepted:
-            replace["vulnerable_cpes"] = _refreshed_ranges(spark, root, revisions)
-        pb.publish(spark, root, replace, {"cpe_updates": log}, base, NAME, batch_id)
+        pb.publish(spark, root, replace, {"cpe_updates": log}, base, NAME, batch_id, upsert.changed_tables())
         return True
-    finally:
-        revisions.unpersist()
 
 
 def start_ingest_stream(spark: SparkSession, landing_dir: str, root: str, stored: DataFrame, item_schema,
@@ -93,6 +73,7 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, root: str, stored
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     items = reader.parquet(landing_dir)
+    publish_start(spark, root, stored)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         pb.until_committed(lambda: apply_batch(spark, batch, batch_id, root, stored, snapshots))
