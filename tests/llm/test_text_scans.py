@@ -127,3 +127,12 @@ def test_pages_keep_their_address(spark, tmp_path):
     found = pages.main_texts(spark, str(tmp_path))
     assert found.columns == ["page_id", "url", "text", "n_chars"]
     assert sorted(map(tuple, found.collect())) == [(1, rows[0][1], "One two", 7), (2, None, "Three", 5), (3, rows[2][1], "", 0)]
+
+
+def test_deep_pages_and_headings_with_ids():
+    """Elements that are never closed nest without end; ids made from headings do not make a section a side part."""
+    words = "Some running text, with commas, in a paragraph."
+    assert pages.main_text("<div>" * 100_000 + f"<p>{words}</p>") == words
+    assert pages.main_text(f"<article><p>{words}</p>" + "<font><p>more" * 20_000).startswith(f"{words} more more")
+    page = f'<article><h2 id="how-to-share-memory">Share it</h2><section id="cookie-handling"><p>{words}</p></section><div id="comments">Nice!</div></article>'
+    assert pages.main_text(page) == f"Share it {words}"

@@ -17,6 +17,7 @@ Repeated rows give repeated results; other columns are ignored.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,9 @@ SIDE_WORDS = frozenset(
     "promo promotion related replies respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
 SIDE_ROLES = frozenset("navigation banner complementary contentinfo search form dialog alert menu".split())
 WHOLE = ("article", "main")
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+# Points halve with each level; beyond this share they are not passed on.
+FAINTEST = 1 << 50
 # Elements whose end tag is often missing, and what else ends them.
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
             "option": {"option"}}
@@ -49,10 +53,11 @@ _CASE_BREAK = re.compile(r"(?<=[a-z])(?=[A-Z])")
 
 
 class Element:
-    __slots__ = ("tag", "parent", "parts", "points", "chars", "linked")
+    __slots__ = ("tag", "parent", "parts", "block", "points", "chars", "linked")
 
     def __init__(self, tag: str, parent: Element | None) -> None:
         self.tag, self.parent = tag, parent
+        self.block = self if parent is None or tag in BLOCKS else parent.block
         self.parts: list[str | Element] = []
         self.points = 0.0
         self.chars = self.linked = 0
@@ -72,8 +77,11 @@ def is_side(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) ->
     for name, value in attrs:
         if name == "hidden" or name == "aria-hidden" and value == "true" or name == "role" and value in SIDE_ROLES:
             return True
-        if name in ("class", "id") and value and not SIDE_WORDS.isdisjoint(_NAME.findall(_CASE_BREAK.sub(" ", value).lower())):
-            return True
+        if name in ("class", "id") and value and tag not in HEADINGS:
+            words = set(_NAME.findall(_CASE_BREAK.sub(" ", value).lower()))
+            # Ids inside an article are often made from headings: one such word among others says nothing.
+            if words and (words <= SIDE_WORDS if name == "id" and in_article else words & SIDE_WORDS):
+                return True
         if name == "style" and value and "display:none" in value.replace(" ", "").lower():
             return True
     return False
@@ -86,6 +94,7 @@ class PageTree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Element("html", None)
         self.elements = [self.root]
+        self.open: Counter[str] = Counter()
         self.skipped: list[str] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -100,28 +109,28 @@ class PageTree(HTMLParser):
             self._close("p", {"p"}, ("table", "td", "th", "div", "article", "section", "main", "blockquote"))
         if tag in ENDED_BY:
             self._close(tag, {t for t, by in ENDED_BY.items() if tag in by}, ("ul", "ol", "dl", "table", "select"))
-        if is_side(tag, attrs, self._inside(WHOLE)):
+        if is_side(tag, attrs, any(self.open[t] for t in WHOLE)):
             self.skipped.append(tag)
             return
         element = Element(tag, self.at)
         self.at.parts.append(element)
         self.elements.append(element)
+        self.open[tag] += 1
         self.at = element
 
-    def _inside(self, tags: tuple[str, ...]) -> bool:
-        e = self.at
-        while e is not None and e.tag not in tags:
-            e = e.parent
-        return e is not None
-
     def _close(self, tag: str, tags: set[str], limits: tuple[str, ...] = ()) -> None:
+        # Unclosed elements can nest without end, so nothing is looked for that is not open.
+        if not any(self.open[t] for t in tags):
+            return
         e = self.at
         while e.parent is not None and e.tag not in tags:
             if e.tag in limits:
                 return
             e = e.parent
         if e.parent is not None:
-            self.at = e.parent
+            while self.at is not e.parent:
+                self.open[self.at.tag] -= 1
+                self.at = self.at.parent
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
@@ -137,19 +146,13 @@ class PageTree(HTMLParser):
             self.at.parts.append(data)
 
 
-def block_of(e: Element) -> Element:
-    while e.parent is not None and e.tag not in BLOCKS:
-        e = e.parent
-    return e
-
-
 def score_elements(tree: PageTree) -> None:
     """Give every element its text length, linked length and points."""
     own: dict[Element, list[str]] = {}
     for e in tree.elements:
         texts = [x for x in e.parts if isinstance(x, str) and not x.isspace()]
         if texts:
-            own.setdefault(block_of(e), []).extend(texts)
+            own.setdefault(e.block, []).extend(texts)
             e.chars = sum(map(len, texts))
             e.linked = e.chars if e.tag == "a" else 0
     for e in reversed(tree.elements):
@@ -160,7 +163,7 @@ def score_elements(tree: PageTree) -> None:
         points = 1 + sum(t.count(",") for t in texts) + sum(map(len, texts)) / 100
         block.points += points / 2
         level, around = 1, block.parent
-        while around is not None:
+        while around is not None and level < FAINTEST:
             around.points += points / level
             level, around = level * 2, around.parent
 
