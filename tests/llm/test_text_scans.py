@@ -2,7 +2,9 @@
 
 import base64
 import gzip
+import hashlib
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -36,42 +38,102 @@ def test_long_texts_stay_linear():
         quality.measure(text)
 
 
+def held(encoded: str, first: int, last: int) -> tuple[int, int]:
+    """The base64 characters, line breaks aside, that hold the bytes from first up to last."""
+    places = [k for k, c in enumerate(encoded) if c not in "\r\n"]
+    return places[first * 4 // 3], places[-(-last * 4 // 3) - 1] + 1
+
+
 def test_secrets_behind_layers():
     plain = "password = hunter2hunter2"
     assert [(k, a, b, base) for k, a, b, _, _, base in secret_scan.find_secrets("x " + plain)] == [("assign", 2, 27, True)]
     packed = base64.b64encode(gzip.compress(plain.encode())).decode()
     twice = base64.b64encode(("see " + packed).encode()).decode()
     escaped = "".join(f"%{c:02X}" for c in plain.encode())
-    for hidden in (packed, twice, escaped):
+    for hidden, (a, b) in {packed: (0, len(packed)), twice: held(twice, 4, 4 + len(packed)), escaped: (0, len(escaped))}.items():
         found = secret_scan.find_secrets(f"note: {hidden} end")
-        assert ("assign", 6, 6 + len(hidden), plain) in [f[:4] for f in found]
+        assert [f[:4] for f in found] == [("assign", 6 + a, 6 + b, plain)]
     assert secret_scan.find_secrets("") == [] == secret_scan.find_secrets("token = short")
 
 
+def test_all_secrets_of_a_blob_and_invalid_escapes():
+    # The secrets are made up for the test.
+    plain = b"password = hunter2hunter2 and token: abcdefgh12345"
+    for raw, places in ((plain, [(0, 25), (30, 50)]), (gzip.compress(plain), None)):
+        blob = base64.b64encode(raw).decode()
+        want = [held(blob, *place) for place in places] if places else [(0, len(blob))] * 2
+        assert [f[1:4] for f in secret_scan.find_secrets(blob)] == [(*want[0], "password = hunter2hunter2"), (*want[1], "token: abcdefgh12345")]
+    assert [f[1:4] for f in secret_scan.find_secrets("caf%E9%20password%3Dhunter2hunter2")] == [(9, 34, "password=hunter2hunter2")]
+    assert secret_scan.find_secrets("\\ud800\\u0041 \\ud83d\\ude00 %ff%fe") == []
+
+
 def test_repeated_layers_are_found_at_every_place():
     # The password is made up for the test.
     packed = base64.b64encode(gzip.compress(b"password = hunter2hunter2")).decode()
     twice = base64.b64encode(("see " + packed).encode()).decode()
     text = f"{packed} and {packed}\n{packed}\n{twice} {twice}"
-    places = [m.span() for m in re.finditer(re.escape(packed) + "|" + re.escape(twice), text)]
+    places = [m.span() for m in re.finditer(re.escape(packed), text)]
+    a, b = held(twice, 4, 4 + len(packed))
+    places += [(m.start() + a, m.start() + b) for m in re.finditer(re.escape(twice), text)]
     assert len(places) == 5 and [f[1:3] for f in secret_scan.find_secrets(text) if f[0] == "assign"] == places
 
 
 def test_wrapped_and_prefixed_base64():
     # The prose and the password are made up for the test.
     noise = " ".join(str(k * k) for k in range(60))
+    secret = "password = hunter2hunter2"
     for before in range(40, 60):
-        plain = f"{noise[:before]} password = hunter2hunter2 {noise}"
+        plain = f"{noise[:before]} {secret} {noise}"
         for raw in (plain.encode(), gzip.compress(plain.encode())):
             whole = base64.b64encode(raw).decode()
             for width in (64, 76):
                 for end in ("\n", "\r\n"):
                     hidden = end.join(whole[k : k + width] for k in range(0, len(whole), width))
+                    a, b = held(hidden, before + 1, before + 1 + len(secret)) if raw == plain.encode() else (0, len(hidden))
                     for prefix in ("note: ", "path/", "a-b_"):
                         start = len(prefix)
                         for text in (f"{prefix}{hidden} end", f"{prefix}{hidden}\nThe end"):
                             found = secret_scan.find_secrets(text)
-                            assert ("assign", start, start + len(hidden), "password = hunter2hunter2") in [f[:4] for f in found], text
+                            assert ("assign", start + a, start + b, secret) in [f[:4] for f in found], text
+
+
+def nested(choose, depth: int) -> tuple[str, list[tuple[int, int, str]]]:
+    """A text of words, made-up tokens and encoded texts, and where each token is, built from the inside."""
+    text, places = "", []
+    for _ in range(choose.randint(1, 4)):
+        kind = choose.choice(["word", "token", "url", "base64", "gzip"] if depth else ["word", "token"])
+        if kind == "word":
+            part, inside = choose.choice(["of", "caf\u00e9", "\U0001f600", "end."]), []
+        elif kind == "token":
+            part = "token=" + "".join(choose.choices("ghjkmnp", k=choose.randint(8, 12)))
+            inside = [(0, len(part), part)]
+        else:
+            inner, found = nested(choose, depth - 1)
+            inner = f"this is {inner} so far"
+            found = [(len(inner[: a + 8].encode()), len(inner[: b + 8].encode()), value) for a, b, value in found]
+            if kind == "url":
+                part = "".join(f"%{c:02X}" for c in inner.encode())
+                inside = [(3 * a, 3 * b, value) for a, b, value in found]
+            else:
+                part = base64.b64encode(inner.encode() if kind == "base64" else gzip.compress(inner.encode())).decode()
+                inside = [(*(held(part, a, b) if kind == "base64" else (0, len(part))), value) for a, b, value in found]
+        places += [(len(text) + a, len(text) + b, value) for a, b, value in inside]
+        text += part + " "
+    return text, places
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.randoms(use_true_random=False))
+def test_random_nested_secrets(choose):
+    text, places = nested(choose, 3)
+    assert sorted({f[1:4] for f in secret_scan.find_secrets(text)}) == sorted(set(places)), text
+
+
+def test_long_runs_with_separators_take_linear_time():
+    run = "/".join(hashlib.sha512(str(k).encode()).hexdigest()[:75] for k in range(30_000)).translate(str.maketrans("0123456789", "GHIJKLMNOP"))
+    began = time.process_time()
+    secret_scan.find_secrets(run)
+    assert time.process_time() - began < 20
 
 
 @settings(deadline=None, max_examples=300)

@@ -11,8 +11,8 @@ SPAN_TYPE = "array<struct<kind: string, start: int, end: int, value: string, sco
 
 
 def joined(spans: Column) -> Column:
-    """``kind:start:end`` of every span, comma-joined in the order of the array."""
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    """``kind:start:end`` of every distinct span, comma-joined in the order of the array."""
+    return F.array_join(F.array_distinct(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))), ",")
 
 
 def digest_columns(spans: str, kinds: Sequence[str]) -> list[Column]:
