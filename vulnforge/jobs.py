@@ -155,6 +155,12 @@ def vulnerable_cpes_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rg.vulnerable_ranges(rg.expand_matches(_current(spark, tables_dir, "matches")))
 
 
+def vulnerable_cpes_current_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The reduced vulnerable ranges with renamed products under the names that the newest dictionary gives them."""
+    ranges = rg.expand_matches(_current(spark, tables_dir, "matches"))
+    return rg.vulnerable_ranges(rg.under_current_names(ranges, dc.renamed_products(_dict(spark, tables_dir))))
+
+
 def cpe_name_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every distinct CPE name of feeds and dictionary split into its attributes."""
     feed = fi.feed_names(_whole_items(spark, tables_dir))
@@ -245,6 +251,12 @@ def unsupported_config_entries(spark: SparkSession, tables_dir: str) -> DataFram
     return rp.unsupported_config_entries(_whole_items(spark, tables_dir))
 
 
+def conditional_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Version ranges of current CVEs that are vulnerable only together with another product."""
+    current = _revisions(spark, tables_dir).filter("is_current AND origin = 'feed'")
+    return fi.conditional_ranges(_whole_items(spark, tables_dir), current.select(*fi.ITEM_ID, "cve_id"))
+
+
 def _outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged = materialize(fi.judged_items(_items(spark, tables_dir)))
     return rp.item_outcomes(judged, rv.accepted_revisions(rv.judged_revisions(judged, _stored(spark, tables_dir))))

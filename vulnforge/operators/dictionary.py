@@ -222,6 +222,29 @@ def resolve_chains(edges: DataFrame) -> DataFrame:
     )
 
 
+def _key_of(fields: Column) -> Column:
+    """The product KEY of a split application name; NULL for any other name."""
+    key = F.struct(*[F.get(fields, i).alias(k) for k, i in zip(KEY, (3, 4, 7, 8, 9, 10, 11, 12), strict=True)])
+    return F.when(fields_valid(fields) & (F.get(fields, 2) == F.lit("a")), key)
+
+
+def renamed_products(items: DataFrame) -> DataFrame:
+    """Products of the newest file whose names were all replaced by names of one other product.
+
+    Redirects are followed to their end.  A name whose redirects end nowhere,
+    or not at an application name, stands for itself.  Columns: KEY and
+    ``current``, the struct of the KEY that took its place.
+    """
+    names = newest_snapshot(items).select(F.col("cpe23_item")["name"].alias("name23")).filter("name23 IS NOT NULL").distinct()
+    chains = resolve_chains(deprecation_edges(items)).select("name23", "final_name")
+    split = names.join(chains, "name23", "left").select(
+        _key_of(split_cpe(F.col("name23"))).alias("own"), _key_of(split_cpe(F.col("final_name"))).alias("final"))
+    ends = split.filter("own IS NOT NULL").select("own", F.coalesce("final", "own").alias("end"))
+    # All ends are one when the least is the greatest, which needs no distinct count.
+    ends = ends.groupBy("own").agg(F.min("end").alias("current"), F.max("end").alias("last"))
+    return ends.filter((F.col("current") == F.col("last")) & (F.col("current") != F.col("own"))).select("own.*", "current")
+
+
 def dictionary_versions(items: DataFrame) -> DataFrame:
     """Concrete product versions of the newest file: KEY, version (update appended)."""
     p = resolved_names(newest_snapshot(items)).filter(~F.col("version").isin("*", "-"))

@@ -250,7 +250,7 @@ def _range_row(x: Column, columns: tuple[str, ...]) -> Column:
     """The chosen columns of an entry's version range."""
     f = x["f"]
     made = {
-        "node_pos": x["node_pos"], "match_pos": x["match_pos"], "vulnerable": x["e"]["vulnerable"], "part": F.get(f, 2),
+        **{c: x[c] for c in ("node_pos", "match_pos") if c in columns}, "vulnerable": x["e"]["vulnerable"], "part": F.get(f, 2),
         **{k: F.get(f, i) for k, i in zip(KEY, (3, 4, 7, 8, 9, 10, 11, 12), strict=True)},
         "version": F.get(f, 5), "update": F.get(f, 6),
         **dict(zip((*RANGE, "valid"), range_from(x["e"], F.get(f, 5), F.get(f, 6)), strict=True)),
@@ -277,6 +277,56 @@ def relevant_matches(items: DataFrame) -> DataFrame:
     return out.select(*ITEM_ID, "node_pos", "match_pos", "cve_id", "part", *KEY, *RANGE)
 
 
+def _usable_entries(node: Column) -> Column:
+    """The entries of a node, names split, without those that would have an item rejected."""
+    split = F.transform(F.coalesce(node["cpe_match"], F.array()), lambda e: F.struct(e.alias("e"), split_cpe(e["cpe23Uri"]).alias("f")))
+    return F.filter(split, lambda x: ~(_lacks_field(x) | _bad_field_count(x) | F.coalesce(_pinned_with_bounds(x), F.lit(False))))
+
+
+def _is_plain(node: Column, operator: str) -> Column:
+    return node["operator"].eqNullSafe(operator) & ~F.coalesce(node["negate"], F.lit(False))
+
+
+def _is_combination(node: Column) -> Column:
+    """An AND node without entries of its own over several OR nodes."""
+    return (_is_plain(node, "AND") & (F.coalesce(F.size(node["cpe_match"]), F.lit(0)) <= 0) & (F.size(node["children"]) > 1)
+            & F.forall(node["children"], lambda c: _is_plain(c, "OR")))
+
+
+def conditional_ranges(items: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Version ranges that are vulnerable only next to a product of every other child of their AND node.
+
+    ``chosen`` names the items to read, by ``ITEM_ID`` and cve_id.  Ranges
+    that the item also lists without a condition are left out.  Everything is
+    found inside an item's row, so only its result travels.  Columns: cve_id,
+    node_pos, child_pos, KEY, RANGE, companions (``part:vendor:product`` of
+    all entries of the other children).
+    """
+    columns = (*KEY, *RANGE)
+    nodes = F.filter(F.transform("nodes", lambda n, i: F.struct(i.alias("node_pos"), n.alias("node"))), lambda x: _is_combination(x["node"]))
+    base = annotate_items(items, keep_nodes=True).select(
+        *ITEM_ID, F.transform(F.filter("entries", _maybe_relevant), lambda x: _range_row(x, columns)).alias("own"),
+        F.explode(nodes).alias("n"))
+    split = base.select(*ITEM_ID, "own", "n.node_pos", F.transform("n.node.children", _usable_entries).alias("children"))
+
+    def product(x: Column) -> Column:
+        return F.concat_ws(":", F.get(x["f"], 2), F.get(x["f"], 3), F.get(x["f"], 4))
+
+    listed = split.select(*ITEM_ID, "own", "node_pos", F.transform("children", lambda c: F.struct(
+        F.transform(F.filter(c, _maybe_relevant), lambda x: _range_row(x, columns)).alias("ranges"),
+        F.array_distinct(F.transform(c, product)).alias("products"))).alias("children"))
+    child = listed.select(*ITEM_ID, "own", "node_pos", "children", F.posexplode("children").alias("child_pos", "child"))
+    others = F.filter("children", lambda c, i: i != F.col("child_pos"))
+    rows = child.select(*ITEM_ID, "node_pos", "child_pos", F.array_except("child.ranges", "own").alias("ranges"),
+                        F.transform(others, lambda c: c["products"]).alias("others"))
+    rows = rows.filter((F.size("ranges") > 0) & F.forall("others", lambda o: F.size(o) > 0)).select(
+        *ITEM_ID, "node_pos", "child_pos", "ranges", F.array_distinct(F.flatten("others")).alias("companions"))
+    # Repeated rows of an item are dropped here, and array_except has dropped repeated ranges.
+    found = rows.dropDuplicates([*ITEM_ID, "node_pos", "child_pos"]).join(chosen, list(ITEM_ID))
+    return found.select("cve_id", "node_pos", "child_pos", "companions", F.inline("ranges")).select(
+        "cve_id", "node_pos", "child_pos", *columns, "companions")
+
+
 def relevant_products(entries: Column) -> Column:
     """The distinct products (vendor, product) of an item's relevant entries."""
     return F.array_distinct(F.transform(F.filter(entries, _maybe_relevant), lambda x: F.struct(

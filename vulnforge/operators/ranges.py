@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from vulnforge.functions.versions import version_key
 from vulnforge.operators.joins import checked_side
 from vulnforge.operators.scans import prefix_scan
-from vulnforge.schemas import KEY, RANGE_ROW
+from vulnforge.schemas import KEY, RANGE, RANGE_ROW
 
 
 def expand_matches(cves: DataFrame) -> DataFrame:
@@ -86,6 +86,18 @@ def vulnerable_ranges(ranges: DataFrame) -> DataFrame:
     return kept.select(*RANGE_ROW).distinct()
 
 
+def under_current_names(ranges: DataFrame, renamed: DataFrame) -> DataFrame:
+    """KEY + RANGE rows with each renamed product's KEY replaced once.
+
+    ``renamed`` has a KEY and ``current``, the KEY that took its place
+    (``dictionary.renamed_products``); all of its fields are set, so a plain
+    join finds it.
+    """
+    renamed, small = checked_side(renamed)
+    joined = ranges.join(F.broadcast(renamed) if small else renamed, list(KEY), "left")
+    return joined.select(*[F.coalesce(F.col("current")[k], F.col(k)).alias(k) for k in KEY], *RANGE)
+
+
 def pruned_ranges(ranges: DataFrame) -> DataFrame:
     """Each distinct range the reduced table leaves out, with reason and occurrences.
 
