@@ -31,6 +31,27 @@ def test_checksums_and_context():
     assert all(score > personal_data.START_SCORES[kind] for kind, _, _, _, score, _ in found)
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.sampled_from(sorted(personal_data.IBAN_LENGTHS)), st.randoms(use_true_random=False), st.booleans(), st.sampled_from(["", " BIC", " A1B2 C3D4", ".", "X"]))
+def test_account_numbers(country, choose, is_spaced, behind):
+    """Made-up numbers of every country, their check digits computed here."""
+    body = "".join(choose.choices("0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZ", k=personal_data.IBAN_LENGTHS[country] - 4))
+    rest = int("".join(str(int(c, 36)) for c in f"{body}{country}00")) % 97
+    number = f"{country}{98 - rest:02d}{body}"
+    wrong = f"{country}{(98 - rest + 1) % 100:02d}{body}"
+    for written, is_valid in ((number, behind != "X"), (wrong, False)):
+        shown = " ".join(written[k : k + 4] for k in range(0, len(written), 4)) if is_spaced else written
+        assert ((3, 3 + len(shown)) in personal_data.accounts(f"to {shown}{behind}")) == is_valid
+
+
+def test_scores_reach_the_result(spark, tmp_path):
+    # The addresses are made up for the test.
+    rows = [(1, "mail: e-mail a@b.example, then nothing that names what follows, for quite a while, up to here: 10.0.0.1"), (2, None)]
+    spark.createDataFrame(rows, "doc_id bigint, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = {r.doc_id: r for r in personal_data.personal_data_digests(spark, str(tmp_path)).collect()}
+    assert got[1].spans.count(":") == 4 and got[1].scores == [1.0, 0.5] and got[2].scores == [] and got[2].spans == ""
+
+
 def test_long_texts_stay_linear():
     for text in ("a" * 200_000, "1" * 200_000, "1." * 100_000, "@" * 200_000, "token " * 30_000):
         personal_data.find_personal_data(text)

@@ -13,8 +13,10 @@ results; other columns of the input are ignored.
 from __future__ import annotations
 
 import re
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vulnforge.llm.spans import SPAN_TYPE, digest_columns
 from vulnforge.llm.texts import map_texts, read_table
@@ -30,10 +32,16 @@ CONTEXT_WORDS = {
     "phone": re.compile(r"(?i)phone|call|tel\b|mobile|fax"),
     "iban": re.compile(r"(?i)iban|account|bank|konto|compte|cuenta"),
 }
-# Lengths of the account numbers of the countries that use them most.
+# Lengths of account numbers (IBAN) by country.
 IBAN_LENGTHS = {
-    "AT": 20, "BE": 16, "CH": 21, "CZ": 24, "DE": 22, "DK": 18, "ES": 24, "FI": 18, "FR": 27, "GB": 22,
-    "GR": 27, "HU": 28, "IE": 22, "IT": 27, "LU": 20, "NL": 18, "NO": 15, "PL": 28, "PT": 25, "SE": 24,
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29, "BY": 28,
+    "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29, "ES": 24, "FI": 18,
+    "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28, "HR": 21, "HU": 28, "IE": 22,
+    "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28, "LC": 32, "LI": 21, "LT": 20, "LU": 20,
+    "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20, "MR": 27, "MT": 31, "MU": 30, "NI": 28, "NL": 18,
+    "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25, "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24, "SC": 31,
+    "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27, "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29,
+    "VA": 22, "VG": 24, "XK": 20, "YE": 30,
 }
 
 _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -41,7 +49,15 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _DOTTED = re.compile(r"[0-9]+(?:\.[0-9]+)*")
 _DIGITS = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN_HEAD = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}")
+
+
+@cache
+def _iban_of(length: int) -> re.Pattern[str]:
+    """Exactly so many characters, with or without a space after every fourth."""
+    groups, rest = divmod(length - 4, 4)
+    last = rf"\x20?[A-Z0-9]{{{rest}}}" if rest else ""
+    return re.compile(rf"[A-Z0-9]{{4}}(?:\x20?[A-Z0-9]{{4}}){{{groups}}}{last}(?![A-Za-z0-9])")
 
 
 def luhn(digits: str) -> bool:
@@ -99,11 +115,14 @@ def phones(text: str) -> list[tuple[int, int]]:
 
 
 def accounts(text: str) -> list[tuple[int, int]]:
-    found = []
-    for m in _IBAN.finditer(text):
-        number = m[0].replace(" ", "")
-        if IBAN_LENGTHS.get(number[:2]) == len(number) and mod97(number):
-            found.append(m.span())
+    """Account numbers of their country's length, whatever stands behind them."""
+    found, free = [], 0
+    for head in _IBAN_HEAD.finditer(text):
+        length = IBAN_LENGTHS.get(head[0][:2])
+        match = _iban_of(length).match(text, head.start()) if length and head.start() >= free else None
+        if match and mod97(match[0].replace(" ", "")):
+            found.append(match.span())
+            free = match.end()
     return found
 
 
@@ -127,6 +146,6 @@ def personal_data(docs: DataFrame) -> DataFrame:
 
 
 def personal_data_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts and positions of the personal data in every document."""
+    """Counts and positions of the personal data in every document, and the score of each span in the same order."""
     found = personal_data(read_table(spark, tables_dir, "documents"))
-    return found.select("doc_id", *digest_columns("found", KINDS))
+    return found.select("doc_id", *digest_columns("found", KINDS), F.col("found.score").alias("scores"))
