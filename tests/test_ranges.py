@@ -128,6 +128,30 @@ def test_version_cves_brute_force(spark):
     assert got == want and want
 
 
+def _shuffled_bytes(plan) -> int:
+    """Bytes of all rows that the shuffles of an executed plan wrote."""
+    kind = plan.getClass().getSimpleName()
+    if kind == "AdaptiveSparkPlanExec":
+        return _shuffled_bytes(plan.executedPlan())
+    if kind.endswith("QueryStageExec"):
+        return _shuffled_bytes(plan.plan())
+    own = plan.metrics().apply("dataSize").value() if kind == "ShuffleExchangeExec" else 0
+    children = plan.children()
+    return own + sum(_shuffled_bytes(children.apply(i)) for i in range(children.size()))
+
+
+def test_version_cves_does_not_shuffle_every_pair(spark):
+    key = ("v", "p") + ("*",) * 6
+    versions = spark.createDataFrame([key + (f"1.{i}",) for i in range(400)], ", ".join(f"{c} string" for c in KEY + ("version",)))
+    ddl = "cve_id string, entry_pos int, " + ", ".join(f"{c} string" for c in KEY + ("start_version", "end_version")) + \
+        ", start_version_excluded boolean, end_version_excluded boolean"
+    ranges = spark.createDataFrame([(f"CVE-2020-{i:05d}", 0) + key + (f"1.{i}", None, False, False) for i in range(400)], ddl)
+    found = dc.version_cves(versions, ranges)
+    assert {r.version: r.n_cves for r in found.collect()} == {f"1.{i}": i + 1 for i in range(400)}
+    # 80,200 pairs hold over a megabyte of ids.
+    assert _shuffled_bytes(found._jdf.queryExecution().executedPlan()) < 400_000
+
+
 def test_dictionary_versions_and_their_cves(spark):
     """Versions and ranges taken from the tables themselves, operating systems and hardware included."""
     items = rows("sf0.001", "cpe_dict_items")
