@@ -34,6 +34,8 @@ from vulnforge.operators.joins import checked_side, materialize
 # A shingle in this many different texts of one batch is common; so many common ones are told apart at most.
 COMMON_IN_BATCH = 3
 MOST_COMMON = 1 << 19
+# Where the ranges of shingles that are counted one after the other meet.
+COUNTED_APART = np.arange(-3, 4) * (1 << 61)
 
 
 def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -45,9 +47,11 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [shingle_hashes(t) for t in set(batch.column(0).to_pylist())]
-            found, n = np.unique(np.concatenate([np.empty(0, np.int64), *sets]), return_counts=True)
-            often = n >= COMMON_IN_BATCH
-            yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(n[often], pa.int64())], names=["shingle", "n"])
+            # One range of shingles after the other, since counting needs several copies of what it counts.
+            for part in zip(*(np.split(s, np.searchsorted(s, COUNTED_APART)) for s in sets), strict=True):
+                found, n = np.unique(np.concatenate(part), return_counts=True)
+                often = n >= COMMON_IN_BATCH
+                yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(n[often], pa.int64())], names=["shingle", "n"])
 
     counts = materialize(map_batches(docs.select("text"), run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")))
     sizes = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
