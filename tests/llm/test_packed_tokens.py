@@ -3,12 +3,14 @@
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.conftest import TOKENIZER
 from vulnforge.llm.packed_tokens import END_ID, pack, token_digests, unpack
+from vulnforge.llm.token_cache import TokenCache
 
 TOKENS = Tokenizer.from_file(TOKENIZER)
 
@@ -32,3 +34,13 @@ def test_documents_come_back_in_order(documents):
         start += len(ids)
     assert got == want
     assert token_digests(documents([]), TOKENIZER).count() == 0
+
+
+def test_a_worker_keeps_few_parts():
+    """Made-up words that never repeat; a worker lives on after the job, and so does what it keeps."""
+    cache = TokenCache(lambda parts: [[1]] * len(parts))
+    most = 0
+    for k in range(0, 800_000, 20_000):
+        cache.encode(pa.array([" ".join(f"word{n}" for n in range(k, k + 20_000))]))
+        most = max(most, cache.held)
+    assert most < 80 << 20

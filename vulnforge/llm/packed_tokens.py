@@ -53,7 +53,7 @@ def unpack(packed: bytes, width: int, first: int, count: int) -> np.ndarray:
 
 @cache
 def token_cache(tokenizer_file: str) -> tuple[TokenCache, int]:
-    """One cache per worker process, kept from task to task, and the size of its vocabulary."""
+    """One cache per worker process, kept from task to task until ids are read, and the size of its vocabulary."""
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -105,6 +105,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     fields = arrow_fields(columns)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Workers outlive a job, and whatever runs in them next needs the memory.
+        token_cache.cache_clear()
         for batch in batches:
             for row in batch.to_pylist():
                 ids = unpack(row["packed"], row["width"], 0, row["n_tokens"]).astype("<u4")

@@ -26,8 +26,8 @@ _CUT = re.compile(f"(?<=[^{_SPACE}]) (?=[^{_SPACE}])")
 _LETTERS = [chr(c) for c in range(0x250) if chr(c).isalpha()]
 # Python's size of a dictionary entry with its two objects, besides their contents.
 _ENTRY_BYTES = 200
-KEPT_BYTES = 256 << 20
-TEXTS_TOGETHER, BYTES_TOGETHER = 5000, 16 << 20
+KEPT_BYTES = 64 << 20
+TEXTS_TOGETHER, BYTES_TOGETHER = 1000, 4 << 20
 
 
 def gather(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
