@@ -31,8 +31,10 @@ from vulnforge.llm.texts import map_batches, map_texts, read_table
 from vulnforge.operators.graphs import connected_components
 from vulnforge.operators.joins import checked_side, materialize
 
-# A shingle in this many different texts of one batch is common; so many common ones are told apart at most.
+# A shingle in this many different texts counted together is common; so many common ones are told apart at most.
 COMMON_IN_BATCH = 3
+# Texts are counted together until they have so many shingles.
+COUNTED_TOGETHER = 1 << 22
 MOST_COMMON = 1 << 19
 # Where the ranges of shingles that are counted one after the other meet.
 COUNTED_APART = np.arange(-3, 4) * (1 << 61)
@@ -44,14 +46,25 @@ def common_shingles(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     They only shape the order of shingles, so leaving out the rarer of them
     when there are more than ``MOST_COMMON`` changes no result.
     """
+    def often(sets: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+        # One range of shingles after the other, since counting needs several copies of what it counts.
+        for part in zip(*(np.split(s, np.searchsorted(s, COUNTED_APART)) for s in sets), strict=True):
+            found, n = np.unique(np.concatenate(part), return_counts=True)
+            kept = n >= COMMON_IN_BATCH
+            yield pa.RecordBatch.from_arrays([pa.array(found[kept]), pa.array(n[kept], pa.int64())], names=["shingle", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [shingle_hashes(t) for t in set(batch.column(0).to_pylist())]
-            # One range of shingles after the other, since counting needs several copies of what it counts.
-            for part in zip(*(np.split(s, np.searchsorted(s, COUNTED_APART)) for s in sets), strict=True):
-                found, n = np.unique(np.concatenate(part), return_counts=True)
-                often = n >= COMMON_IN_BATCH
-                yield pa.RecordBatch.from_arrays([pa.array(found[often]), pa.array(n[often], pa.int64())], names=["shingle", "n"])
+        # By the hash of the text, so that copies count once and no text is kept.
+        sets: dict[int, np.ndarray] = {}
+        held = 0
+        for text in (t for batch in batches for t in batch.column(0).to_pylist()):
+            if (key := hash(text)) not in sets:
+                sets[key] = shingle_hashes(text)
+                held += len(sets[key])
+            if held >= COUNTED_TOGETHER:
+                yield from often(list(sets.values()))
+                sets, held = {}, 0
+        yield from often(list(sets.values()))
 
     counts = materialize(map_batches(docs.select("text"), run, "shingle bigint, n bigint").groupBy("shingle").agg(F.sum("n").alias("n")))
     sizes = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
