@@ -17,6 +17,7 @@ from vulnforge.plans import publish as pb
 from vulnforge.plans.refresh import PassInputs, refresh_pass
 from vulnforge.schemas import RANGE_ROW
 from vulnforge.sources.feeds import read_cpe_dictionary, read_cve_feeds
+from vulnforge.streaming import ingest
 from vulnforge.streaming.dictionary import start_dictionary_stream
 from vulnforge.streaming.ingest import start_ingest_stream
 from vulnforge.streaming.ledger import start_ledger_stream
@@ -66,6 +67,28 @@ def test_ingest_stream_with_restart_equals_batch(spark):
     assert _set(pb.read_table(spark, root, "change_counts")) == _set(counts)
 
 
+def test_stream_deals_the_items_of_one_file_to_many_tasks(spark, monkeypatch):
+    items = spark.read.parquet(tables(FOLDER) + "/cve_feed_items.parquet")
+    landing, root, batches = tempfile.mkdtemp(), tempfile.mkdtemp(), []
+    items.coalesce(1).write.parquet(landing + "/a")
+
+    def look(spark, batch, *_):
+        batches.append(([r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect()], batch.schema.simpleString()))
+
+    monkeypatch.setattr(ingest, "apply_batch", look)
+    # Spark puts less than this into one task.
+    small = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+    spark.conf.set(small, "1k")
+    try:
+        start_ingest_stream(spark, landing + "/*", root, spark.read.parquet(tables(FOLDER) + "/stored_cves.parquet"), items.schema).awaitTermination()
+    finally:
+        spark.conf.unset(small)
+    (sizes, columns), = batches
+    assert sum(sizes) == items.count() and max(sizes) < sum(sizes) / 2
+    # Texts that no table needs are not read.
+    assert "description" in items.schema.simpleString() and "description" not in columns
+
+
 def test_ledger_stream_equals_batch(spark):
     folder = tables("odd")
     log = spark.read.parquet(folder + "/fetch_log.parquet")

@@ -27,8 +27,11 @@ from vulnforge.operators import reports as rp
 from vulnforge.operators import revisions as rv
 from vulnforge.plans import publish as pb
 from vulnforge.plans.refresh import Upsert, publish_start
+from vulnforge.sources.tables import schema_without
 
 NAME = "cve_feeds"
+# Parts of a feed item that neither the tables nor the monitor need: most of its size.
+UNUSED = ("description", "children")
 
 
 def _add_counts(previous: DataFrame | None, delta: DataFrame, keys: list[str], counts: list[str]) -> DataFrame:
@@ -69,10 +72,12 @@ def start_ingest_stream(spark: SparkSession, landing_dir: str, root: str, stored
     otherwise the stream polls every ``interval``.  ``stored`` is the cves
     table before the first pass, in the stored JSON form.
     """
-    reader = spark.readStream.schema(item_schema)
+    # A batch is read more than once and always with all of its columns, so it has only those that are used.
+    reader = spark.readStream.schema(schema_without(item_schema, UNUSED))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    items = reader.parquet(landing_dir)
+    # One task reads a row group, often a whole file; its items are dealt to all tasks before they are parsed.
+    items = reader.parquet(landing_dir).repartition(*fi.ITEM_ID)
     publish_start(spark, root, stored)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
